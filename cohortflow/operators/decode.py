@@ -161,12 +161,17 @@ def project_user_fields(messages: DataFrame) -> DataFrame:
 
 def reject_invalid(messages: DataFrame) -> DataFrame:
     """Reject table: one row per unusable distinct message (position null)
-    and one per user whose ages are not JSON integers.
+    and one per user whose ages are not JSON integers."""
+    distinct = one_row_per(messages.select("message_id", "event_time", "value"), ["message_id"])
+    return classify_rejects(distinct)
+
+
+def classify_rejects(distinct: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Reject rows of messages that are already one per id.
 
     Each payload is parsed once; message-level and user-level rejects come
     out of the same pass through one ``explode``.
     """
-    distinct = one_row_per(messages.select("message_id", "event_time", "value"), ["message_id"])
     parsed = distinct.withColumn("_text", payload_text(F.col("value"))).withColumn(
         "_users", parse_users(F.col("_text"), NARROW_USER)
     )
@@ -182,12 +187,13 @@ def reject_invalid(messages: DataFrame) -> DataFrame:
         reason.isNotNull(),
         F.array(F.struct(F.lit(None).cast("int").alias("position"), reason.alias("reject_reason"))),
     ).otherwise(bad_users)
-    return parsed.select("message_id", "event_time", "value", F.explode(entries).alias("r")).select(
+    return parsed.select("message_id", "event_time", "value", *keep, F.explode(entries).alias("r")).select(
         "message_id",
         F.col("r.position").cast("int").alias("position"),
         F.col("r.reject_reason").alias("reject_reason"),
         "event_time",
         "value",
+        *keep,
     )
 
 
@@ -204,6 +210,15 @@ def encode_messages(profiles: DataFrame) -> DataFrame:
     return profiles.select("profile_id", F.col("fetched_at").alias("event_time"), value.alias("value"))
 
 
+def valid_envelope(responses_status: Column, body: Column) -> Column:
+    """A successful response whose body is one complete JSON object."""
+    return (
+        (responses_status == 200)
+        & body.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$")
+        & F.json_object_keys(body).isNotNull()
+    )
+
+
 def unwrap_envelope(responses: DataFrame, keep: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """Users of successful API responses: one row per object of ``results``.
 
@@ -212,13 +227,25 @@ def unwrap_envelope(responses: DataFrame, keep: Sequence[str] = ("fetched_at",))
     """
     distinct = one_row_per(responses.select("response_id", "http_status", "body", *keep), ["response_id"])
     envelope = F.when(
-        (F.col("http_status") == 200) & F.col("body").rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"),
+        valid_envelope(F.col("http_status"), F.col("body")),
         F.from_json("body", ENVELOPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}),
     )
     return (
         distinct.select("response_id", *keep, envelope["results"].alias("results"))
-        .where(F.col("results").isNotNull())
         .select("response_id", *keep, F.posexplode("results").alias("position", "user"))
         .where(F.col("user").isNotNull())
         .withColumn("position", F.col("position").cast("int"))
     )
+
+
+def responses_to_messages(responses: DataFrame) -> DataFrame:
+    """One message per distinct successful response with a non-empty
+    ``results`` array: its UTF-8 JSON text, taken verbatim from the body so
+    that nulls and scalar types (a numeric postcode) are kept."""
+    distinct = one_row_per(responses.select("response_id", "fetched_at", "http_status", "body"), ["response_id"])
+    results = F.get_json_object("body", "$.results")
+    usable = valid_envelope(F.col("http_status"), F.col("body")) & (F.json_array_length(results) > 0)
+    picked = distinct.select("response_id", "fetched_at", F.when(usable, results).alias("_results"))
+    return picked.where(F.col("_results").isNotNull()).select(
+        "response_id", F.col("fetched_at").alias("event_time"), F.encode("_results", "UTF-8").alias("value")
+    )
