@@ -114,6 +114,22 @@ def accepted_users(
     )
 
 
+def user_sums(users: Column, usable: Column) -> list[Column]:
+    """Per message: accepted users ``n``, males ``n_male`` and the age sums
+    ``sum_age`` and ``sum_reg_age`` (all zero for an unusable message)."""
+    ok = F.filter(users, lambda u: u.isNotNull() & user_ok(u))
+    zero = F.lit(0).cast("long")
+    male = F.filter(ok, lambda u: F.coalesce(u["gender"] == "male", F.lit(False)))
+    return [
+        F.when(usable, F.size(ok)).otherwise(zero).cast("long").alias("n"),
+        F.when(usable, F.size(male)).otherwise(zero).cast("long").alias("n_male"),
+        F.when(usable, F.aggregate(ok, zero, lambda acc, u: acc + u["dob"]["age"])).otherwise(zero).alias("sum_age"),
+        F.when(usable, F.aggregate(ok, zero, lambda acc, u: acc + u["registered"]["age"]))
+        .otherwise(zero)
+        .alias("sum_reg_age"),
+    ]
+
+
 def message_stats(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per distinct usable message, the sums the insights need: accepted
     users ``n``, males ``n_male``, and the age sums ``sum_age`` and
@@ -125,22 +141,8 @@ def message_stats(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     timed = messages.where(F.col("event_time").isNotNull())
     parsed = parse_messages(timed, NARROW_USER, keep)
-    ok = F.filter("users", lambda u: u.isNotNull() & user_ok(u))
-    usable = F.col("reason").isNull()
-    zero = F.lit(0).cast("long")
     stats = parsed.select(
-        "message_id",
-        "event_time",
-        *keep,
-        F.when(usable, F.size(ok)).otherwise(zero).cast("long").alias("n"),
-        F.when(usable, F.size(F.filter(ok, lambda u: F.coalesce(u["gender"] == "male", F.lit(False)))))
-        .otherwise(zero)
-        .cast("long")
-        .alias("n_male"),
-        F.when(usable, F.aggregate(ok, zero, lambda acc, u: acc + u["dob"]["age"])).otherwise(zero).alias("sum_age"),
-        F.when(usable, F.aggregate(ok, zero, lambda acc, u: acc + u["registered"]["age"]))
-        .otherwise(zero)
-        .alias("sum_reg_age"),
+        "message_id", "event_time", *keep, *user_sums(F.col("users"), F.col("reason").isNull())
     )
     return one_row_per(stats, ["message_id"]).where(F.col("n") > 0)
 
