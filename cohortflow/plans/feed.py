@@ -14,6 +14,7 @@ from ..operators import decode as dec
 from ..operators import feed as fd
 from ..operators import insights as ins
 from ..operators.dedupe import dedupe_messages
+from ..operators.forecast import forecast_last_day
 from ..operators.records import field_null_rates, flat_user_columns
 from ..schemas import MESSAGE, REJECT, USER
 from ..sources.sinks import append_insights, append_parquet, create_insights_table, publish_messages
@@ -159,3 +160,8 @@ def run_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly engagement: appearances, distinct, new and returning people."""
     return aud.engagement_per_window(_users(spark, data_dir))
 
+
+
+def run_forecast_hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the hourly users of the last day from the earlier days."""
+    return forecast_last_day(_users(spark, data_dir))
