@@ -19,6 +19,7 @@ from ..operators.records import field_null_rates, flat_user_columns
 from ..schemas import MESSAGE, REJECT, USER
 from ..sources.sinks import append_insights, append_parquet, create_insights_table, publish_messages
 from ..sources.tables import read_messages, table_path
+from .feed_sql import ACCEPTED_USERS_CTE, DECODED_USERS_CTE, user_leaf_columns
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +166,185 @@ def run_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forecast_hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the hourly users of the last day from the earlier days."""
     return forecast_last_day(_users(spark, data_dir))
+
+
+# --- DuckDB statements restating the jobs above, used to check them -------
+
+DEDUPE_MESSAGES_SQL = """
+SELECT DISTINCT ON (message_id) message_id, publish_time, event_time, ordering_key, value FROM messages
+"""
+
+REPLAY_SOURCE_SQL = "SELECT message_id, event_time, value FROM messages"
+
+PUBLISH_MESSAGES_SQL = "SELECT message_id, publish_time, event_time, ordering_key, value FROM messages"
+
+PROJECT_USER_FIELDS_SQL = f"""
+WITH {DECODED_USERS_CTE}
+SELECT message_id, position, event_time,
+  json_extract_string(u, '$.gender') AS gender,
+  CASE WHEN json_type(u, '$.dob.age') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(u, '$.dob.age') AS BIGINT) END AS age,
+  CASE WHEN json_type(u, '$.registered.age') IN ('BIGINT', 'UBIGINT')
+    THEN CAST(json_extract(u, '$.registered.age') AS BIGINT) END AS reg_age,
+  json_extract_string(u, '$.location.country') AS country
+FROM decoded
+"""
+
+REJECT_INVALID_SQL = f"""
+WITH {DECODED_USERS_CTE}
+SELECT message_id, CAST(NULL AS INTEGER) AS position, reason AS reject_reason, event_time, value
+FROM classified WHERE reason IS NOT NULL
+UNION ALL
+SELECT d.message_id, d.position, 'invalid_age', d.event_time, c.value
+FROM decoded d JOIN classified c USING (message_id)
+WHERE d.reason IS NULL AND NOT d.ages_ok
+"""
+
+FLATTEN_USER_RECORDS_SQL = f"""
+WITH {DECODED_USERS_CTE}
+SELECT message_id, position, event_time,
+    {user_leaf_columns("u")}
+FROM decoded
+"""
+
+
+def _null_rates_sql() -> str:
+    from ..schemas import FLAT_NAMES, USER_LEAVES
+
+    parts = [
+        f"SELECT '{path}' AS field, count(*) AS users, count(*) FILTER (WHERE \"{FLAT_NAMES[path]}\" IS NULL) AS nulls "
+        f"FROM flat"
+        for path, _ in USER_LEAVES
+    ]
+    return f"""
+WITH {DECODED_USERS_CTE},
+flat AS (SELECT {user_leaf_columns("u")} FROM decoded)
+SELECT field, users, nulls, CASE WHEN users = 0 THEN NULL ELSE nulls::DOUBLE / users END AS null_rate
+FROM ({" UNION ALL ".join(parts)})
+"""
+
+
+FIELD_NULL_RATES_SQL = _null_rates_sql()
+
+LATE_ARRIVAL_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (message_id) * FROM messages),
+l AS (
+  SELECT (epoch_us(publish_time) // 3600000000 + 1) * 3600 AS end_s, event_time,
+    (epoch_us(publish_time) - epoch_us(event_time)) / 1e6 AS lag
+  FROM m
+)
+SELECT to_timestamp(end_s) AS "timestamp", count(*) AS messages,
+  count(*) FILTER (WHERE event_time IS NULL) AS no_event_time,
+  count(*) FILTER (WHERE lag > 60) AS late_1m, count(*) FILTER (WHERE lag > 3600) AS late_1h,
+  max(lag) AS max_lag_seconds
+FROM l GROUP BY end_s
+"""
+
+INGEST_VOLUME_BY_ARRIVAL_MINUTE_SQL = """
+SELECT to_timestamp((epoch_us(publish_time) // 60000000 + 1) * 60) AS "timestamp",
+  count(*) AS deliveries, count(DISTINCT message_id) AS messages,
+  count(*) - count(DISTINCT message_id) AS redeliveries,
+  CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM messages GROUP BY 1
+"""
+
+PAYLOAD_SIZE_STATS_SQL = """
+WITH m AS (SELECT DISTINCT ON (message_id) publish_time, octet_length(value) AS size FROM messages)
+SELECT CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
+  count(*) FILTER (WHERE size IS NULL) AS null_values, count(*) FILTER (WHERE size = 0) AS empty_values,
+  CAST(min(size) AS BIGINT) AS min_bytes, CAST(max(size) AS BIGINT) AS max_bytes, avg(size) AS avg_bytes
+FROM m GROUP BY 1
+"""
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH rejects AS ({REJECT_INVALID_SQL}),
+days AS (SELECT DISTINCT ON (message_id) message_id, CAST(publish_time AT TIME ZONE 'UTC' AS DATE) AS day FROM messages),
+per_reason AS (
+  SELECT d.day, r.reject_reason, count(*) AS rejects FROM rejects r JOIN days d USING (message_id) GROUP BY 1, 2
+),
+per_day AS (SELECT day, count(*) AS messages FROM days GROUP BY 1)
+SELECT day, reject_reason, rejects, messages, rejects::DOUBLE / messages AS share
+FROM per_reason JOIN per_day USING (day)
+"""
+
+BACKFILL_MINUTE_INSIGHTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT to_timestamp(minute_end_s) AS "timestamp", count(*) AS "Number_of_customer",
+  count(*) FILTER (WHERE gender = 'male') AS number_of_male,
+  count(*) - count(*) FILTER (WHERE gender = 'male') AS number_of_female,
+  avg(age) AS avg_customer_age, avg(reg_age) AS avg_customer_registred_age
+FROM users GROUP BY minute_end_s
+"""
+
+AGE_BY_COUNTRY_GENDER_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT country, gender, count(*) AS users, avg(age) AS avg_age, avg(reg_age) AS avg_reg_age
+FROM users GROUP BY country, gender
+"""
+
+AGE_HISTOGRAM_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT CAST(floor(age / 10) * 10 AS BIGINT) AS age_band, count(*) AS users,
+  count(*) FILTER (WHERE gender = 'male') AS male,
+  count(*) FILTER (WHERE gender IS DISTINCT FROM 'male') AS female
+FROM users GROUP BY 1
+"""
+
+USERS_BY_HOUR_OF_DAY_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS users,
+  count(DISTINCT CAST(event_time AT TIME ZONE 'UTC' AS DATE)) AS days,
+  count(*)::DOUBLE / count(DISTINCT CAST(event_time AT TIME ZONE 'UTC' AS DATE)) AS avg_users_per_day
+FROM users GROUP BY 1
+"""
+
+TOP_COUNTRIES_PER_HOUR_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+c AS (SELECT hour_end_s, country, count(*) AS users FROM users WHERE country IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY hour_end_s ORDER BY users DESC, country) AS rank FROM c
+)
+SELECT to_timestamp(hour_end_s) AS "timestamp", CAST(rank AS INTEGER) AS rank, country, users
+FROM r WHERE rank <= 3
+"""
+
+DAILY_USER_TREND_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+d AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS users FROM users GROUP BY 1)
+SELECT a.day, a.users, coalesce(b.users, 0) AS prev_users,
+  CASE WHEN coalesce(b.users, 0) = 0 THEN NULL ELSE (a.users - b.users)::DOUBLE / b.users END AS change
+FROM d a LEFT JOIN d b ON b.day = a.day - 1
+"""
+
+DISTINCT_USERS_PER_HOUR_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT to_timestamp(hour_end_s) AS "timestamp", count(*) AS users, count(DISTINCT uuid) AS distinct_users,
+  count(*) FILTER (WHERE uuid IS NULL) AS no_uuid
+FROM users GROUP BY hour_end_s
+"""
+
+RUNNING_DISTINCT_USERS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+k AS (SELECT uuid, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM users WHERE uuid IS NOT NULL),
+f AS (SELECT uuid, min(day) AS day FROM k GROUP BY uuid),
+days AS (SELECT DISTINCT day FROM k),
+n AS (SELECT day, count(*) AS new_users FROM f GROUP BY day)
+SELECT days.day, coalesce(n.new_users, 0) AS new_users,
+  CAST(sum(coalesce(n.new_users, 0)) OVER (ORDER BY days.day) AS BIGINT) AS total_users
+FROM days LEFT JOIN n USING (day)
+"""
+
+REPEAT_USER_COUNTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+t AS (SELECT count(*) AS total FROM users)
+SELECT uuid, count(*) AS appearances, count(*)::DOUBLE / any_value(t.total) AS share,
+  min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM users, t WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) >= 2
+"""
+
+APPROX_HEAVY_USERS_PER_DAY_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+d AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, uuid FROM users),
+n AS (SELECT day, count(*) AS total FROM d GROUP BY day),
+p AS (SELECT day, uuid, count(*) AS appearances FROM d WHERE uuid IS NOT NULL GROUP BY day, uuid)
+SELECT p.day, p.uuid, p.appearances, n.total FROM p JOIN n USING (day) WHERE p.appearances >= 0.01 * n.total
+"""

@@ -51,8 +51,8 @@ exploded AS (
 ),
 decoded AS (
   SELECT message_id, CAST(position AS INTEGER) AS position, publish_time, event_time, reason, u,
-    json_type(u, '$.dob.age') IN ('BIGINT', 'UBIGINT')
-      AND json_type(u, '$.registered.age') IN ('BIGINT', 'UBIGINT') AS ages_ok
+    coalesce(json_type(u, '$.dob.age') IN ('BIGINT', 'UBIGINT'), false)
+      AND coalesce(json_type(u, '$.registered.age') IN ('BIGINT', 'UBIGINT'), false) AS ages_ok
   FROM exploded
   WHERE json_type(u) = 'OBJECT'
 )
@@ -77,3 +77,27 @@ users AS (
 )
 """
 )
+
+
+def _leaf_sql(path: str, integer: bool, source: str = "u") -> str:
+    """DuckDB expression of one user leaf read from JSON object ``source``:
+    integers only when the JSON value is an integer, text as delivered."""
+    json_path = "$." + path
+    if integer:
+        return (
+            f"CASE WHEN json_type({source}, '{json_path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN CAST(json_extract({source}, '{json_path}') AS BIGINT) END"
+        )
+    return f"json_extract_string({source}, '{json_path}')"
+
+
+def user_leaf_columns(source: str = "u") -> str:
+    """The 34 leaves of a JSON user object as flat, named DuckDB columns."""
+    from ..schemas import FLAT_NAMES, USER_LEAVES
+    from pyspark.sql import types as T
+
+    cols = [
+        f'{_leaf_sql(path, isinstance(dtype, T.LongType), source)} AS "{FLAT_NAMES[path]}"'
+        for path, dtype in USER_LEAVES
+    ]
+    return ",\n    ".join(cols)

@@ -19,6 +19,7 @@ from ..sources.sinks import (
     read_delimited_insights,
 )
 from ..sources.tables import read_messages, scan_insights, table_path
+from .feed import BACKFILL_MINUTE_INSIGHTS_SQL
 
 
 def _insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,118 @@ def run_upsert_backfill_insights(spark: SparkSession, data_dir: str) -> DataFram
     table = _new_table(spark, "merge-insights")
     append_insights(rep.replace_span(existing, recomputed), table)
     return spark.table(table)
+
+
+# --- DuckDB statements restating the jobs above, used to check them -------
+
+_MINUTE = "CAST(minute(\"timestamp\" AT TIME ZONE 'UTC') AS INTEGER)"
+
+SCAN_INSIGHTS_SQL = "SELECT * FROM minute_insights"
+
+APPEND_TABLE_SINK_SQL = SCAN_INSIGHTS_SQL
+
+EXPORT_INSIGHTS_DELIMITED_SQL = SCAN_INSIGHTS_SQL
+
+SCAN_DELIMITED_SQL = SCAN_INSIGHTS_SQL
+
+DEDUPE_INSIGHTS_TABLE_SQL = "SELECT DISTINCT * FROM minute_insights"
+
+REPORT_USERS_BY_MINUTE_SQL = f"""
+SELECT {_MINUTE} AS minute, CAST(sum("Number_of_customer") AS BIGINT) AS "Number_of_customer"
+FROM minute_insights GROUP BY 1 ORDER BY 1
+"""
+
+REPORT_GENDER_BY_MINUTE_SQL = f"""
+WITH s AS (
+  SELECT {_MINUTE} AS minute, CAST(sum(number_of_female) AS BIGINT) AS f, CAST(sum(number_of_male) AS BIGINT) AS m
+  FROM minute_insights GROUP BY 1
+)
+SELECT minute, 'number_of_female' AS measure, f AS value FROM s
+UNION ALL
+SELECT minute, 'number_of_male', m FROM s
+ORDER BY minute, measure
+"""
+
+
+def _mean_by_minute_sql(col: str) -> str:
+    return f"""
+SELECT {_MINUTE} AS minute, sum({col}) AS {col},
+  sum({col} * "Number_of_customer") FILTER (WHERE {col} IS NOT NULL)
+    / nullif(sum("Number_of_customer") FILTER (WHERE {col} IS NOT NULL), 0) AS weighted_{col}
+FROM minute_insights GROUP BY 1 ORDER BY 1
+"""
+
+
+REPORT_AGE_BY_MINUTE_SQL = _mean_by_minute_sql("avg_customer_age")
+REPORT_REG_AGE_BY_MINUTE_SQL = _mean_by_minute_sql("avg_customer_registred_age")
+
+RUNNING_USER_TOTAL_SQL = """
+WITH t AS (SELECT "timestamp", sum("Number_of_customer") AS n FROM minute_insights GROUP BY 1)
+SELECT "timestamp", CAST(n AS BIGINT) AS "Number_of_customer",
+  CAST(sum(n) OVER (ORDER BY "timestamp") AS BIGINT) AS running_total
+FROM t
+"""
+
+MOVING_AVG_USERS_SQL = """
+WITH t AS (SELECT "timestamp", sum("Number_of_customer") AS n FROM minute_insights GROUP BY 1)
+SELECT a."timestamp", CAST(a.n AS BIGINT) AS users,
+  (SELECT sum(b.n) FROM t b WHERE b."timestamp" > a."timestamp" - INTERVAL 15 MINUTE
+     AND b."timestamp" <= a."timestamp") / 15.0 AS avg_15m
+FROM t a
+"""
+
+ROLLUP_INSIGHTS_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM minute_insights),
+h AS (SELECT *, ((epoch_us("timestamp") + 3599999999) // 3600000000) * 3600 AS end_s FROM d)
+SELECT to_timestamp(end_s) AS "timestamp",
+  CAST(sum("Number_of_customer") AS BIGINT) AS "Number_of_customer",
+  CAST(sum(number_of_male) AS BIGINT) AS number_of_male,
+  CAST(sum(number_of_female) AS BIGINT) AS number_of_female,
+  sum(avg_customer_age * "Number_of_customer") FILTER (WHERE avg_customer_age IS NOT NULL)
+    / nullif(sum("Number_of_customer") FILTER (WHERE avg_customer_age IS NOT NULL), 0) AS avg_customer_age,
+  sum(avg_customer_registred_age * "Number_of_customer") FILTER (WHERE avg_customer_registred_age IS NOT NULL)
+    / nullif(sum("Number_of_customer") FILTER (WHERE avg_customer_registred_age IS NOT NULL), 0)
+    AS avg_customer_registred_age
+FROM h GROUP BY end_s
+"""
+
+INSIGHTS_ROW_CHECKS_SQL = """
+WITH r AS (SELECT * FROM minute_insights),
+checks AS (
+  SELECT *, 'null_field' AS "check" FROM r
+  WHERE "timestamp" IS NULL OR "Number_of_customer" IS NULL OR number_of_male IS NULL
+    OR number_of_female IS NULL OR avg_customer_age IS NULL OR avg_customer_registred_age IS NULL
+  UNION ALL
+  SELECT *, 'split_mismatch' FROM r WHERE number_of_male + number_of_female <> "Number_of_customer"
+  UNION ALL
+  SELECT *, 'bad_count' FROM r WHERE "Number_of_customer" < 1 OR number_of_male < 0 OR number_of_female < 0
+  UNION ALL
+  SELECT *, 'not_minute_aligned' FROM r WHERE epoch_us("timestamp") % 60000000 <> 0
+  UNION ALL
+  SELECT *, 'age_out_of_range' FROM r
+  WHERE avg_customer_age < 0 OR avg_customer_age > 150
+     OR avg_customer_registred_age < 0 OR avg_customer_registred_age > 150
+),
+groups AS (
+  SELECT "timestamp", "Number_of_customer", number_of_male, number_of_female, avg_customer_age,
+    avg_customer_registred_age, count(*) AS k
+  FROM r GROUP BY ALL
+)
+SELECT * FROM checks
+UNION ALL
+SELECT "timestamp", "Number_of_customer", number_of_male, number_of_female, avg_customer_age,
+  avg_customer_registred_age, 'exact_repeat'
+FROM groups, range(1, k) AS t(i) WHERE k > 1
+"""
+
+UPSERT_BACKFILL_INSIGHTS_SQL = f"""
+WITH re AS ({BACKFILL_MINUTE_INSIGHTS_SQL}),
+b AS (SELECT min("timestamp") AS lo, max("timestamp") AS hi FROM re),
+kept AS (
+  SELECT DISTINCT m.* FROM minute_insights m, b
+  WHERE b.lo IS NULL OR NOT (m."timestamp" >= b.lo AND m."timestamp" <= b.hi)
+)
+SELECT * FROM kept
+UNION ALL
+SELECT * FROM re
+"""
