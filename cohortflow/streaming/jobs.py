@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
+from ..plans.feed_sql import ACCEPTED_USERS_CTE
 from ..schemas import INSIGHTS_COLUMNS, MESSAGE, REJECT
 from ..sources.sinks import create_insights_table
 from ..sources.tables import table_path
@@ -286,3 +287,69 @@ def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int =
         for q in _start_main(run, table, 0):
             run_to_end(q)
     return spark.table(table)
+
+
+# --- DuckDB statements of what each stream's sink holds at the end --------
+
+_ON_TIME = "minute_end_s * 1000000 > epoch_us(publish_time)"
+
+_INSIGHTS_AGG = """
+  count(*) AS "Number_of_customer",
+  count(*) FILTER (WHERE gender = 'male') AS number_of_male,
+  count(*) - count(*) FILTER (WHERE gender = 'male') AS number_of_female,
+  avg(age) AS avg_customer_age, avg(reg_age) AS avg_customer_registred_age
+"""
+
+STREAM_INSIGHTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT to_timestamp(minute_end_s) AS "timestamp", {_INSIGHTS_AGG}
+FROM users WHERE {_ON_TIME} GROUP BY minute_end_s
+"""
+
+STREAM_DRAIN_SQL = STREAM_INSIGHTS_SQL
+STREAM_MINUTE_INSIGHTS_SQL = STREAM_INSIGHTS_SQL
+STREAM_RESUME_AFTER_STOP_SQL = STREAM_INSIGHTS_SQL
+STREAM_LIVE_WINDOW_UPDATES_SQL = STREAM_INSIGHTS_SQL
+
+STREAM_LATE_DATA_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT message_id, position, event_time, publish_time, to_timestamp(minute_end_s) AS "timestamp"
+FROM users WHERE NOT ({_ON_TIME})
+"""
+
+STREAM_SLIDING_INSIGHTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+fanned AS (
+  SELECT minute_end_s + 60 * k AS end_s, publish_time, gender, age, reg_age
+  FROM users, range(0, 5) AS r(k)
+)
+SELECT to_timestamp(end_s) AS "timestamp", {_INSIGHTS_AGG}
+FROM fanned WHERE end_s * 1000000 > epoch_us(publish_time) GROUP BY end_s
+"""
+
+STREAM_SEGMENT_INSIGHTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT to_timestamp(minute_end_s) AS "timestamp", country, gender, count(*) AS "Number_of_customer",
+  avg(age) AS avg_customer_age, avg(reg_age) AS avg_customer_registred_age
+FROM users WHERE {_ON_TIME} GROUP BY minute_end_s, country, gender
+"""
+
+STREAM_DISTINCT_USERS_HOURLY_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT to_timestamp(hour_end_s) AS "timestamp", count(*) AS users, count(DISTINCT uuid) AS distinct_users
+FROM users WHERE hour_end_s * 1000000 > epoch_us(publish_time) GROUP BY hour_end_s
+"""
+
+STREAM_SOURCE_SQL = "SELECT message_id, publish_time, event_time, ordering_key, value FROM messages"
+
+STREAM_THRESHOLD_ALERTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+w AS (SELECT minute_end_s AS s, count(*) AS n FROM users WHERE {_ON_TIME} GROUP BY minute_end_s),
+b AS (
+  SELECT a.s, a.n,
+    coalesce((SELECT sum(p.n) FROM w p WHERE p.s BETWEEN a.s - 3600 AND a.s - 60), 0) / 60.0 AS baseline
+  FROM w a
+)
+SELECT to_timestamp(s) AS "timestamp", n AS "Number_of_customer", CAST(baseline AS DOUBLE) AS baseline
+FROM b WHERE n >= 10 AND n >= 3 * baseline
+"""
