@@ -4,8 +4,8 @@ A payload is accepted when it is valid UTF-8 holding JSON (white space
 around it allowed) that is an object or an array of objects and nulls.  The
 checks are built-in expressions: ``try_validate_utf8`` for the encoding,
 ``from_json`` against the declared user schema for the structure.  The JSON
-reader rejects single quotes and bare ``NaN``; a shape check on the first and
-last characters rejects text that trails a complete value.
+reader rejects single quotes and bare ``NaN``; a check of the first and last
+characters rejects text that trails a complete value.
 """
 
 from __future__ import annotations
@@ -24,8 +24,17 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# An object or array, possibly surrounded by JSON white space.
-_CONTAINER = r"^[ \t\r\n]*(\[[\s\S]*\]|\{[\s\S]*\})[ \t\r\n]*$"
+# JSON white space, trimmed before looking at the first and last character.
+_JSON_SPACE = " \t\r\n"
+
+
+def is_container(text: Column) -> Column:
+    """True when the text, white space aside, starts with ``[`` and ends with
+    ``]``, or starts with ``{`` and ends with ``}``.  The JSON reader stops
+    after the first complete value, so this rejects text trailing it."""
+    core = F.btrim(text, F.lit(_JSON_SPACE))
+    first, last = F.substring(core, 1, 1), F.substring(core, -1, 1)
+    return ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
 
 
 def payload_text(value: Column) -> Column:
@@ -38,7 +47,7 @@ def parse_users(text: Column, user_schema: T.StructType = USER) -> Column:
     an array of objects and nulls.  A bare object becomes a one-element array.
     """
     parsed = F.from_json(text, T.ArrayType(user_schema, True), JSON_OPTIONS)
-    return F.when(text.rlike(_CONTAINER), parsed)
+    return F.when(is_container(text), parsed)
 
 
 def message_reason(event_time: Column, value: Column, text: Column, users: Column) -> Column:

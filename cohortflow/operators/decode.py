@@ -214,9 +214,11 @@ def encode_messages(profiles: DataFrame) -> DataFrame:
 
 def valid_envelope(responses_status: Column, body: Column) -> Column:
     """A successful response whose body is one complete JSON object."""
+    core = F.btrim(body, F.lit(" \t\r\n"))
     return (
         (responses_status == 200)
-        & body.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$")
+        & (F.substring(core, 1, 1) == "{")
+        & (F.substring(core, -1, 1) == "}")
         & F.json_object_keys(body).isNotNull()
     )
 
