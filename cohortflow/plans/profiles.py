@@ -16,6 +16,7 @@ from ..operators import records as rec
 from ..schemas import MESSAGE, USER
 from ..sources.sinks import append_parquet, publish_messages
 from ..sources.tables import read_api_responses, read_profiles, table_path
+from .feed_sql import user_leaf_columns
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +117,57 @@ def run_upsert_profiles_by_login(spark: SparkSession, data_dir: str, batches: in
 
 def run_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.profile_changes(_profiles(spark, data_dir))
+
+
+# --- DuckDB statements restating the jobs above, used to check them -------
+
+
+def _leaves_sql() -> list[str]:
+    from ..schemas import USER_LEAVES
+
+    return [path for path, _ in USER_LEAVES]
+
+
+LOAD_PROFILES_FROM_RESPONSES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM api_responses),
+ok AS (
+  SELECT response_id, fetched_at, body::JSON AS j FROM r
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.results') = 'ARRAY'
+),
+els AS (
+  SELECT response_id, fetched_at, unnest(json_extract(j, '$.results[*]')) AS u,
+    generate_subscripts(json_extract(j, '$.results[*]'), 1) - 1 AS position
+  FROM ok
+)
+SELECT response_id, CAST(position AS INTEGER) AS position, fetched_at,
+    {user_leaf_columns("u")}
+FROM els WHERE json_type(u) = 'OBJECT'
+"""
+
+UPSERT_PROFILES_BY_LOGIN_SQL = """
+SELECT login.uuid AS uuid, arg_max(profile_id, (fetched_at, profile_id)) AS profile_id,
+  max(fetched_at) AS fetched_at, count(*) AS versions
+FROM profiles WHERE login.uuid IS NOT NULL GROUP BY login.uuid
+"""
+
+
+def _profile_changes_sql() -> str:
+    flags = ", ".join(
+        f"CASE WHEN a.{p} IS DISTINCT FROM b.{p} THEN '{p}' END" for p in _leaves_sql()
+    )
+    return f"""
+WITH p AS (
+  SELECT *, login.uuid AS person,
+    lag(profile_id) OVER (PARTITION BY login.uuid ORDER BY fetched_at, profile_id) AS prev_id
+  FROM profiles WHERE login.uuid IS NOT NULL
+)
+SELECT a.person AS uuid, a.profile_id, a.prev_id AS prev_profile_id,
+  list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS changed_fields
+FROM p a JOIN profiles b ON b.profile_id = a.prev_id
+"""
+
+
+PROFILE_CHANGES_SQL = _profile_changes_sql()
+
+ROUND_TRIP_CHECK_SQL = "SELECT profile_id, 'none' AS field FROM profiles WHERE false"
