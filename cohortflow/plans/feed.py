@@ -348,3 +348,9 @@ n AS (SELECT day, count(*) AS total FROM d GROUP BY day),
 p AS (SELECT day, uuid, count(*) AS appearances FROM d WHERE uuid IS NOT NULL GROUP BY day, uuid)
 SELECT p.day, p.uuid, p.appearances, n.total FROM p JOIN n USING (day) WHERE p.appearances >= 0.01 * n.total
 """
+
+
+def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the feed: one row per object in a decodable payload of each
+    distinct message, with the full user record as a struct."""
+    return dec.decode_messages(_messages(spark, data_dir), USER)

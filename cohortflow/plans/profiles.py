@@ -171,3 +171,11 @@ FROM p a JOIN profiles b ON b.profile_id = a.prev_id
 PROFILE_CHANGES_SQL = _profile_changes_sql()
 
 ROUND_TRIP_CHECK_SQL = "SELECT profile_id, 'none' AS field FROM profiles WHERE false"
+
+
+def run_unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the successful stored API responses, one row per object of
+    the ``results`` array, with the full user record as a struct."""
+    return dec.unwrap_envelope(_responses(spark, data_dir), keep=("fetched_at",)).select(
+        "response_id", "position", "fetched_at", "user"
+    )
