@@ -126,35 +126,33 @@ def heavy_users_per_day(users: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per day and person are exact: a hash aggregate with map-side
     combining keeps one row per person per task, which is all a heavy-hitter
-    sketch would save, and the threshold then needs no error margin.
+    sketch would save, and the threshold then needs no error margin.  The
+    day totals are summed from the same aggregate, so users are read once.
     """
-    day = utc_day("event_time").alias("day")
-    per_person = users.where(F.col("uuid").isNotNull()).groupBy(day, "uuid").agg(
+    per_person = users.groupBy(utc_day("event_time").alias("day"), "uuid").agg(
         F.count(F.lit(1)).alias("appearances")
     )
-    totals = users.groupBy(day).agg(F.count(F.lit(1)).alias("total"))
+    totals = per_person.groupBy("day").agg(F.sum("appearances").alias("total"))
     return (
-        per_person.join(totals, "day")
+        per_person.where(F.col("uuid").isNotNull())
+        .join(totals, "day")
         .where(F.col("appearances") >= F.lit(share) * F.col("total"))
-        .select("day", "uuid", "appearances", "total")
+        .select("day", "uuid", "appearances", F.col("total").cast("long").alias("total"))
     )
 
 
 def repeat_user_counts(users: DataFrame) -> DataFrame:
     """People with at least two accepted appearances, their share of all
-    accepted users, and first and last event time."""
-    total = users.select(F.count(F.lit(1))).scalar()
-    per_person = (
-        users.where(F.col("uuid").isNotNull())
-        .groupBy("uuid")
-        .agg(
-            F.count(F.lit(1)).alias("appearances"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-        )
-        .where(F.col("appearances") >= 2)
-    )
-    return per_person.select(
+    accepted users, and first and last event time.  The total is summed
+    from the per-person aggregate (users without uuid form one group), so
+    users are read once."""
+    per_person = users.groupBy("uuid").agg(
+        F.count(F.lit(1)).alias("appearances"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    total = per_person.select(F.sum("appearances")).scalar()
+    return per_person.where(F.col("uuid").isNotNull() & (F.col("appearances") >= 2)).select(
         "uuid", "appearances", (F.col("appearances") / total).alias("share"), "first_seen", "last_seen"
     )
 
@@ -162,12 +160,15 @@ def repeat_user_counts(users: DataFrame) -> DataFrame:
 def running_distinct_users(users: DataFrame) -> DataFrame:
     """New people per UTC day (by their first appearance) and the running
     total of people seen, for each day holding a user with a uuid."""
-    known = users.where(F.col("uuid").isNotNull())
-    first_day = known.groupBy("uuid").agg(F.min("event_time").alias("_first")).select(
-        utc_day("_first").alias("day")
+    person_days = (
+        users.where(F.col("uuid").isNotNull())
+        .groupBy("uuid", utc_day("event_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    new_per_day = (
+        person_days.groupBy("uuid").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
     )
-    new_per_day = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
-    days = known.select(utc_day("event_time").alias("day")).distinct()
+    days = person_days.groupBy("day").agg(F.count(F.lit(1)).alias("_people"))
     per_day = days.join(new_per_day, "day", "left").select(
         "day", F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users")
     )
@@ -181,25 +182,29 @@ def engagement_per_window(users: DataFrame, size_us: int = HOUR_US) -> DataFrame
 
     Per window: users (appearances), distinct people, people seen for the
     first time, returning people (seen in an earlier window), appearances
-    per person, and the share of appearances from returning people.
+    per person, and the share of appearances from returning people.  All of
+    it derives from one (window, person) aggregate, so users are read once.
     """
-    w = window_end("event_time", size_us).alias("timestamp")
-    known = users.where(F.col("uuid").isNotNull())
-    first = known.groupBy("uuid").agg(F.min("event_time").alias("_first")).select(
-        "uuid", window_end("_first", size_us).alias("_first_window")
+    per_person = users.groupBy(window_end("event_time", size_us).alias("timestamp"), "uuid").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    per_person = known.groupBy(w, "uuid").agg(F.count(F.lit(1)).alias("_n")).join(first, "uuid")
+    known = per_person.where(F.col("uuid").isNotNull())
+    first = known.groupBy("uuid").agg(F.min("timestamp").alias("_first_window"))
     returning = F.col("_first_window") < F.col("timestamp")
-    people = per_person.groupBy("timestamp").agg(
-        F.count(F.lit(1)).alias("distinct_users"),
-        F.count_if(~returning).alias("new_users"),
-        F.count_if(returning).alias("returning_users"),
-        F.sum(F.when(returning, F.col("_n")).otherwise(0)).alias("_returning_appearances"),
+    people = (
+        known.join(first, "uuid")
+        .groupBy("timestamp")
+        .agg(
+            F.count(F.lit(1)).alias("distinct_users"),
+            F.count_if(~returning).alias("new_users"),
+            F.count_if(returning).alias("returning_users"),
+            F.sum(F.when(returning, F.col("_n")).otherwise(0)).alias("_returning_appearances"),
+        )
     )
-    totals = users.groupBy(w).agg(F.count(F.lit(1)).alias("users"))
+    totals = per_person.groupBy("timestamp").agg(F.sum("_n").alias("users"))
     return totals.join(people, "timestamp", "left").select(
         "timestamp",
-        "users",
+        F.col("users").cast("long").alias("users"),
         F.coalesce("distinct_users", F.lit(0)).alias("distinct_users"),
         F.coalesce("new_users", F.lit(0)).alias("new_users"),
         F.coalesce("returning_users", F.lit(0)).alias("returning_users"),

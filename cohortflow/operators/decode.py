@@ -163,18 +163,23 @@ def project_user_fields(messages: DataFrame) -> DataFrame:
 
 def reject_invalid(messages: DataFrame) -> DataFrame:
     """Reject table: one row per unusable distinct message (position null)
-    and one per user whose ages are not JSON integers."""
-    distinct = one_row_per(messages.select("message_id", "event_time", "value"), ["message_id"])
-    return classify_rejects(distinct)
+    and one per user whose ages are not JSON integers.
+
+    Rejects are classified where the messages are read and only the reject
+    rows, a small share of the feed, are shuffled to remove copies.
+    """
+    rejects = classify_rejects(messages.select("message_id", "event_time", "value"))
+    return one_row_per(rejects, ["message_id", "position"])
 
 
-def classify_rejects(distinct: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Reject rows of messages that are already one per id.
+def classify_rejects(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Reject rows of each delivered message (copies give equal rows).
 
     Each payload is parsed once; message-level and user-level rejects come
-    out of the same pass through one ``explode``.
+    out of the same pass through one ``explode``, which also drops the
+    messages without a reject, so no filter on the parse result is needed.
     """
-    parsed = distinct.withColumn("_text", payload_text(F.col("value"))).withColumn(
+    parsed = messages.withColumn("_text", payload_text(F.col("value"))).withColumn(
         "_users", parse_users(F.col("_text"), NARROW_USER)
     )
     reason = message_reason(F.col("event_time"), F.col("value"), F.col("_text"), F.col("_users"))

@@ -88,15 +88,27 @@ def event_lag_percentiles(
 
 def reject_reason_summary(messages: DataFrame) -> DataFrame:
     """Per publish date and reason: rejects, the day's distinct messages and
-    the rejects' share of them."""
-    distinct = one_row_per(messages.select("message_id", "publish_time", "event_time", "value"), ["message_id"])
+    the rejects' share of them.
+
+    Both counts are aggregates over narrow rows: rejects are classified
+    where messages are read, and distinct messages per day are counted by
+    (day, id) first, then by day.
+    """
     day = utc_day("publish_time").alias("day")
+    rejects = classify_rejects(
+        messages.select("message_id", "publish_time", "event_time", "value"), keep=["publish_time"]
+    ).select("message_id", "position", "reject_reason", day)
     per_reason = (
-        classify_rejects(distinct, keep=["publish_time"])
-        .groupBy(day, "reject_reason")
+        rejects.dropDuplicates(["message_id", "position"])
+        .groupBy("day", "reject_reason")
         .agg(F.count(F.lit(1)).alias("rejects"))
     )
-    per_day = distinct.groupBy(day).agg(F.count(F.lit(1)).alias("messages"))
+    per_day = (
+        messages.groupBy(day, "message_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
     return per_reason.join(per_day, "day").select(
         "day",
         "reject_reason",

@@ -19,12 +19,16 @@ from ..functions.time import HOUR_US, hour_of_day, utc_day, window_end
 _CANDIDATES = ("same_hour_yesterday", "mean_3_days", "mean_7_days", "same_hour_last_week", "blend_1_7")
 
 
-def hourly_series(users: DataFrame, until: Column | None = None) -> DataFrame:
-    """Users per hour (``timestamp`` is the hour's end), every hour from the
-    first busy hour to the last one (or to ``until``), empty hours as zero."""
-    counts = users.groupBy(window_end("event_time", HOUR_US).alias("timestamp")).agg(
+def hourly_counts(users: DataFrame) -> DataFrame:
+    return users.groupBy(window_end("event_time", HOUR_US).alias("timestamp")).agg(
         F.count(F.lit(1)).alias("users")
     )
+
+
+def hourly_series(users: DataFrame, until: Column | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """Users per hour (``timestamp`` is the hour's end), every hour from the
+    first busy hour to the last one (or to ``until``), empty hours as zero."""
+    counts = hourly_counts(users) if counts is None else counts
     hi = F.max("timestamp") if until is None else F.greatest(F.max("timestamp"), until)
     bounds = counts.agg(F.min("timestamp").alias("lo"), hi.alias("hi"))
     hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("timestamp"))
@@ -60,9 +64,12 @@ def _predictions(series: DataFrame) -> DataFrame:
 def forecast_last_day(users: DataFrame, backtest_days: int = 7) -> DataFrame:
     """Predictions for every hour of the last UTC day holding a user, from
     the earlier days only, with the actual counts beside them."""
-    last_day = users.select(F.max(utc_day("event_time"))).scalar()
+    counts = hourly_counts(users)
+    # The last busy hour's start falls on the last day holding a user.
+    last_start = F.timestamp_micros(F.unix_micros(F.max("timestamp")) - F.lit(HOUR_US))
+    last_day = counts.select(utc_day(last_start)).scalar()
     day_end = F.timestamp_micros(F.unix_micros(F.date_add(last_day, 1).cast("timestamp")))
-    preds = _predictions(hourly_series(users, day_end))
+    preds = _predictions(hourly_series(users, day_end, counts))
     history = preds.where((F.col("day") < last_day) & (F.col("day") >= F.date_sub(last_day, backtest_days)))
     scores = history.select(
         *[F.avg(F.abs(F.col(n) - F.col("users"))).alias(n) for n in _CANDIDATES]

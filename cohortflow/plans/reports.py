@@ -101,11 +101,16 @@ def run_scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_upsert_backfill_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute insights from the stored messages and merge them into a
-    copy of the insights table, replacing the recomputed span.  The merged
-    table is written as a new table, since a table cannot be rewritten from
-    a read of itself."""
+    copy of the insights table, replacing the recomputed span.
+
+    The recomputed rows are staged in the run folder first, so the span
+    bounds and the merge read a small table instead of recomputing it; the
+    merged table is written as a new table, since a table cannot be
+    rewritten from a read of itself."""
     existing = _insights(spark, data_dir)
-    recomputed = window_insights(read_messages(spark, table_path(data_dir, "messages")), 60)
+    staged = os.path.join(session.run_dir(spark, "recomputed-insights"), "minute_insights")
+    window_insights(read_messages(spark, table_path(data_dir, "messages")), 60).write.parquet(staged)
+    recomputed = scan_insights(spark, staged)
     table = _new_table(spark, "merge-insights")
     append_insights(rep.replace_span(existing, recomputed), table)
     return spark.table(table)
