@@ -3,7 +3,6 @@ jobs that have one."""
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cohortflow import session
 from cohortflow.functions.time import HOUR_US, window_end

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cohortflow import session
 from cohortflow.schemas import MESSAGE
 from cohortflow.streaming import feed as sf
-from cohortflow.streaming.runner import ensure_control, request_drain, run_to_end, start_to_folder
+from cohortflow.streaming.runner import ensure_control, run_to_end, start_to_folder
 from fixtures import DAY, message_rows, ten_event_rows, user
 
 DAY_US = int(DAY.timestamp()) * 1_000_000
