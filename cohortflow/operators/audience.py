@@ -213,3 +213,47 @@ def engagement_per_window(users: DataFrame, size_us: int = HOUR_US) -> DataFrame
         ),
         (F.coalesce("_returning_appearances", F.lit(0)) / F.col("users")).alias("returning_share"),
     )
+
+
+def registration_cohorts(users: DataFrame, band: int = 5) -> DataFrame:
+    """Accepted users per UTC day and registration-age band (years since
+    registration rounded down to a multiple of ``band``), with the gender
+    split and mean age: whether new or long-standing accounts drive traffic."""
+    reg_band = (F.floor(F.col("reg_age") / F.lit(band)) * F.lit(band)).cast("long")
+    male = F.coalesce(F.col("gender") == "male", F.lit(False))
+    return users.groupBy(utc_day("event_time").alias("day"), reg_band.alias("reg_band")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(male).alias("male"),
+        F.count_if(~male).alias("female"),
+        F.avg("age").alias("avg_age"),
+    )
+
+
+def country_share_trend(users: DataFrame) -> DataFrame:
+    """Per UTC day and country (as delivered, null its own group): users,
+    their share of the day's users, and the country's share on the previous
+    calendar day (0 when that day had users but none from the country, null
+    when that day had no user at all)."""
+    per_country = users.groupBy(utc_day("event_time").alias("day"), "country").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    totals = per_country.groupBy("day").agg(F.sum("users").alias("_day_users"))
+    shares = per_country.join(totals, "day").select(
+        "day", "country", "users", (F.col("users") / F.col("_day_users")).alias("share")
+    )
+    prev = shares.select(
+        F.date_add("day", 1).alias("_day"), F.col("country").alias("_country"), F.col("share").alias("_prev")
+    )
+    busy_before = totals.select(F.date_add("day", 1).alias("day"), F.lit(True).alias("_busy_before"))
+    same = (F.col("day") == F.col("_day")) & F.col("country").eqNullSafe(F.col("_country"))
+    return (
+        shares.join(prev, same, "left")
+        .join(busy_before, "day", "left")
+        .select(
+            "day",
+            "country",
+            "users",
+            "share",
+            F.when(F.col("_busy_before"), F.coalesce("_prev", F.lit(0.0))).alias("prev_share"),
+        )
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import HOUR_US, MINUTE_US, lag_seconds, utc_day, window_end
 from .decode import classify_rejects
+from .series import trailing_sum
 from .dedupe import one_row_per
 
 
@@ -116,3 +117,49 @@ def reject_reason_summary(messages: DataFrame) -> DataFrame:
         "messages",
         (F.col("rejects") / F.col("messages")).alias("share"),
     )
+
+
+def reject_rate_alerts(
+    messages: DataFrame,
+    factor: float = 3.0,
+    minimum_rejects: int = 5,
+    lookback_hours: int = 24,
+) -> DataFrame:
+    """Arrival hours whose share of rejected messages jumps to ``factor``
+    times the share over the previous ``lookback_hours`` hours.
+
+    Per hour: distinct messages, messages with at least one reject (message
+    or user level), their share, and the trailing share (rejects over
+    messages of the earlier hours, empty hours counting zero).  An hour is
+    flagged with at least ``minimum_rejects`` rejected messages and a share of
+    at least ``factor`` times the trailing share (any share when the
+    trailing hours had no reject).
+    """
+    hour = window_end("publish_time", HOUR_US).alias("timestamp")
+    rejected = (
+        classify_rejects(messages.select("message_id", "publish_time", "event_time", "value"), keep=["publish_time"])
+        .select(hour, "message_id")
+        .dropDuplicates(["timestamp", "message_id"])
+        .groupBy("timestamp")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    per_hour = (
+        messages.groupBy(hour, "message_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("timestamp")
+        .agg(F.count(F.lit(1)).alias("messages"))
+        .join(rejected, "timestamp", "left")
+        .withColumn("rejected", F.coalesce("rejected", F.lit(0)).cast("long"))
+    )
+    span = lookback_hours * HOUR_US
+    trailing = trailing_sum(per_hour, "timestamp", "messages", "_prev_messages", span, HOUR_US)
+    trailing = trailing_sum(trailing, "timestamp", "rejected", "_prev_rejected", span, HOUR_US)
+    share = F.col("rejected") / F.col("messages")
+    prev_share = F.try_divide(F.col("_prev_rejected").cast("double"), F.col("_prev_messages").cast("double"))
+    return trailing.select(
+        "timestamp",
+        "messages",
+        "rejected",
+        share.alias("reject_share"),
+        F.coalesce(prev_share, F.lit(0.0)).alias("trailing_share"),
+    ).where((F.col("rejected") >= minimum_rejects) & (F.col("reject_share") >= F.lit(factor) * F.col("trailing_share")))

@@ -354,3 +354,63 @@ def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of the feed: one row per object in a decodable payload of each
     distinct message, with the full user record as a struct."""
     return dec.decode_messages(_messages(spark, data_dir), USER)
+
+
+def run_registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted users per day and five-year registration-age band."""
+    return aud.registration_cohorts(_users(spark, data_dir), 5)
+
+
+def run_country_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of accepted users per country against the previous day."""
+    return aud.country_share_trend(_users(spark, data_dir))
+
+
+def run_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival hours whose reject share jumps against the trailing day."""
+    return fd.reject_rate_alerts(_messages(spark, data_dir))
+
+
+REGISTRATION_COHORTS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, CAST(floor(reg_age / 5) * 5 AS BIGINT) AS reg_band,
+  count(*) AS users, count(*) FILTER (WHERE gender = 'male') AS male,
+  count(*) FILTER (WHERE gender IS DISTINCT FROM 'male') AS female, avg(age) AS avg_age
+FROM users GROUP BY 1, 2
+"""
+
+COUNTRY_SHARE_TREND_SQL = f"""
+WITH {ACCEPTED_USERS_CTE},
+c AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, country, count(*) AS users FROM users GROUP BY 1, 2),
+t AS (SELECT day, sum(users) AS total FROM c GROUP BY day),
+s AS (SELECT c.day, c.country, c.users, c.users::DOUBLE / t.total AS share FROM c JOIN t USING (day))
+SELECT s.day, s.country, s.users, s.share,
+  CASE WHEN EXISTS (SELECT 1 FROM t WHERE t.day = s.day - 1)
+    THEN coalesce((SELECT p.share FROM s p WHERE p.day = s.day - 1 AND p.country IS NOT DISTINCT FROM s.country), 0.0)
+  END AS prev_share
+FROM s
+"""
+
+REJECT_RATE_ALERTS_SQL = f"""
+WITH rejects AS ({REJECT_INVALID_SQL}),
+hours AS (
+  SELECT DISTINCT ON (message_id) message_id, (epoch_us(publish_time) // 3600000000 + 1) * 3600 AS end_s
+  FROM messages
+),
+m AS (SELECT end_s, count(*) AS messages FROM hours GROUP BY end_s),
+r AS (
+  SELECT h.end_s, count(DISTINCT r.message_id) AS rejected
+  FROM rejects r JOIN hours h USING (message_id) GROUP BY h.end_s
+),
+mr AS (SELECT m.end_s, m.messages, coalesce(r.rejected, 0) AS rejected FROM m LEFT JOIN r USING (end_s)),
+tr AS (
+  SELECT a.*,
+    (SELECT sum(b.messages) FROM mr b WHERE b.end_s BETWEEN a.end_s - 86400 AND a.end_s - 3600) AS pm,
+    (SELECT sum(b.rejected) FROM mr b WHERE b.end_s BETWEEN a.end_s - 86400 AND a.end_s - 3600) AS pr
+  FROM mr a
+)
+SELECT to_timestamp(end_s) AS "timestamp", messages, rejected, rejected::DOUBLE / messages AS reject_share,
+  coalesce(CASE WHEN pm > 0 THEN pr::DOUBLE / pm END, 0.0) AS trailing_share
+FROM tr
+WHERE rejected >= 5 AND rejected::DOUBLE / messages >= 3 * coalesce(CASE WHEN pm > 0 THEN pr::DOUBLE / pm END, 0.0)
+"""

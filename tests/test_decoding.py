@@ -153,3 +153,18 @@ def test_laws_on_generated_data(spark, medium_dir):
     assert hourly == total
     shuffled = ins.window_insights(messages.repartition(13), 60)
     assert shuffled.exceptAll(w).count() == 0 and w.exceptAll(shuffled).count() == 0
+
+
+def test_reject_rate_alert_fires_on_a_bad_hour(spark):
+    from cohortflow.operators.feed import reject_rate_alerts
+
+    session.prepare(spark)
+    good = json.dumps([user("male", 30, 3, "X", 1)]).encode()
+    # Made-up feed: one good message every ten minutes for a day, then an hour of mostly broken payloads.
+    payloads = [good] * 144 + [b"keepalive"] * 8 + [good] * 2
+    seconds = [600 * i for i in range(144)] + [86400 + 60 * i for i in range(10)]
+    df = frame(spark, message_rows(payloads, seconds=seconds))
+    got = reject_rate_alerts(df).collect()
+    assert len(got) == 1
+    row = got[0]
+    assert (row.messages, row.rejected, row.trailing_share) == (10, 8, 0.0)

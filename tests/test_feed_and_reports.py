@@ -26,6 +26,9 @@ FEED = [
     (FD.run_running_distinct_users, FD.RUNNING_DISTINCT_USERS_SQL),
     (FD.run_repeat_user_counts, FD.REPEAT_USER_COUNTS_SQL),
     (FD.run_approx_heavy_users_per_day, FD.APPROX_HEAVY_USERS_PER_DAY_SQL),
+    (FD.run_registration_cohorts, FD.REGISTRATION_COHORTS_SQL),
+    (FD.run_country_share_trend, FD.COUNTRY_SHARE_TREND_SQL),
+    (FD.run_reject_rate_alerts, FD.REJECT_RATE_ALERTS_SQL),
 ]
 
 REPORTS = [
