@@ -45,8 +45,9 @@ def parse_messages(
     ``keep`` columns, the message-level ``reason`` (null when usable) and the
     parsed ``users`` array (null when the payload is not decodable)."""
     text = payload_text(F.col("value"))
+    read = ["message_id", "event_time", *keep] + ([] if "value" in keep else ["value"])
     return (
-        messages.select("message_id", "event_time", *keep, "value")
+        messages.select(*read)
         .withColumn("_text", text)
         .withColumn("users", parse_users(F.col("_text"), user_schema))
         .select(
@@ -179,21 +180,31 @@ def classify_rejects(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     out of the same pass through one ``explode``, which also drops the
     messages without a reject, so no filter on the parse result is needed.
     """
-    parsed = messages.withColumn("_text", payload_text(F.col("value"))).withColumn(
-        "_users", parse_users(F.col("_text"), NARROW_USER)
-    )
-    reason = message_reason(F.col("event_time"), F.col("value"), F.col("_text"), F.col("_users"))
+    parsed = parse_messages(messages, NARROW_USER, [*keep, "value"])
+    return rejects_from_parsed(parsed, keep)
+
+
+def reject_entries(reason: Column, users: Column) -> Column:
+    """Array of (position, reject_reason) for one parsed message: one entry
+    with a null position for a message-level reason, else one per user whose
+    ages are not JSON integers (empty when nothing is rejected)."""
     bad_users = F.transform(
         F.filter(
-            F.transform("_users", lambda u, i: F.struct(i.alias("position"), u.alias("user"))),
+            F.transform(users, lambda u, i: F.struct(i.alias("position"), u.alias("user"))),
             lambda e: e["user"].isNotNull() & ~user_ok(e["user"]),
         ),
         lambda e: F.struct(e["position"].alias("position"), F.lit("invalid_age").alias("reject_reason")),
     )
-    entries = F.when(
+    return F.when(
         reason.isNotNull(),
         F.array(F.struct(F.lit(None).cast("int").alias("position"), reason.alias("reject_reason"))),
     ).otherwise(bad_users)
+
+
+def rejects_from_parsed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Reject rows of messages parsed by :func:`parse_messages` (which must
+    keep ``value``)."""
+    entries = reject_entries(F.col("reason"), F.col("users"))
     return parsed.select("message_id", "event_time", "value", *keep, F.explode(entries).alias("r")).select(
         "message_id",
         F.col("r.position").cast("int").alias("position"),
@@ -204,6 +215,27 @@ def classify_rejects(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     )
 
 
+def stage_parsed(messages: DataFrame) -> DataFrame:
+    """Parsed messages for jobs that need both the statistics and the
+    rejects: the narrow user array, the reason, and the payload bytes only
+    for messages with a reject (a small share), so that a staged copy is a
+    fraction of the feed's size and the JSON is parsed once."""
+    parsed = parse_messages(messages, NARROW_USER, ["value"])
+    has_reject = F.size(reject_entries(F.col("reason"), F.col("users"))) > 0
+    return parsed.select(
+        "message_id", "event_time", "reason", "users", F.when(has_reject, F.col("value")).alias("value")
+    )
+
+
+def stats_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Per distinct usable message, the sums of :func:`message_stats`, from
+    messages already parsed."""
+    stats = parsed.where(F.col("event_time").isNotNull()).select(
+        "message_id", "event_time", *user_sums(F.col("users"), F.col("reason").isNull())
+    )
+    return one_row_per(stats, ["message_id"]).where(F.col("n") > 0)
+
+
 def leaf_columns(struct_col: str = "user") -> list[tuple[str, Column]]:
     """(dotted path, column) for each of the 34 user leaves of ``struct_col``."""
     return [(path, F.col(f"{struct_col}.{path}")) for path, _ in USER_LEAVES]

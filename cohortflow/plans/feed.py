@@ -94,15 +94,24 @@ def run_reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_backfill_minute_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: compute the per-minute insights of the stored messages,
     write the rejects with their reasons, create the insights table if
-    missing and append the rows.  Returns the rows appended."""
+    missing and append the rows.  Returns the rows appended.
+
+    The feed is parsed once into a narrow staged table in the run folder
+    (user fields, reasons, payloads of rejected messages only); the rejects
+    and the insights both read the staged table.
+    """
     messages = _messages(spark, data_dir)
     run = session.run_dir(spark, "backfill")
-    append_parquet(dec.reject_invalid(messages), os.path.join(run, "rejects"))
+    staged_path = os.path.join(run, "parsed")
+    dec.stage_parsed(messages).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    rejects = dec.rejects_from_parsed(staged)
+    append_parquet(dec.one_row_per(rejects, ["message_id", "position"]), os.path.join(run, "rejects"))
     name = f"minute_insights_{uuid.uuid4().hex[:8]}"
     table = create_insights_table(
         spark, "cohortflow", name, os.path.join(run, "minute_insights"), os.path.join(run, "db")
     )
-    append_insights(ins.window_insights(messages, 60), table)
+    append_insights(ins.insights_from_stats(dec.stats_from_parsed(staged), 60 * 1_000_000), table)
     return spark.table(table)
 
 
