@@ -76,10 +76,9 @@ def window_ends(event_time: Column, size_us: int, slide_us: int) -> Column:
     )
 
 
-def _clock(
-    spark: SparkSession, feed: str, control: str, lateness_us: int, files_per_batch: int | None
-) -> DataFrame:
-    times = read_feed(spark, feed, files_per_batch).select("publish_time").unionByName(read_control(spark, control))
+def _clock(times: DataFrame, lateness_us: int) -> DataFrame:
+    """The broker clock: publish times minus the allowed lateness, as a
+    watermarked column on a branch that contributes no rows."""
     return (
         times.select(shift("publish_time", -lateness_us).alias("timestamp"))
         .withWatermark("timestamp", "0 seconds")
@@ -90,36 +89,50 @@ def _clock(
     )
 
 
-def windowed_messages(
-    spark: SparkSession,
-    feed: str,
-    control: str,
-    columns: Sequence[Column],
+def windowed(
+    data: DataFrame,
+    clock_times: DataFrame,
     size_seconds: float = 60,
     slide_seconds: float | None = None,
     lateness_seconds: float = 0,
-    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """One row per distinct message and window it counts in, with the
     window end as the watermarked ``timestamp``.
 
-    ``columns`` are computed once per message, before the fan-out to
-    windows (the parsed payload, for instance).
+    ``data`` is a stream of messages (``message_id``, ``publish_time``,
+    ``event_time`` and any per-message columns); ``clock_times`` a stream of
+    publish times that drives the broker clock (the same messages, plus
+    drain rows).
     """
     size_us = seconds_to_micros(size_seconds)
     slide_us = seconds_to_micros(slide_seconds) if slide_seconds else size_us
     lateness_us = seconds_to_micros(lateness_seconds)
-    src = read_feed(spark, feed, files_per_batch)
-    per_message = src.select("message_id", "publish_time", "event_time", *columns)
-    data = (
-        per_message.select("*", F.explode(window_ends(F.col("event_time"), size_us, slide_us)).alias("timestamp"))
+    keyed = (
+        data.select("*", F.explode(window_ends(F.col("event_time"), size_us, slide_us)).alias("timestamp"))
         .where(F.col("timestamp") > shift("publish_time", -lateness_us))
         .withWatermark("timestamp", _DATA_DELAY)
     )
-    both = data.unionByName(_clock(spark, feed, control, lateness_us, files_per_batch), allowMissingColumns=True)
+    both = keyed.unionByName(_clock(clock_times, lateness_us), allowMissingColumns=True)
     return both.dropDuplicates(["message_id", "timestamp"])
 
 
+def windowed_messages(
+    spark: SparkSession,
+    feed: str,
+    control: str,
+    columns: Sequence[Column],
+    size_seconds: float = 60,
+    slide_seconds: float | None = None,
+    lateness_seconds: float = 0,
+    files_per_batch: int | None = 1,
+) -> DataFrame:
+    """:func:`windowed` over a message folder; ``columns`` are computed once
+    per message, before the fan-out to windows (the parsed payload, say)."""
+    data = read_feed(spark, feed, files_per_batch).select("message_id", "publish_time", "event_time", *columns)
+    times = read_feed(spark, feed, files_per_batch).select("publish_time").unionByName(read_control(spark, control))
+    return windowed(data, times, size_seconds, slide_seconds, lateness_seconds)
+
+
 def parsed_columns(user_schema: T.StructType = NARROW_USER) -> list[Column]:
     """Per-message payload parse: ``reason`` (null when usable) and ``users``."""
     text = payload_text(F.col("value"))
@@ -143,6 +156,11 @@ def stream_window_insights(
     frame = windowed_messages(
         spark, feed, control, parsed_columns(), size_seconds, slide_seconds, lateness_seconds, files_per_batch
     )
+    return insights_of(frame)
+
+
+def insights_of(frame: DataFrame) -> DataFrame:
+    """The six insights columns per window of a windowed, parsed frame."""
     sums = frame.select("timestamp", *user_sums(F.col("users"), F.col("reason").isNull()))
     agg = sums.groupBy("timestamp").agg(
         F.sum("n").alias("_n"),
@@ -161,6 +179,60 @@ def stream_window_insights(
     )
 
 
+# Parsed messages as staged by :func:`stream_parsed`.
+PARSED = T.StructType(
+    [
+        T.StructField("message_id", T.LongType(), True),
+        T.StructField("publish_time", T.TimestampType(), True),
+        T.StructField("event_time", T.TimestampType(), True),
+        T.StructField("reason", T.StringType(), True),
+        T.StructField("users", T.ArrayType(NARROW_USER, True), True),
+        T.StructField("value", T.BinaryType(), True),
+    ]
+)
+
+
+def stream_parsed(spark: SparkSession, feed: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stateless first stage of the main job: each message parsed once into
+    the narrow user array and its reason; payload bytes are kept only for
+    messages with a reject.  Both the insights and the quarantine read this
+    stage, so the JSON is parsed once."""
+    from ..operators.decode import reject_entries
+
+    parsed = read_feed(spark, feed, files_per_batch).select(
+        "message_id", "publish_time", "event_time", "value", *parsed_columns()
+    )
+    has_reject = F.size(reject_entries(F.col("reason"), F.col("users"))) > 0
+    return parsed.select(
+        "message_id", "publish_time", "event_time", "reason", "users",
+        F.when(has_reject, F.col("value")).alias("value"),
+    )
+
+
+def read_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged parsed messages as a stream (whole stage batches at once)."""
+    return spark.readStream.schema(PARSED).parquet(folder)
+
+
+def stream_insights_from_parsed(
+    spark: SparkSession, parsed: str, control: str, size_seconds: float = 60, lateness_seconds: float = 0
+) -> DataFrame:
+    data = read_parsed(spark, parsed).select("message_id", "publish_time", "event_time", "reason", "users")
+    times = read_parsed(spark, parsed).select("publish_time").unionByName(read_control(spark, control))
+    return insights_of(windowed(data, times, size_seconds, None, lateness_seconds))
+
+
+def stream_rejects_from_parsed(spark: SparkSession, parsed: str) -> DataFrame:
+    from ..operators.decode import rejects_from_parsed
+
+    distinct = (
+        read_parsed(spark, parsed)
+        .withWatermark("publish_time", "0 seconds")
+        .dropDuplicates(["message_id", "publish_time"])
+    )
+    return rejects_from_parsed(distinct.select("message_id", "event_time", "value", "reason", "users"))
+
+
 def _accepted_in_windows(frame: DataFrame) -> DataFrame:
     """Explode the parsed users of a windowed frame to accepted users."""
     users = frame.where(F.col("reason").isNull()).select(

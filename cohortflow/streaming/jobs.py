@@ -243,9 +243,14 @@ def _insights_table(spark: SparkSession, run: FeedRun) -> str:
 
 
 def _start_main(run: FeedRun, table: str, lateness_seconds: float) -> tuple:
+    """Start the main job's three queries: the stateless parse stage, then
+    the insights and the quarantine, both reading the parsed stage."""
     spark = run.spark
-    insights = sf.stream_window_insights(spark, run.feed, run.control, 60, None, lateness_seconds)
-    rejects = sf.stream_rejects(spark, run.feed)
+    parsed = run.sink("parsed")
+    stage = start_to_folder(sf.stream_parsed(spark, run.feed), parsed, run.checkpoint("parsed"))
+    run_to_end(stage)
+    insights = sf.stream_insights_from_parsed(spark, parsed, run.control, 60, lateness_seconds)
+    rejects = sf.stream_rejects_from_parsed(spark, parsed)
     q1 = start_to_table(insights, table, run.checkpoint("insights"))
     q2 = start_to_folder(rejects, run.sink("quarantine"), run.checkpoint("quarantine"))
     return q1, q2
@@ -274,6 +279,11 @@ def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int =
     rng = random.Random(seed)
     for i, (lo, hi) in enumerate(slice_bounds(messages, SLICE_SECONDS)):
         replay_slice(messages, run.feed, lo, hi)
+        if i % 2 == 1:
+            # Stop the parse stage at an arbitrary moment before it finishes.
+            stage = start_to_folder(sf.stream_parsed(spark, run.feed), run.sink("parsed"), run.checkpoint("parsed"))
+            time.sleep(rng.uniform(0.0, 1.5))
+            stage.stop()
         queries = _start_main(run, table, 0)
         if i % 2 == 1:
             time.sleep(rng.uniform(0.0, 1.5))
