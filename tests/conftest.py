@@ -39,3 +39,17 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(autouse=True)
+def _needs_folder(request):
+    """Skip a case whose table folder (such as the small folder of odd rows)
+    is not present under TEST_DATA_DIR."""
+    callspec = getattr(request.node, "callspec", None)
+    if callspec is None:
+        return
+    root = os.environ["TEST_DATA_DIR"]
+    for value in callspec.params.values():
+        if isinstance(value, str) and value in ("odd", "sf0.001", "sf0.01", "sf0.1"):
+            if not os.path.isdir(os.path.join(root, value)):
+                pytest.skip(f"no {value} folder under TEST_DATA_DIR")

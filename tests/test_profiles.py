@@ -61,8 +61,9 @@ def test_published_responses_keep_the_results_array(spark, data_root, folder):
         assert json.loads(bytes(out[rid].value).decode("utf-8")) == results
 
 
-def test_current_profiles_do_not_depend_on_merge_order(spark, data_root):
-    profiles = read_profiles(spark, f"{data_root}/odd/profiles.parquet").where(F.col("login.uuid").isNotNull())
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_current_profiles_do_not_depend_on_merge_order(spark, data_root, folder):
+    profiles = read_profiles(spark, f"{data_root}/{folder}/profiles.parquet").where(F.col("login.uuid").isNotNull())
     rows = profiles.select(
         F.col("login.uuid").alias("uuid"), "profile_id", "fetched_at", F.lit(1).cast("long").alias("versions")
     )
