@@ -4,8 +4,8 @@ A payload is accepted when it is valid UTF-8 holding JSON (white space
 around it allowed) that is an object or an array of objects and nulls.  The
 checks are built-in expressions: ``try_validate_utf8`` for the encoding,
 ``from_json`` against the declared user schema for the structure.  The JSON
-reader rejects single quotes and bare ``NaN``; a check of the first and last
-characters rejects text that trails a complete value.
+reader rejects single quotes and bare ``NaN``; a second, skipping pass
+rejects text that trails a complete value.
 """
 
 from __future__ import annotations
@@ -30,13 +30,24 @@ _JSON_SPACE = " \t\r\n"
 
 def is_container(text: Column) -> Column:
     """True when the text, white space aside, starts with ``[`` and ends with
-    ``]``, or starts with ``{`` and ends with ``}``.  The JSON reader stops
-    after the first complete value, so this rejects text trailing it."""
+    ``]``, or starts with ``{`` and ends with ``}``: a cheap first test that
+    turns away most text that is not a JSON object or array."""
     core = F.btrim(text, F.lit(_JSON_SPACE))
     first, last = F.substring(core, 1, 1), F.substring(core, -1, 1)
     return ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
 
 
+def is_single_value(text: Column) -> Column:
+    """True when the text holds exactly one JSON value.
+
+    The JSON reader stops after the first complete value and ignores what
+    follows, so ``[...]]`` or ``[...],[...]`` would otherwise pass.  Placed
+    between ``[`` and ``,0]`` a single value makes an array of exactly two
+    elements; anything trailing it changes the count or breaks the array.
+    """
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+
+
 def payload_text(value: Column) -> Column:
     """The payload as text, or null when it is null or not valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
@@ -47,7 +58,7 @@ def parse_users(text: Column, user_schema: T.StructType = USER) -> Column:
     an array of objects and nulls.  A bare object becomes a one-element array.
     """
     parsed = F.from_json(text, T.ArrayType(user_schema, True), JSON_OPTIONS)
-    return F.when(is_container(text), parsed)
+    return F.when(is_container(text) & is_single_value(text), parsed)
 
 
 def message_reason(event_time: Column, value: Column, text: Column, users: Column) -> Column:

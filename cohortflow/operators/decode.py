@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.payload import message_reason, parse_users, payload_text, user_ok
+from ..functions.payload import is_single_value, message_reason, parse_users, payload_text, user_ok
 from ..schemas import ENVELOPE, NARROW_USER, USER, USER_LEAVES
 from .dedupe import one_row_per
 
@@ -73,16 +73,19 @@ def decode_messages(
     Columns: ``message_id``, ``position`` (0-based index in the payload
     array), ``event_time``, the ``keep`` columns and ``user`` (a struct of
     ``user_schema``).
+
+    Users are exploded where the payload is parsed and copies removed
+    afterwards with ``distinct``: redelivered copies give identical rows, and
+    a distinct is a hash aggregate with map-side combining, whereas keeping
+    the first of several variable-width columns would sort the data.
     """
-    # Filters on parse results come after the copy removal: placed before
-    # it, the optimizer would push them under the parse and evaluate the
-    # JSON reader once per predicate.
-    distinct = one_row_per(parse_messages(messages, user_schema, keep).drop("reason"), ["message_id"])
-    return (
-        distinct.select("message_id", "event_time", *keep, F.posexplode("users").alias("position", "user"))
-        .where(F.col("user").isNotNull())
-        .select("message_id", F.col("position").cast("int").alias("position"), "event_time", *keep, "user")
-    )
+    parsed = parse_messages(messages, user_schema, keep)
+    users = parsed.select(
+        "message_id", "event_time", *keep, F.posexplode("users").alias("position", "user")
+    ).where(F.col("user").isNotNull())
+    return users.select(
+        "message_id", F.col("position").cast("int").alias("position"), "event_time", *keep, "user"
+    ).distinct()
 
 
 def accepted_users(
@@ -97,22 +100,26 @@ def accepted_users(
     Columns: ``message_id``, ``position`` (index in the payload array),
     ``event_time``, the ``keep`` columns and ``gender``, ``age``,
     ``reg_age``, ``country``, ``uuid`` (or the given ``fields``).
+
+    Rejected messages explode to nothing (their array is nulled inside the
+    generator), so every filter applies to generated columns and none can
+    be pushed under the JSON parse.  Copies are removed by ``distinct`` on
+    the narrow user rows: a hash aggregate combined map-side.
     """
     fields = NARROW_FIELDS if fields is None else fields
     timed = messages.where(F.col("event_time").isNotNull())
-    distinct = one_row_per(parse_messages(timed, user_schema, keep), ["message_id"])
-    exploded = (
-        distinct.where(F.col("reason").isNull())
-        .select("message_id", "event_time", *keep, F.posexplode("users").alias("position", "user"))
-        .where(F.col("user").isNotNull() & user_ok(F.col("user")))
-    )
+    parsed = parse_messages(timed, user_schema, keep)
+    usable = F.when(F.col("reason").isNull(), F.col("users"))
+    exploded = parsed.select(
+        "message_id", "event_time", *keep, F.posexplode(usable).alias("position", "user")
+    ).where(F.col("user").isNotNull() & user_ok(F.col("user")))
     return exploded.select(
         "message_id",
         F.col("position").cast("int").alias("position"),
         "event_time",
         *keep,
         *[F.col(c).alias(n) for n, c in fields.items()],
-    )
+    ).distinct()
 
 
 def user_sums(users: Column, usable: Column) -> list[Column]:
@@ -170,7 +177,8 @@ def reject_invalid(messages: DataFrame) -> DataFrame:
     rows, a small share of the feed, are shuffled to remove copies.
     """
     rejects = classify_rejects(messages.select("message_id", "event_time", "value"))
-    return one_row_per(rejects, ["message_id", "position"])
+    # Copies give identical reject rows; distinct keeps one, hash-based.
+    return rejects.distinct()
 
 
 def classify_rejects(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -257,6 +265,7 @@ def valid_envelope(responses_status: Column, body: Column) -> Column:
         & (F.substring(core, 1, 1) == "{")
         & (F.substring(core, -1, 1) == "}")
         & F.json_object_keys(body).isNotNull()
+        & is_single_value(body)
     )
 
 

@@ -106,7 +106,7 @@ def run_backfill_minute_insights(spark: SparkSession, data_dir: str) -> DataFram
     dec.stage_parsed(messages).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     rejects = dec.rejects_from_parsed(staged)
-    append_parquet(dec.one_row_per(rejects, ["message_id", "position"]), os.path.join(run, "rejects"))
+    append_parquet(rejects.distinct(), os.path.join(run, "rejects"))
     name = f"minute_insights_{uuid.uuid4().hex[:8]}"
     table = create_insights_table(
         spark, "cohortflow", name, os.path.join(run, "minute_insights"), os.path.join(run, "db")

@@ -88,6 +88,9 @@ U = json.dumps(user("male", 30, 3, "Testland", 7))
         (f"[[{U}]]", ["malformed_json"], 0),
         (f"[{U}", ["malformed_json"], 0),
         (f"[{U}] trailing", ["malformed_json"], 0),
+        (f"[{U}]]", ["malformed_json"], 0),
+        (f"[{U}],[{U}]", ["malformed_json"], 0),
+        (f"{U} {U}", ["malformed_json"], 0),
         ("", ["malformed_json"], 0),
         ("keepalive", ["malformed_json"], 0),
         ("{not json}", ["malformed_json"], 0),

@@ -19,13 +19,17 @@ from cohortflow.sources.tables import read_messages
 def users(spark, data_root, request):
     session.prepare(spark)
     messages = read_messages(spark, f"{data_root}/{request.param}/messages.parquet")
-    return dec.accepted_users(messages).cache()
+    users = dec.accepted_users(messages).cache()
+    yield users
+    users.unpersist()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def messages(spark, data_root, request):
     session.prepare(spark)
-    return read_messages(spark, f"{data_root}/{request.param}/messages.parquet").cache()
+    messages = read_messages(spark, f"{data_root}/{request.param}/messages.parquet").cache()
+    yield messages
+    messages.unpersist()
 
 
 def test_distinct_estimate_is_close_and_exact_when_small(users):
