@@ -74,18 +74,17 @@ def decode_messages(
     array), ``event_time``, the ``keep`` columns and ``user`` (a struct of
     ``user_schema``).
 
-    Users are exploded where the payload is parsed and copies removed
-    afterwards with ``distinct``: redelivered copies give identical rows, and
-    a distinct is a hash aggregate with map-side combining, whereas keeping
-    the first of several variable-width columns would sort the data.
+    Copies are removed per message, before the users are exploded: with the
+    whole record in every row, keying the removal by message id is cheaper
+    than hashing whole records.  Filters come after the removal, on
+    aggregated or generated columns, so none is pushed under the parse.
     """
-    parsed = parse_messages(messages, user_schema, keep)
-    users = parsed.select(
-        "message_id", "event_time", *keep, F.posexplode("users").alias("position", "user")
-    ).where(F.col("user").isNotNull())
-    return users.select(
-        "message_id", F.col("position").cast("int").alias("position"), "event_time", *keep, "user"
-    ).distinct()
+    distinct = one_row_per(parse_messages(messages, user_schema, keep).drop("reason"), ["message_id"])
+    return (
+        distinct.select("message_id", "event_time", *keep, F.posexplode("users").alias("position", "user"))
+        .where(F.col("user").isNotNull())
+        .select("message_id", F.col("position").cast("int").alias("position"), "event_time", *keep, "user")
+    )
 
 
 def accepted_users(
