@@ -42,3 +42,11 @@ def test_reject_summary_shuffles_no_payload(spark, data_root):
         lines = block.split("\n")
         if block.startswith("(") and "Exchange" in lines[0] and "RoundRobin" not in block:
             assert not re.search(r"\bvalue#", lines[1]), block
+
+
+def test_user_level_jobs_parse_once_and_hash_aggregate(spark, data_root):
+    df = W.run_segment_insights(spark, f"{data_root}/sf0.01")
+    plan = _plan(df)
+    assert plan.count("from_json") == 1
+    assert "SortAggregate" not in plan
+    assert "Python" not in plan
