@@ -40,13 +40,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session
-    runs in local mode, a new folder is made and registered as the
-    checkpoint folder; on a cluster an unset value is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir`` (or a folder set with
+    ``setCheckpointDir``).  When neither is set and the session runs in local
+    mode, a new folder is made and registered as the checkpoint folder; on a
+    cluster that is an error, because a machine-local folder would not
+    survive the loss of an executor.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
@@ -57,7 +57,6 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
     path = tempfile.mkdtemp(prefix="cohortflow-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
