@@ -171,3 +171,22 @@ def test_reject_rate_alert_fires_on_a_bad_hour(spark):
     assert len(got) == 1
     row = got[0]
     assert (row.messages, row.rejected, row.trailing_share) == (10, 8, 0.0)
+
+
+def test_span_merge_and_copy_removal_are_idempotent(spark, medium_dir):
+    from cohortflow.operators.dedupe import dedupe_messages
+    from cohortflow.sources.tables import read_messages, scan_insights
+
+    session.prepare(spark)
+    messages = read_messages(spark, f"{medium_dir}/messages.parquet")
+    once = dedupe_messages(messages)
+    twice = dedupe_messages(once)
+    assert once.count() == twice.count() == messages.select("message_id").distinct().count()
+
+    existing = scan_insights(spark, f"{medium_dir}/minute_insights.parquet")
+    recomputed = ins.window_insights(messages, 60).cache()
+    merged = rep.replace_span(existing, recomputed).cache()
+    again = rep.replace_span(merged, recomputed)
+    assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
+    merged.unpersist()
+    recomputed.unpersist()
