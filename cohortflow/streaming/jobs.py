@@ -99,6 +99,8 @@ def run_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     run = replayed(spark, data_dir, "stream-source")
     sink, ck = run.sink("source"), run.checkpoint("source")
     run_to_end(start_to_folder(sf.read_feed(spark, run.feed, 1), sink, ck))
+    # A restart on the same checkpoint reads no file twice.
+    run_to_end(start_to_folder(sf.read_feed(spark, run.feed, 1), sink, ck))
     return read_sink(spark, sink, MESSAGE)
 
 
@@ -175,6 +177,9 @@ def run_stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     df = sf.distinct_feed(spark, run.feed)
     sink, ck = run.sink("clean_feed"), run.checkpoint("clean_feed")
     run_to_end(start_to_folder(df, sink, ck))
+    # Replaying the whole feed again as new files: every copy is removed.
+    replay_feed(spark.read.schema(MESSAGE).parquet(table_path(data_dir, "messages")), run.feed, SLICE_SECONDS)
+    run_to_end(start_to_folder(df, sink, ck))
     return read_sink(spark, sink, MESSAGE)
 
 
