@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import HOUR_US, utc_day, window_end, hour_of_day
+from ..session import materialize
 from .series import running_sum
 
 
@@ -71,7 +72,7 @@ def top_countries_per_window(users: DataFrame, top: int = 3, size_us: int = HOUR
 def daily_user_trend(users: DataFrame) -> DataFrame:
     """Users per UTC day, the previous calendar day's count (0 when it had
     none) and the relative change."""
-    daily = users.groupBy(utc_day("event_time").alias("day")).agg(F.count(F.lit(1)).alias("users"))
+    daily = materialize(users.groupBy(utc_day("event_time").alias("day")).agg(F.count(F.lit(1)).alias("users")))
     prev = daily.select(F.date_add("day", 1).alias("day"), F.col("users").alias("prev_users"))
     joined = daily.join(prev, "day", "left").withColumn("prev_users", F.coalesce("prev_users", F.lit(0)))
     return joined.select(
@@ -129,8 +130,8 @@ def heavy_users_per_day(users: DataFrame, share: float = 0.01) -> DataFrame:
     sketch would save, and the threshold then needs no error margin.  The
     day totals are summed from the same aggregate, so users are read once.
     """
-    per_person = users.groupBy(utc_day("event_time").alias("day"), "uuid").agg(
-        F.count(F.lit(1)).alias("appearances")
+    per_person = materialize(
+        users.groupBy(utc_day("event_time").alias("day"), "uuid").agg(F.count(F.lit(1)).alias("appearances"))
     )
     totals = per_person.groupBy("day").agg(F.sum("appearances").alias("total"))
     return (
@@ -146,10 +147,12 @@ def repeat_user_counts(users: DataFrame) -> DataFrame:
     accepted users, and first and last event time.  The total is summed
     from the per-person aggregate (users without uuid form one group), so
     users are read once."""
-    per_person = users.groupBy("uuid").agg(
-        F.count(F.lit(1)).alias("appearances"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
+    per_person = materialize(
+        users.groupBy("uuid").agg(
+            F.count(F.lit(1)).alias("appearances"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
     )
     total = per_person.select(F.sum("appearances")).scalar()
     return per_person.where(F.col("uuid").isNotNull() & (F.col("appearances") >= 2)).select(
@@ -160,7 +163,7 @@ def repeat_user_counts(users: DataFrame) -> DataFrame:
 def running_distinct_users(users: DataFrame) -> DataFrame:
     """New people per UTC day (by their first appearance) and the running
     total of people seen, for each day holding a user with a uuid."""
-    person_days = (
+    person_days = materialize(
         users.where(F.col("uuid").isNotNull())
         .groupBy("uuid", utc_day("event_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -185,8 +188,8 @@ def engagement_per_window(users: DataFrame, size_us: int = HOUR_US) -> DataFrame
     per person, and the share of appearances from returning people.  All of
     it derives from one (window, person) aggregate, so users are read once.
     """
-    per_person = users.groupBy(window_end("event_time", size_us).alias("timestamp"), "uuid").agg(
-        F.count(F.lit(1)).alias("_n")
+    per_person = materialize(
+        users.groupBy(window_end("event_time", size_us).alias("timestamp"), "uuid").agg(F.count(F.lit(1)).alias("_n"))
     )
     known = per_person.where(F.col("uuid").isNotNull())
     first = known.groupBy("uuid").agg(F.min("timestamp").alias("_first_window"))
@@ -234,8 +237,8 @@ def country_share_trend(users: DataFrame) -> DataFrame:
     their share of the day's users, and the country's share on the previous
     calendar day (0 when that day had users but none from the country, null
     when that day had no user at all)."""
-    per_country = users.groupBy(utc_day("event_time").alias("day"), "country").agg(
-        F.count(F.lit(1)).alias("users")
+    per_country = materialize(
+        users.groupBy(utc_day("event_time").alias("day"), "country").agg(F.count(F.lit(1)).alias("users"))
     )
     totals = per_country.groupBy("day").agg(F.sum("users").alias("_day_users"))
     shares = per_country.join(totals, "day").select(

@@ -100,9 +100,10 @@ def accepted_users(
     ``event_time``, the ``keep`` columns and ``gender``, ``age``,
     ``reg_age``, ``country``, ``uuid`` (or the given ``fields``).
 
-    Rejected messages explode to nothing (their array is nulled inside the
-    generator), so every filter applies to generated columns and none can
-    be pushed under the JSON parse.  Copies are removed by ``distinct`` on
+    Rejected messages explode to a null user (their array is nulled inside
+    an outer generator), so every filter applies to generated columns and
+    none can be pushed under the JSON parse; an inner generator would make
+    the optimizer infer a non-empty-array filter and push it there.  Copies are removed by ``distinct`` on
     the narrow user rows: a hash aggregate combined map-side.
     """
     fields = NARROW_FIELDS if fields is None else fields
@@ -110,15 +111,23 @@ def accepted_users(
     parsed = parse_messages(timed, user_schema, keep)
     usable = F.when(F.col("reason").isNull(), F.col("users"))
     exploded = parsed.select(
-        "message_id", "event_time", *keep, F.posexplode(usable).alias("position", "user")
+        "message_id", "event_time", *keep, F.posexplode_outer(usable).alias("position", "user")
     ).where(F.col("user").isNotNull() & user_ok(F.col("user")))
-    return exploded.select(
+    rows = exploded.select(
         "message_id",
         F.col("position").cast("int").alias("position"),
         "event_time",
         *keep,
         *[F.col(c).alias(n) for n, c in fields.items()],
-    ).distinct()
+    )
+    return identical_rows_once(rows)
+
+
+def identical_rows_once(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, as a hash aggregate keyed by the columns in
+    their given order (a stable plan, so a job that reads the result twice
+    can reuse the shuffle)."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).drop("_copies")
 
 
 def user_sums(users: Column, usable: Column) -> list[Column]:
@@ -212,7 +221,8 @@ def rejects_from_parsed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFram
     """Reject rows of messages parsed by :func:`parse_messages` (which must
     keep ``value``)."""
     entries = reject_entries(F.col("reason"), F.col("users"))
-    return parsed.select("message_id", "event_time", "value", *keep, F.explode(entries).alias("r")).select(
+    exploded = parsed.select("message_id", "event_time", "value", *keep, F.explode_outer(entries).alias("r"))
+    return exploded.where(F.col("r").isNotNull()).select(
         "message_id",
         F.col("r.position").cast("int").alias("position"),
         F.col("r.reject_reason").alias("reject_reason"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import HOUR_US, MINUTE_US, lag_seconds, utc_day, window_end
 from .decode import classify_rejects
+from ..session import materialize
 from .series import trailing_sum
 from .dedupe import one_row_per
 
@@ -152,6 +153,7 @@ def reject_rate_alerts(
         .withColumn("rejected", F.coalesce("rejected", F.lit(0)).cast("long"))
     )
     span = lookback_hours * HOUR_US
+    per_hour = materialize(per_hour)
     trailing = trailing_sum(per_hour, "timestamp", "messages", "_prev_messages", span, HOUR_US)
     trailing = trailing_sum(trailing, "timestamp", "rejected", "_prev_rejected", span, HOUR_US)
     share = F.col("rejected") / F.col("messages")

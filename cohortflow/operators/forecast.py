@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import HOUR_US, hour_of_day, utc_day, window_end
+from ..session import materialize
 
 # Candidate predictors, in order of preference when their scores tie.
 _CANDIDATES = ("same_hour_yesterday", "mean_3_days", "mean_7_days", "same_hour_last_week", "blend_1_7")
@@ -64,7 +65,7 @@ def _predictions(series: DataFrame) -> DataFrame:
 def forecast_last_day(users: DataFrame, backtest_days: int = 7) -> DataFrame:
     """Predictions for every hour of the last UTC day holding a user, from
     the earlier days only, with the actual counts beside them."""
-    counts = hourly_counts(users)
+    counts = materialize(hourly_counts(users))
     # The last busy hour's start falls on the last day holding a user.
     last_start = F.timestamp_micros(F.unix_micros(F.max("timestamp")) - F.lit(HOUR_US))
     last_day = counts.select(utc_day(last_start)).scalar()

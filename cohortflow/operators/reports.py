@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import HOUR_US, MINUTE_US, ceil_to, minute_of_hour
 from ..schemas import INSIGHTS_COLUMNS
+from ..session import materialize
 from .series import running_sum, trailing_sum
 
 
@@ -166,6 +167,7 @@ def replace_span(existing: DataFrame, recomputed: DataFrame) -> DataFrame:
     [first, last] recomputed timestamp are replaced, stored rows outside it
     stay with exact repeats collapsed.  Applying the merge to its own result
     gives the same table."""
+    recomputed = materialize(recomputed)
     bounds = recomputed.agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi"))
     lo, hi = bounds.select("_lo").scalar(), bounds.select("_hi").scalar()
     outside = existing.where(~((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi)) | lo.isNull())

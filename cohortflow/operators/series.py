@@ -4,7 +4,8 @@ A window function ordered over a whole table runs in one task.  The helpers
 here split the time axis into buckets (a day by default), compute inside each
 bucket in parallel, and carry across bucket borders through small per-bucket
 summaries (one row per bucket), so the work spreads over the cluster however
-long the series is.
+long the series is.  Each helper reads its input several times, so it first
+materializes it (see ``session.materialize``).
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import DAY_US
+from ..session import materialize
 
 _B = "_bucket"
 _US = "_us"
@@ -35,7 +37,7 @@ def running_sum(
 ) -> DataFrame:
     """Add ``out[i]`` = sum of ``values[i]`` over all rows with ``ts`` at or
     before the row's own ``ts`` (rows with equal ``ts`` enter together)."""
-    b = _with_bucket(df, ts, bucket_us)
+    b = _with_bucket(materialize(df), ts, bucket_us)
     inside = Window.partitionBy(_B).orderBy(_US).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     within = b.select("*", *[F.sum(v).over(inside).alias(f"_in_{o}") for v, o in zip(values, out)])
     totals = b.groupBy(_B).agg(*[F.sum(v).alias(f"_tot_{o}") for v, o in zip(values, out)])
@@ -69,7 +71,7 @@ def trailing_sum(
     """
     if lower_us > bucket_us:
         bucket_us = lower_us
-    b = _with_bucket(df, ts, bucket_us)
+    b = _with_bucket(materialize(df), ts, bucket_us)
     next_start = (F.col(_B) + 1) * F.lit(bucket_us)
     home = b.withColumn("_home", F.lit(True))
     context = (
@@ -89,7 +91,7 @@ def trailing_sum(
 def next_in_order(df: DataFrame, ts: str, out: str, bucket_us: int = DAY_US) -> DataFrame:
     """Add ``out`` = the smallest ``ts`` greater than the row's own, over the
     whole table (null for the last row).  ``ts`` values must be distinct."""
-    b = _with_bucket(df, ts, bucket_us)
+    b = _with_bucket(materialize(df), ts, bucket_us)
     inside = Window.partitionBy(_B).orderBy(_US)
     within = b.withColumn("_next_in", F.lead(ts).over(inside))
     firsts = b.groupBy(_B).agg(F.min(ts).alias("_first"))

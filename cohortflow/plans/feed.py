@@ -15,7 +15,7 @@ from ..operators import feed as fd
 from ..operators import insights as ins
 from ..operators.dedupe import dedupe_messages
 from ..operators.forecast import forecast_last_day
-from ..operators.records import field_null_rates, flat_user_columns
+from ..operators.records import flat_user_columns, message_null_rates
 from ..schemas import MESSAGE, REJECT, USER
 from ..sources.sinks import append_insights, append_parquet, create_insights_table, publish_messages
 from ..sources.tables import read_messages, table_path
@@ -68,7 +68,8 @@ def run_flatten_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_field_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return field_null_rates(dec.decode_messages(_messages(spark, data_dir), USER))
+    """How often each of the 34 user leaves is null or missing."""
+    return message_null_rates(_messages(spark, data_dir))
 
 
 def run_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RESULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,3 +75,15 @@ def _strip_file_scheme(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage.
+
+    Used where a job reads the same intermediate result more than once (a
+    per-day aggregate joined with itself, say): the result is written to the
+    shared checkpoint folder, so the feed is parsed once, and a lost executor
+    re-reads the checkpoint instead of recomputing the parse.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -236,7 +236,7 @@ def stream_rejects_from_parsed(spark: SparkSession, parsed: str) -> DataFrame:
 def _accepted_in_windows(frame: DataFrame) -> DataFrame:
     """Explode the parsed users of a windowed frame to accepted users."""
     users = frame.where(F.col("reason").isNull()).select(
-        "timestamp", "message_id", F.posexplode("users").alias("position", "user")
+        "timestamp", "message_id", F.posexplode_outer("users").alias("position", "user")
     )
     return users.where(
         F.col("user").isNotNull()
@@ -360,7 +360,7 @@ def stream_late_users(
         "event_time",
         "publish_time",
         ends[0].alias("timestamp"),
-        F.posexplode("users").alias("position", "user"),
+        F.posexplode_outer("users").alias("position", "user"),
     )
     late = users.where(
         F.col("user").isNotNull()
