@@ -15,11 +15,23 @@ from ..schemas import MESSAGE
 from .feed import CONTROL, STREAM_SETTINGS
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's state: the session's shuffle
+    partitions, but no more than the cores the session has.  State
+    partitions are fixed by the first start and every micro-batch touches
+    each one, so partitions beyond the available cores only add per-batch
+    overhead; adaptive execution, which coalesces batch shuffles, does not
+    apply to streams."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> Iterator[None]:
     """Apply settings while a query starts; the query's checkpoint keeps
     them, and the session gets its own values back afterwards."""
     wanted = dict(STREAM_SETTINGS if settings is None else settings)
+    wanted.setdefault("spark.sql.shuffle.partitions", str(state_partitions(spark)))
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)
