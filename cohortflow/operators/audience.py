@@ -169,7 +169,10 @@ def running_distinct_users(users: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     new_per_day = (
-        person_days.groupBy("uuid").agg(F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
+        person_days.groupBy("uuid")
+        .agg(F.min("day").alias("day"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("new_users"))
     )
     days = person_days.groupBy("day").agg(F.count(F.lit(1)).alias("_people"))
     per_day = days.join(new_per_day, "day", "left").select(

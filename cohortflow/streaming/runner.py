@@ -119,7 +119,13 @@ def replay_feed(messages: DataFrame, folder: str, slice_seconds: float = 86400)
     return len(bounds)
 
 
-def drain_time(spark: SparkSession, feed: str, size_seconds: float, slide_seconds: float | None, lateness_seconds: float):
+def drain_time(
+    spark: SparkSession,
+    feed: str,
+    size_seconds: float,
+    slide_seconds: float | None,
+    lateness_seconds: float,
+) -> int | None:
     """The broker time at which every window holding a message of ``feed``
     has closed: the end of the last window holding the largest event time,
     plus the allowed lateness."""
