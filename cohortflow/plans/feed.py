@@ -47,6 +47,7 @@ def run_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_project_user_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender, ages and country of every decoded user, unfiltered."""
     return dec.project_user_fields(_messages(spark, data_dir))
 
 
@@ -73,22 +74,27 @@ def run_field_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour: messages, those without event time, and those over a minute or an hour late."""
     return fd.late_arrival_counts(_messages(spark, data_dir))
 
 
 def run_ingest_volume_by_arrival_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, distinct messages, redeliveries and bytes per arrival minute."""
     return fd.ingest_volume(_messages(spark, data_dir))
 
 
 def run_payload_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily payload size statistics by publish date."""
     return fd.payload_size_stats(_messages(spark, data_dir))
 
 
 def run_event_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 95th and 99th percentile of delivery lag per arrival hour."""
     return fd.event_lag_percentiles(_messages(spark, data_dir))
 
 
 def run_reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects per publish date and reason, with their share of the day's messages."""
     return fd.reject_reason_summary(_messages(spark, data_dir))
 
 
@@ -124,46 +130,57 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_age_by_country_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and mean ages per country and gender, as delivered."""
     return aud.age_by_country_gender(_users(spark, data_dir))
 
 
 def run_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted users per ten-year age band, with the gender split."""
     return aud.age_histogram(_users(spark, data_dir))
 
 
 def run_users_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted users per UTC hour of the day over all days."""
     return aud.users_by_hour_of_day(_users(spark, data_dir))
 
 
 def run_top_countries_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three countries with most accepted users in each hour."""
     return aud.top_countries_per_window(_users(spark, data_dir), 3)
 
 
 def run_daily_user_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted users per UTC day with the previous day's count and the change."""
     return aud.daily_user_trend(_users(spark, data_dir))
 
 
 def run_distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, distinct people and users without uuid per hour."""
     return aud.distinct_users_per_window(_users(spark, data_dir))
 
 
 def run_running_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New people per UTC day and the running total of people seen."""
     return aud.running_distinct_users(_users(spark, data_dir))
 
 
 def run_repeat_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People in more than one accepted message, with how often and when."""
     return aud.repeat_user_counts(_users(spark, data_dir))
 
 
 def run_approx_distinct_users_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and an estimate of distinct people per hour."""
     return aud.approx_distinct_users_per_window(_users(spark, data_dir))
 
 
 def run_approx_age_median_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and an approximate median age per hour."""
     return aud.approx_age_median_per_window(_users(spark, data_dir))
 
 
 def run_approx_heavy_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People making up at least one percent of a day's accepted users."""
     return aud.heavy_users_per_day(_users(spark, data_dir), 0.01)
 
 

@@ -116,6 +116,7 @@ def run_upsert_profiles_by_login(spark: SparkSession, data_dir: str, batches: in
 
 
 def run_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For repeated fetches of a person, the previous fetch and the leaves that changed."""
     return rec.profile_changes(_profiles(spark, data_dir))
 
 

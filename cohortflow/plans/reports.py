@@ -33,34 +33,42 @@ def run_scan_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report_users_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: users per minute of the hour over the whole table."""
     return rep.users_by_minute(_insights(spark, data_dir))
 
 
 def run_report_gender_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: female and male totals per minute of the hour."""
     return rep.gender_by_minute(_insights(spark, data_dir))
 
 
 def run_report_age_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: summed mean ages per minute of the hour, with the weighted mean."""
     return rep.age_by_minute(_insights(spark, data_dir))
 
 
 def run_report_reg_age_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: summed mean registration ages per minute of the hour, with the weighted mean."""
     return rep.reg_age_by_minute(_insights(spark, data_dir))
 
 
 def run_running_user_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per stored timestamp with the running total."""
     return rep.running_user_total(_insights(spark, data_dir))
 
 
 def run_moving_avg_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per stored timestamp with the 15-minute trailing average."""
     return rep.moving_avg_users(_insights(spark, data_dir), 15)
 
 
 def run_rollup_insights_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored minute rows rolled up to hours with weighted means, repeats counted once."""
     return rep.rollup_hourly(_insights(spark, data_dir))
 
 
 def run_insights_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored insights row and rule it breaks."""
     return rep.row_checks(_insights(spark, data_dir))
 
 

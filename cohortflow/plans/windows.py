@@ -26,14 +26,17 @@ def run_window_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted users per 60-second window."""
     return ins.window_count(_messages(spark, data_dir), 60)
 
 
 def run_window_gender_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Males (gender exactly 'male') and everyone else per 60-second window."""
     return ins.window_gender_split(_messages(spark, data_dir), 60)
 
 
 def run_window_avg_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age and mean years since registration per 60-second window."""
     return ins.window_avg_ages(_messages(spark, data_dir), 60)
 
 
@@ -43,6 +46,7 @@ def run_hourly_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_gender_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Males per female in each 60-second window; null without females."""
     return ins.gender_ratio(_messages(spark, data_dir), 60)
 
 
@@ -59,30 +63,37 @@ def run_segment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted user with the start and end of its 60-second window."""
     return ins.tumbling_window(_messages(spark, data_dir), 60)
 
 
 def run_window_end_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted user keyed by the end of its 60-second window."""
     return ins.window_end_label(_messages(spark, data_dir), 60)
 
 
 def run_window_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted users per 60-second window as page views, labelled by the window start as text."""
     return ins.window_start_counts(_messages(spark, data_dir), 60)
 
 
 def run_busiest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten 60-second windows with the most accepted users."""
     return ins.busiest_windows(_messages(spark, data_dir), 10, 60)
 
 
 def run_cumulative_gender_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running male and female totals over 60-second windows, with their ratio."""
     return ins.cumulative_gender_split(_messages(spark, data_dir), 60)
 
 
 def run_silent_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """60-second windows without users between the first and last busy one, with the gap length."""
     return ins.silent_minutes(_messages(spark, data_dir), 60)
 
 
 def run_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """60-second windows with at least 10 users and three times the previous hour's mean."""
     return ins.threshold_alerts(_messages(spark, data_dir), factor=3.0, minimum=10, lookback_windows=60)
 
 
