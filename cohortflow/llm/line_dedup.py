@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .staging import copied_if_small, stage
+from .staging import BROADCAST_ROWS, copied_if_small, stage
 
 SHINGLE = 8  # characters
 SIMILARITY = 0.8
@@ -14,8 +14,9 @@ SIMILARITY = 0.8
 # share a band with a probability of 99.7 %.
 MINIMA = 24
 BAND = 3
+LEAST_EQUAL = 13
 # Shingles of a line, on average, that take part in the minima.
-SAMPLED = 64
+SAMPLED = 48
 
 
 def line_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -39,13 +40,13 @@ def _shingle(code: Column, at: Column) -> Column:
     return F.substring(code, at * 2 + 1, F.lit(2 * SHINGLE))
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``line_id`` and ``key`` for each band of a line's MinHash signature.
+def signatures(lines: DataFrame) -> DataFrame:
+    """``line_id`` and ``minima``, the MinHash signature of each line.
 
     One hash is taken of every shingle.  The smallest hashes of a line, whose
     bound follows its length, are dealt to ``MINIMA`` classes, and the least
-    of each class is kept; an empty class takes over the next one's.  Copies
-    of a line meet in the minimum.
+    of each class is kept; an empty class takes over that of the next two, or
+    else the least of all.  Copies of a line meet in the minimum.
     """
     coded = lines.select("line_id", _code(F.col("line")).alias("code"))
     counted = coded.select("line_id", "code", _n_shingles(F.col("code")).alias("n"))
@@ -54,27 +55,40 @@ def band_keys(lines: DataFrame) -> DataFrame:
     small = hashed.where((F.col("h") < F.lit(float(SAMPLED * 2**31)) / F.col("n")) | (F.col("n") <= SAMPLED))
     minima = [F.min(F.when(F.col("h") % MINIMA == c, F.col("h"))).alias(f"m{c}") for c in range(MINIMA)]
     signed = small.groupBy("line_id").agg(*minima)
-    filled = [F.coalesce(*(f"m{(c + i) % MINIMA}" for i in range(MINIMA))) for c in range(MINIMA)]
-    signed = signed.select("line_id", F.array(*filled).alias("minima"))
+    signed = signed.withColumn("least", F.least(*(f"m{c}" for c in range(MINIMA))))
+    filled = [F.coalesce(*(f"m{(c + i) % MINIMA}" for i in range(3)), "least") for c in range(MINIMA)]
+    return signed.select("line_id", F.array(*filled).alias("minima"))
+
+
+def band_keys(signed: DataFrame) -> DataFrame:
+    """``line_id`` and ``key`` for each band of a line's signature."""
     keys = [F.xxhash64(F.lit(b), *(F.col("minima")[b + i] for i in range(BAND))) for b in range(0, MINIMA, BAND)]
     return signed.select("line_id", F.explode(F.array(*keys)).alias("key"))
 
 
-def _shingle_set(code: Column) -> Column:
-    places = F.sequence(F.lit(0), _n_shingles(code) - 1)
-    return F.array_distinct(F.transform(places, lambda at: F.xxhash64(_shingle(code, at))))
+def _shingle_set(line: Column) -> Column:
+    """All shingles of a line; a shorter line is one by itself."""
+    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(found))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose lines have a Jaccard similarity
-    of ``SIMILARITY`` or more, by all their shingles."""
-    first = texts.select(F.col("line_id").alias("a"), _code(F.col("line")).alias("code_a"))
-    second = texts.select(F.col("line_id").alias("b"), _code(F.col("line")).alias("code_b"))
-    sets = pairs.join(first, "a").join(second, "b").select(
-        "a", "b", _shingle_set(F.col("code_a")).alias("set_a"), _shingle_set(F.col("code_b")).alias("set_b")
+    of ``SIMILARITY`` or more, by all their shingles.
+
+    Pairs that agree in fewer than ``LEAST_EQUAL`` minima are left out before:
+    similar lines rarely do.
+    """
+    first, second = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in ("a", "b"))
+    both = pairs.join(first, F.col("a") == F.col("line_id_a")).join(second, F.col("b") == F.col("line_id_b"))
+    equal = sum(F.when(F.col("minima_a")[i] == F.col("minima_b")[i], 1).otherwise(0) for i in range(MINIMA))
+    sets = both.where(equal >= LEAST_EQUAL).select(
+        "a", "b", _shingle_set(F.col("line_a")).alias("set_a"), _shingle_set(F.col("line_b")).alias("set_b")
     )
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return sets.where(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    union = F.size(F.array_union("set_a", "set_b"))
+    compared = sets.select("a", "b", ((F.size("set_a") + F.size("set_b")) / union - 1).alias("similarity"))
+    # Written first: a filter on the plain column would compute the sets again.
+    return stage(compared, "compared").where(F.col("similarity") >= SIMILARITY - 1e-9).select("a", "b")
 
 
 def near_groups(lines: DataFrame) -> DataFrame:
@@ -86,15 +100,17 @@ def near_groups(lines: DataFrame) -> DataFrame:
     still in different components are compared with each other, so that no
     similar pair in a bucket is missed.
     """
-    keys = band_keys(lines).repartition("key")
+    keys = band_keys(signatures(lines)).repartition("key")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stage(keys.join(shared.select("key"), "key"), "buckets")
     ids = stage(buckets.select("line_id").distinct(), "line-ids")
-    texts = stage(lines.select("line_id", "line").join(copied_if_small(ids), "line_id").dropDuplicates(["line_id"]), "lines")
+    texts = stage(lines.select("line_id", "line").join(copied_if_small(ids), "line_id").distinct(), "lines")
+    texts = stage(texts.join(signatures(texts), "line_id"), "signed-lines")
     centres = buckets.groupBy("key").agg(F.min_by("line_id", F.xxhash64("line_id", "key")).alias("centre"))
     spokes = buckets.join(centres, "key").where("line_id != centre")
-    spokes = spokes.select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct()
-    links = stage(similar_pairs(spokes, texts), "similar")
+    spokes = spokes.select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b"))
+    spokes = stage(spokes.distinct(), "spokes")
+    links = similar_pairs(spokes, texts)
 
     joined = connected_components(links).withColumnRenamed("node", "line_id")
     labelled = buckets.join(joined, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
@@ -103,7 +119,8 @@ def near_groups(lines: DataFrame) -> DataFrame:
     left, right = (
         labelled.select("key", F.col("line_id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b")
     )
-    rest = left.join(right, "key").where("of_a < of_b").select("a", "b").distinct()
+    rest = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
+    rest = rest.join(spokes, ["a", "b"], "left_anti")
     return connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "line_id")
 
 
@@ -136,6 +153,9 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     same places are removed from each; rows without an id keep all lines.
     """
     found = repeated_lines(docs, doc_id, text).select(F.col("doc").alias("_doc"), F.col("places").alias("_places"))
+    found = stage(found, "repeated")
+    if (found.agg(F.sum(F.size("_places"))).first()[0] or 0) <= BROADCAST_ROWS:
+        found = F.broadcast(found)
     rows = docs.drop("n_dropped").join(found, F.col(doc_id) == F.col("_doc"), "left")
     lines = F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_places", i))
     kept = F.when(F.col("_places").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))

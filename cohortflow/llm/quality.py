@@ -30,6 +30,8 @@ MAX_LABELS = 20_000
 SMOOTHING = 2.0
 # Log-ratios above this are everyday differences in topic and don't count.
 TOLERATED = -2.0
+# Dropping a good document is as bad as keeping so many others.
+GOOD_WORTH = 3
 # Factor on log-weights before the noise: the larger, the closer the sample
 # is to the documents of the largest weights.
 SHARPNESS = 16.0
@@ -132,26 +134,29 @@ def labelled_sample(labels: DataFrame, doc_id: str = "doc_id") -> pd.DataFrame:
     """At most ``MAX_LABELS`` good and as many other labelled documents.
 
     Good means a ``quality`` of 1 and no ``toxic`` mark.  Rows without an id
-    or without a quality are left out.
+    or without a quality are left out.  Half of the good ones are marked
+    ``target``, to fit the model on; the rest judges it.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     rows = labels.where(F.col(doc_id).isNotNull() & F.col("quality").isNotNull())
     rows = rows.select(F.col(doc_id).alias("doc_id"), good.alias("good"))
     parts = [rows.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS) for side in ("good", "not good")]
-    return parts[0].union(parts[1]).toPandas()
+    target = F.col("good") & (F.xxhash64("doc_id", F.lit("target")) % 2 == 0)
+    return parts[0].union(parts[1]).withColumn("target", target).toPandas()
 
 
 def fit(docs: DataFrame, labels: pd.DataFrame) -> QualityModel:
     """Fit both models on ``docs`` (``doc_id``, ``text``).  Without good
     documents, nothing speaks against any document."""
-    raw, good = count_bins(docs, set(labels.loc[labels["good"], "doc_id"].tolist()))
+    raw, good = count_bins(docs, set(labels.loc[labels["target"], "doc_id"].tolist()))
     expected = raw * (good.sum() / max(raw.sum(), 1))
     return QualityModel(np.log((good + SMOOTHING) / (expected + SMOOTHING)))
 
 
 def _cut(scores: DataFrame, labels: pd.DataFrame) -> float:
-    """The log-weight that best parts the good from the other labelled
-    documents, as the sum of both error rates."""
+    """The log-weight that best parts good from other documents, among the
+    labelled ones that the model wasn't fitted on."""
+    labels = labels.loc[~labels["target"], ["doc_id", "good"]]
     ids = scores.sparkSession.createDataFrame(labels.astype({"doc_id": "int64", "good": "bool"}), "doc_id long, good boolean")
     seen = scores.join(F.broadcast(ids), "doc_id").select("log_weight", "good").toPandas().sort_values("log_weight")
     if seen["good"].nunique() < 2:
@@ -159,7 +164,7 @@ def _cut(scores: DataFrame, labels: pd.DataFrame) -> float:
     lost = seen["good"].cumsum() / seen["good"].sum()
     caught = (~seen["good"]).cumsum() / (~seen["good"]).sum()
     last = ~seen["log_weight"].duplicated(keep="last")
-    gain = (caught - lost)[last]
+    gain = (caught - GOOD_WORTH * lost)[last]
     values = seen["log_weight"][last].tolist()
     best = int(gain.to_numpy().argmax())
     return (values[best] + values[min(best + 1, len(values) - 1)]) / 2 if gain.iloc[best] > 0 else -math.inf
@@ -203,7 +208,7 @@ def resample(
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sample = labelled_sample(labels)
-    if not sample["good"].any():
+    if not sample["target"].any() or sample["target"].all():
         return docs
     weight = fit(rows, sample).log_weight
     scores = stage(rows.select("doc_id", weight(F.col("text")).alias("log_weight")), "weights")
