@@ -88,9 +88,9 @@ def count_bins(docs: DataFrame, target_ids: set[int]) -> tuple[np.ndarray, np.nd
         yield pd.DataFrame({"bin": filled, "raw": sums[:, filled].sum(0), "good": sums[1, filled]})
 
     parts = docs.select("doc_id", "text").mapInPandas(count, "bin int, raw double, good double")
-    rows = parts.groupBy("bin").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
+    rows = parts.groupBy("bin").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toArrow()
     raw, good = np.zeros(BINS), np.zeros(BINS)
-    raw[rows["bin"]], good[rows["bin"]] = rows["raw"], rows["good"]
+    raw[rows["bin"].to_numpy()], good[rows["bin"].to_numpy()] = rows["raw"].to_numpy(), rows["good"].to_numpy()
     return raw, good
 
 
