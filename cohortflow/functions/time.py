@@ -24,37 +24,43 @@ def seconds_to_micros(seconds: int | float) -> int:
     return int(round(seconds * MICROS_PER_SECOND))
 
 
-def window_index(ts: str | Column, size_us: int) -> Column:
-    """Number of the epoch-aligned, half-open window of ``size_us`` holding ``ts``."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(size_us)).cast("long")
+def floor_micros(us: Column, size_us: int) -> Column:
+    """``us`` rounded down to a multiple of ``size_us``, in whole numbers: a
+    division would go through doubles and lose microseconds of far dates."""
+    return us - F.pmod(us, F.lit(size_us).cast("long"))
 
 
 def window_start(ts: str | Column, size_us: int) -> Column:
-    return F.timestamp_micros(window_index(ts, size_us) * F.lit(size_us))
+    """Start of the epoch-aligned, half-open window of ``size_us`` holding ``ts``."""
+    return F.timestamp_micros(floor_micros(F.unix_micros(_col(ts)), size_us))
 
 
 def window_end(ts: str | Column, size_us: int) -> Column:
     """End of the tumbling window holding ``ts``: the label of insights rows."""
-    return F.timestamp_micros((window_index(ts, size_us) + F.lit(1)) * F.lit(size_us))
+    return F.timestamp_micros(floor_micros(F.unix_micros(_col(ts)), size_us) + F.lit(size_us))
 
 
 def ceil_to(ts: str | Column, size_us: int) -> Column:
     """``ts`` rounded up to a multiple of ``size_us`` (unchanged when aligned)."""
-    us = F.unix_micros(_col(ts))
-    return F.timestamp_micros(-F.floor(-us / F.lit(size_us)).cast("long") * F.lit(size_us))
+    return F.timestamp_micros(-floor_micros(-F.unix_micros(_col(ts)), size_us))
 
 
 def utc_day(ts: str | Column) -> Column:
     """UTC calendar date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(DAY_US)).cast("int"))
+    days = floor_micros(F.unix_micros(_col(ts)), DAY_US) / F.lit(DAY_US)
+    return F.date_from_unix_date(F.round(days).cast("int"))
+
+
+def _part(ts: str | Column, whole_us: int, part_us: int) -> Column:
+    return F.floor(F.pmod(F.unix_micros(_col(ts)), F.lit(whole_us).cast("long")) / F.lit(part_us)).cast("int")
 
 
 def hour_of_day(ts: str | Column) -> Column:
-    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(HOUR_US)), F.lit(24)).cast("int")
+    return _part(ts, DAY_US, HOUR_US)
 
 
 def minute_of_hour(ts: str | Column) -> Column:
-    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(MINUTE_US)), F.lit(60)).cast("int")
+    return _part(ts, HOUR_US, MINUTE_US)
 
 
 def lag_seconds(later: str | Column, earlier: str | Column) -> Column:

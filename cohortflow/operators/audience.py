@@ -101,6 +101,8 @@ def distinct_users_per_window(users: DataFrame, size_us: int = HOUR_US) -> DataF
 def approx_distinct_users_per_window(users: DataFrame, size_us: int = HOUR_US, lg_k: int = 16) -> DataFrame:
     """Users and an estimate of distinct people per window.
 
+    The sketch skips empty text, so a letter goes before every uuid.
+
     Each task folds its rows into a HyperLogLog sketch per window (exact
     while a window has few people, about 0.4 % relative error at
     ``lg_k=16``), and only sketches are shuffled.  The estimate is capped by
@@ -108,7 +110,7 @@ def approx_distinct_users_per_window(users: DataFrame, size_us: int = HOUR_US, l
     """
     g = users.groupBy(window_end("event_time", size_us).alias("timestamp")).agg(
         F.count(F.lit(1)).alias("users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_k)).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "uuid"), lg_k)).alias("_est"),
     )
     return g.select("timestamp", "users", F.least(F.col("_est"), F.col("users")).alias("approx_distinct_users"))
 
@@ -128,7 +130,8 @@ def heavy_users_per_day(users: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per day and person are exact: a hash aggregate with map-side
     combining keeps one row per person per task, which is all a heavy-hitter
     sketch would save, and the threshold then needs no error margin.  The
-    day totals are summed from the same aggregate, so users are read once.
+    day totals, one row per day, are summed from the same aggregate, so users
+    are read once.
     """
     per_person = materialize(
         users.groupBy(utc_day("event_time").alias("day"), "uuid").agg(F.count(F.lit(1)).alias("appearances"))
@@ -136,7 +139,7 @@ def heavy_users_per_day(users: DataFrame, share: float = 0.01) -> DataFrame:
     totals = per_person.groupBy("day").agg(F.sum("appearances").alias("total"))
     return (
         per_person.where(F.col("uuid").isNotNull())
-        .join(totals, "day")
+        .join(F.broadcast(totals), "day")
         .where(F.col("appearances") >= F.lit(share) * F.col("total"))
         .select("day", "uuid", "appearances", F.col("total").cast("long").alias("total"))
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.payload import is_single_value, message_reason, parse_users, payload_text, user_ok
-from ..schemas import ENVELOPE, NARROW_USER, USER, USER_LEAVES
+from ..schemas import NARROW_USER, USER, USER_LEAVES
 from .dedupe import one_row_per
 
 # The accepted-user columns read by the statistics, as paths in ``user``.
@@ -132,16 +132,18 @@ def identical_rows_once(rows: DataFrame) -> DataFrame:
 
 def user_sums(users: Column, usable: Column) -> list[Column]:
     """Per message: accepted users ``n``, males ``n_male`` and the age sums
-    ``sum_age`` and ``sum_reg_age`` (all zero for an unusable message)."""
+    ``sum_age`` and ``sum_reg_age`` (all zero for an unusable message).  Ages
+    add up as doubles: any JSON integer is an age, and two of them may exceed
+    a long."""
     ok = F.filter(users, lambda u: u.isNotNull() & user_ok(u))
-    zero = F.lit(0).cast("long")
+    zero, none = F.lit(0).cast("long"), F.lit(0.0)
     male = F.filter(ok, lambda u: F.coalesce(u["gender"] == "male", F.lit(False)))
     return [
         F.when(usable, F.size(ok)).otherwise(zero).cast("long").alias("n"),
         F.when(usable, F.size(male)).otherwise(zero).cast("long").alias("n_male"),
-        F.when(usable, F.aggregate(ok, zero, lambda acc, u: acc + u["dob"]["age"])).otherwise(zero).alias("sum_age"),
-        F.when(usable, F.aggregate(ok, zero, lambda acc, u: acc + u["registered"]["age"]))
-        .otherwise(zero)
+        F.when(usable, F.aggregate(ok, none, lambda acc, u: acc + u["dob"]["age"])).otherwise(none).alias("sum_age"),
+        F.when(usable, F.aggregate(ok, none, lambda acc, u: acc + u["registered"]["age"]))
+        .otherwise(none)
         .alias("sum_reg_age"),
     ]
 
@@ -285,18 +287,26 @@ def unwrap_envelope(responses: DataFrame, keep: Sequence[str] = ("fetched_at",))
     body is a JSON object whose ``results`` is an array.
     """
     distinct = one_row_per(responses.select("response_id", "http_status", "body", *keep), ["response_id"])
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     envelope = F.when(
-        valid_envelope(F.col("http_status"), F.col("body")),
-        F.from_json("body", ENVELOPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}),
+        valid_envelope(F.col("http_status"), F.col("body")) & results_kind(F.col("body")).startswith("ARRAY"),
+        F.from_json("body", "results array<string>", strict),
     )
+    elements = distinct.select(
+        "response_id", *keep, "body", F.posexplode(envelope["results"]).alias("position", "element")
+    )
+    user = F.when(F.substring("element", 1, 1) == "{", F.from_json("element", USER, strict))
     return (
-        distinct.select("response_id", *keep, envelope["results"].alias("results"))
-        .select("response_id", *keep, F.posexplode("results").alias("position", "user"))
+        elements.select("response_id", *keep, F.col("position").cast("int").alias("position"), user.alias("user"))
         .where(F.col("user").isNotNull())
-        .withColumn("position", F.col("position").cast("int"))
     )
 
 
+def results_kind(body: Column) -> Column:
+    """JSON type of the ``results`` member (``ARRAY<...>``, ``STRING``, ...)."""
+    return F.coalesce(F.schema_of_variant(F.variant_get(F.try_parse_json(body), "$.results", "variant")), F.lit(""))
+
+
 def responses_to_messages(responses: DataFrame) -> DataFrame:
     """One message per distinct successful response with a non-empty
     ``results`` array: its UTF-8 JSON text, taken verbatim from the body so
@@ -304,6 +314,7 @@ def responses_to_messages(responses: DataFrame) -> DataFrame:
     distinct = one_row_per(responses.select("response_id", "fetched_at", "http_status", "body"), ["response_id"])
     results = F.get_json_object("body", "$.results")
     usable = valid_envelope(F.col("http_status"), F.col("body")) & (F.json_array_length(results) > 0)
+    usable = usable & results_kind(F.col("body")).startswith("ARRAY")
     picked = distinct.select("response_id", "fetched_at", F.when(usable, results).alias("_results"))
     return picked.where(F.col("_results").isNotNull()).select(
         "response_id", F.col("fetched_at").alias("event_time"), F.encode("_results", "UTF-8").alias("value")

@@ -19,6 +19,9 @@ from ..session import materialize
 # Candidate predictors, in order of preference when their scores tie.
 _CANDIDATES = ("same_hour_yesterday", "mean_3_days", "mean_7_days", "same_hour_last_week", "blend_1_7")
 
+# Another predictor must beat yesterday's counts by a tenth to replace them.
+_HANDICAP = (1.0, 1.1)
+
 
 def hourly_counts(users: DataFrame) -> DataFrame:
     return users.groupBy(window_end("event_time", HOUR_US).alias("timestamp")).agg(
@@ -26,12 +29,15 @@ def hourly_counts(users: DataFrame) -> DataFrame:
     )
 
 
-def hourly_series(users: DataFrame, until: Column | None = None, counts: DataFrame | None = None) -> DataFrame:
+def hourly_series(counts: DataFrame, since: Column | None = None, until: Column | None = None) -> DataFrame:
     """Users per hour (``timestamp`` is the hour's end), every hour from the
-    first busy hour to the last one (or to ``until``), empty hours as zero."""
-    counts = hourly_counts(users) if counts is None else counts
-    hi = F.max("timestamp") if until is None else F.greatest(F.max("timestamp"), until)
-    bounds = counts.agg(F.min("timestamp").alias("lo"), hi.alias("hi"))
+    first busy hour or ``since`` to the last one or ``until``, empty hours as
+    zero."""
+    lo, hi = F.min("timestamp"), F.max("timestamp")
+    bounds = counts.agg(
+        (lo if since is None else F.least(lo, since)).alias("lo"),
+        (hi if until is None else F.greatest(hi, until)).alias("hi"),
+    )
     hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("timestamp"))
     return hours.join(counts, "timestamp", "left").select(
         "timestamp", F.coalesce("users", F.lit(0)).cast("long").alias("users")
@@ -70,14 +76,15 @@ def forecast_last_day(users: DataFrame, backtest_days: int = 7) -> DataFrame:
     last_start = F.timestamp_micros(F.unix_micros(F.max("timestamp")) - F.lit(HOUR_US))
     last_day = counts.select(utc_day(last_start)).scalar()
     day_end = F.timestamp_micros(F.unix_micros(F.date_add(last_day, 1).cast("timestamp")))
-    preds = _predictions(hourly_series(users, day_end, counts))
+    first_hour = F.timestamp_micros(F.unix_micros(last_day.cast("timestamp")) + F.lit(HOUR_US))
+    preds = _predictions(hourly_series(counts, first_hour, day_end))
     history = preds.where((F.col("day") < last_day) & (F.col("day") >= F.date_sub(last_day, backtest_days)))
     scores = history.select(
         *[F.avg(F.abs(F.col(n) - F.col("users"))).alias(n) for n in _CANDIDATES]
     )
     stacked = scores.select(
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("order"), F.lit(n).alias("name"), F.col(n).alias("mae"))
+            F.array(*[F.struct(F.lit(i).alias("order"), F.lit(n).alias("name"), (F.col(n) * _HANDICAP[i > 0]).alias("mae"))
                       for i, n in enumerate(_CANDIDATES)])
         ).alias("c")
     ).where(F.col("c.mae").isNotNull())

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import seconds_to_micros, window_end, window_start
+from ..functions.time import DAY_US, seconds_to_micros, window_end, window_start
 from .decode import accepted_users, message_stats
 from .series import next_in_order, running_sum, trailing_sum
 
@@ -185,7 +185,10 @@ def cumulative_gender_split(messages: DataFrame, seconds: float = 60) -> DataFra
 
 def silent_minutes(messages: DataFrame, seconds: float = 60) -> DataFrame:
     """Windows without an accepted user between the first and the last busy
-    window, each with the length of the silent run it belongs to."""
+    window, each with the length of the silent run it belongs to.
+
+    A run is split into parts of about a day, dealt out to the tasks, before
+    its windows are listed: one stray date can make a run of centuries."""
     size_us = seconds_to_micros(seconds)
     busy = window_count(messages, seconds).select("timestamp")
     nxt = next_in_order(busy, "timestamp", "_next")
@@ -193,11 +196,14 @@ def silent_minutes(messages: DataFrame, seconds: float = 60) -> DataFrame:
         F.unix_micros("timestamp").alias("_a"), F.unix_micros("_next").alias("_b")
     ).where(F.col("_b") - F.col("_a") > F.lit(size_us))
     run = ((F.col("_b") - F.col("_a")) / F.lit(size_us) - 1).cast("long")
-    silent = F.transform(
-        F.sequence(F.col("_a") + F.lit(size_us), F.col("_b") - F.lit(size_us), F.lit(size_us)),
-        lambda us: F.timestamp_micros(us),
-    )
-    return gaps.select(F.explode(silent).alias("timestamp"), run.alias("gap_minutes"))
+    part_us = size_us * max(DAY_US // size_us, 1)
+    first, last = F.col("_a") + F.lit(size_us), F.col("_b") - F.lit(size_us)
+    parts = gaps.select(
+        F.explode(F.sequence(first, last, F.lit(part_us))).alias("_from"), last.alias("_last"), run.alias("gap_minutes")
+    ).repartition("_from")
+    to = F.least(F.col("_from") + F.lit(part_us - size_us), F.col("_last"))
+    windows = parts.select(F.explode(F.sequence("_from", to, F.lit(size_us))).alias("_us"), "gap_minutes")
+    return windows.select(F.timestamp_micros("_us").alias("timestamp"), "gap_minutes")
 
 
 def threshold_alerts(

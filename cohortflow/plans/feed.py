@@ -98,10 +98,10 @@ def run_reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.reject_reason_summary(_messages(spark, data_dir))
 
 
-def run_backfill_minute_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_backfill_minute_insights(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Backfill: compute the per-minute insights of the stored messages,
-    write the rejects with their reasons, create the insights table if
-    missing and append the rows.  Returns the rows appended.
+    write the rejects with their reasons and append the rows to ``table``, or
+    to a new insights table.  Returns what the table holds.
 
     The feed is parsed once into a narrow staged table in the run folder
     (user fields, reasons, payloads of rejected messages only); the rejects
@@ -114,10 +114,11 @@ def run_backfill_minute_insights(spark: SparkSession, data_dir: str) -> DataFram
     staged = spark.read.parquet(staged_path)
     rejects = dec.rejects_from_parsed(staged)
     append_parquet(rejects.distinct(), os.path.join(run, "rejects"))
-    name = f"minute_insights_{uuid.uuid4().hex[:8]}"
-    table = create_insights_table(
-        spark, "cohortflow", name, os.path.join(run, "minute_insights"), os.path.join(run, "db")
-    )
+    if table is None:
+        name = f"minute_insights_{uuid.uuid4().hex[:8]}"
+        table = create_insights_table(
+            spark, "cohortflow", name, os.path.join(run, "minute_insights"), os.path.join(run, "db")
+        )
     append_insights(ins.insights_from_stats(dec.stats_from_parsed(staged), 60 * 1_000_000), table)
     return spark.table(table)
 

@@ -50,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
-        return _strip_file_scheme(path)
+        return path
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
@@ -63,18 +63,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
-    path = os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def _strip_file_scheme(path: str) -> str:
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+    return os.path.join(shared_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -19,31 +19,17 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core.
-
-    A Parquet row group is never split, so a large table stored as a few
-    row groups would be decoded by a few tasks.  Such a scan is spread
-    round-robin over the default parallelism; a scan that already has that
-    many splits, as any large table has, is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Stored broker messages (a bounded replay of the feed)."""
-    return spread(spark.read.schema(MESSAGE).parquet(path))
+    return spark.read.schema(MESSAGE).parquet(path)
 
 
 def read_api_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(API_RESPONSE).parquet(path))
+    return spark.read.schema(API_RESPONSE).parquet(path)
 
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(PROFILE).parquet(path))
+    return spark.read.schema(PROFILE).parquet(path)
 
 
 def scan_insights(spark: SparkSession, path: str) -> DataFrame:

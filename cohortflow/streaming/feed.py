@@ -8,8 +8,9 @@ watermark machinery is driven by the same clock:
 * the *data* branch keys every message by the end of each window holding
   its event time, drops the (message, window) pairs that are already late
   and declares the window end as the event-time column;
-* the *clock* branch reads the publish times of the same files (and of a
-  control folder, used to drain) and declares ``publish_time - lateness`` as
+* the *clock* branch takes the publish times of the same DataFrame, so that
+  data and clock come from one source and can't part (and those of a control
+  folder, used to drain), and declares ``publish_time - lateness`` as
   its event-time column, then contributes no rows.
 
 With the ``max`` policy for multiple watermarks, the global watermark is the
@@ -27,9 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.payload import message_reason, parse_users, payload_text
-from ..functions.time import seconds_to_micros, shift
-from ..operators.decode import user_sums
+from ..functions.time import floor_micros, seconds_to_micros, shift
+from ..operators.decode import classify_rejects, parse_messages, reject_entries, rejects_from_parsed, user_sums
 from ..schemas import MESSAGE, NARROW_USER
 
 # Control rows carry only a publish time; a drain writes one.
@@ -43,6 +43,9 @@ _DATA_DELAY = "36500 days"
 # them for restarts.
 STREAM_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -69,7 +72,7 @@ def window_ends(event_time: Column, size_us: int, slide_us: int) -> Column:
     if size_us % slide_us:
         raise ValueError("the window size must be a multiple of the slide")
     steps = size_us // slide_us
-    last_start = F.floor(F.unix_micros(event_time) / F.lit(slide_us)).cast("long") * F.lit(slide_us)
+    last_start = floor_micros(F.unix_micros(event_time), slide_us)
     return F.transform(
         F.sequence(F.lit(0).cast("long"), F.lit(steps - 1).cast("long")),
         lambda k: F.timestamp_micros(last_start - k * F.lit(slide_us) + F.lit(size_us)),
@@ -116,31 +119,22 @@ def windowed(
     return both.dropDuplicates(["message_id", "timestamp"])
 
 
+def with_clock(feed: DataFrame, control: str) -> DataFrame:
+    """Publish times of a feed and of the control folder."""
+    return feed.select("publish_time").unionByName(read_control(feed.sparkSession, control))
+
+
 def windowed_messages(
-    spark: SparkSession,
-    feed: str,
+    feed: DataFrame,
     control: str,
-    columns: Sequence[Column],
     size_seconds: float = 60,
     slide_seconds: float | None = None,
     lateness_seconds: float = 0,
-    files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """:func:`windowed` over a message folder; ``columns`` are computed once
-    per message, before the fan-out to windows (the parsed payload, say)."""
-    data = read_feed(spark, feed, files_per_batch).select("message_id", "publish_time", "event_time", *columns)
-    times = read_feed(spark, feed, files_per_batch).select("publish_time").unionByName(read_control(spark, control))
-    return windowed(data, times, size_seconds, slide_seconds, lateness_seconds)
-
-
-def parsed_columns(user_schema: T.StructType = NARROW_USER) -> list[Column]:
-    """Per-message payload parse: ``reason`` (null when usable) and ``users``."""
-    text = payload_text(F.col("value"))
-    users = parse_users(text, user_schema)
-    return [
-        message_reason(F.col("event_time"), F.col("value"), text, users).alias("reason"),
-        users.alias("users"),
-    ]
+    """:func:`windowed` over a feed, with each message parsed once (``reason``
+    and ``users``) before the fan-out to windows."""
+    data = parse_messages(feed, NARROW_USER, ["publish_time"])
+    return windowed(data, with_clock(feed, control), size_seconds, slide_seconds, lateness_seconds)
 
 
 def stream_window_insights(
@@ -150,19 +144,26 @@ def stream_window_insights(
     size_seconds: float = 60,
     slide_seconds: float | None = None,
     lateness_seconds: float = 0,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Streaming insights rows, one per window, emitted when the window closes."""
-    frame = windowed_messages(
-        spark, feed, control, parsed_columns(), size_seconds, slide_seconds, lateness_seconds, files_per_batch
-    )
-    return insights_of(frame)
+    messages = read_feed(spark, feed, files_per_batch)
+    parsed = parse_messages(messages, NARROW_USER, ["publish_time"])
+    return insights_of(parsed, with_clock(messages, control), size_seconds, slide_seconds, lateness_seconds)
 
 
-def insights_of(frame: DataFrame) -> DataFrame:
-    """The six insights columns per window of a windowed, parsed frame."""
-    sums = frame.select("timestamp", *user_sums(F.col("users"), F.col("reason").isNull()))
-    agg = sums.groupBy("timestamp").agg(
+def insights_of(
+    parsed: DataFrame, clock_times: DataFrame, size_seconds: float, slide_seconds: float | None, lateness_seconds: float
+) -> DataFrame:
+    """The six insights columns per window of parsed messages.
+
+    Each message is reduced to four numbers first; only these meet the copy
+    removal and its state."""
+    sums = parsed.select(
+        "message_id", "publish_time", "event_time", *user_sums(F.col("users"), F.col("reason").isNull())
+    )
+    agg = windowed(sums, clock_times, size_seconds, slide_seconds, lateness_seconds)
+    agg = agg.groupBy("timestamp").agg(
         F.sum("n").alias("_n"),
         F.sum("n_male").alias("_m"),
         F.sum("sum_age").alias("_a"),
@@ -192,16 +193,12 @@ PARSED = T.StructType(
 )
 
 
-def stream_parsed(spark: SparkSession, feed: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_parsed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """Stateless first stage of the main job: each message parsed once into
     the narrow user array and its reason; payload bytes are kept only for
     messages with a reject.  Both the insights and the quarantine read this
     stage, so the JSON is parsed once."""
-    from ..operators.decode import reject_entries
-
-    parsed = read_feed(spark, feed, files_per_batch).select(
-        "message_id", "publish_time", "event_time", "value", *parsed_columns()
-    )
+    parsed = parse_messages(read_feed(spark, feed, files_per_batch), NARROW_USER, ["publish_time", "value"])
     has_reject = F.size(reject_entries(F.col("reason"), F.col("users"))) > 0
     return parsed.select(
         "message_id", "publish_time", "event_time", "reason", "users",
@@ -217,20 +214,13 @@ def read_parsed(spark: SparkSession, folder: str) -> DataFrame:
 def stream_insights_from_parsed(
     spark: SparkSession, parsed: str, control: str, size_seconds: float = 60, lateness_seconds: float = 0
 ) -> DataFrame:
-    data = read_parsed(spark, parsed).select("message_id", "publish_time", "event_time", "reason", "users")
-    times = read_parsed(spark, parsed).select("publish_time").unionByName(read_control(spark, control))
-    return insights_of(windowed(data, times, size_seconds, None, lateness_seconds))
+    data = read_parsed(spark, parsed)
+    return insights_of(data, with_clock(data, control), size_seconds, None, lateness_seconds)
 
 
 def stream_rejects_from_parsed(spark: SparkSession, parsed: str) -> DataFrame:
-    from ..operators.decode import rejects_from_parsed
-
-    distinct = (
-        read_parsed(spark, parsed)
-        .withWatermark("publish_time", "0 seconds")
-        .dropDuplicates(["message_id", "publish_time"])
-    )
-    return rejects_from_parsed(distinct.select("message_id", "event_time", "value", "reason", "users"))
+    """Rejects of the staged messages, each once (see :func:`stream_rejects`)."""
+    return rejects_from_parsed(read_parsed(spark, parsed)).dropDuplicates(["message_id", "position"])
 
 
 def _accepted_in_windows(frame: DataFrame) -> DataFrame:
@@ -251,12 +241,11 @@ def stream_segment_insights(
     control: str,
     size_seconds: float = 60,
     lateness_seconds: float = 0,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Streaming count and mean ages per window, country and gender."""
-    frame = windowed_messages(
-        spark, feed, control, parsed_columns(), size_seconds, None, lateness_seconds, files_per_batch
-    )
+    messages = read_feed(spark, feed, files_per_batch)
+    frame = windowed_messages(messages, control, size_seconds, None, lateness_seconds)
     users = _accepted_in_windows(frame)
     return users.groupBy(
         "timestamp",
@@ -275,16 +264,15 @@ def stream_distinct_users(
     control: str,
     size_seconds: float = 3600,
     lateness_seconds: float = 0,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Streaming users and distinct people per window.
 
     Two chained aggregations: per (window, person) first, so state is spread
     over people rather than held as one set per window, then per window.
     """
-    frame = windowed_messages(
-        spark, feed, control, parsed_columns(), size_seconds, None, lateness_seconds, files_per_batch
-    )
+    messages = read_feed(spark, feed, files_per_batch)
+    frame = windowed_messages(messages, control, size_seconds, None, lateness_seconds)
     users = _accepted_in_windows(frame).select("timestamp", F.col("user.login.uuid").alias("uuid"))
     per_person = users.groupBy("timestamp", "uuid").agg(F.count(F.lit(1)).alias("_n"))
     return per_person.groupBy("timestamp").agg(
@@ -294,7 +282,7 @@ def stream_distinct_users(
 
 
 def stream_ingest_monitor(
-    spark: SparkSession, feed: str, control: str, size_seconds: float = 60, files_per_batch: int | None = 1
+    spark: SparkSession, feed: str, control: str, size_seconds: float = 60, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streaming deliveries, distinct messages, redeliveries and bytes per
     arrival window.  Windows are on the publish time itself, so nothing is
@@ -327,33 +315,26 @@ def stream_ingest_monitor(
     )
 
 
-def distinct_feed(spark: SparkSession, feed: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The feed with redelivered copies removed.
+def distinct_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed with redelivered copies removed, in whatever order they arrive.
 
-    Copies repeat the publish time of the first delivery, and publish times
-    arrive in order, so keying the copy removal by (message id, publish
-    time) under a publish-time watermark catches every copy: one arriving
-    while the key is kept is dropped as a duplicate, one arriving later is
-    older than the watermark and dropped as late.  State stays bounded.
+    Every message id is remembered: a first delivery is never taken for a
+    copy, however late it comes.  Size the state store for the ids of the
+    whole feed (it is kept on disk by RocksDB).
     """
-    return (
-        read_feed(spark, feed, files_per_batch)
-        .withWatermark("publish_time", "0 seconds")
-        .dropDuplicates(["message_id", "publish_time"])
-    )
+    return read_feed(spark, feed, files_per_batch).dropDuplicates(["message_id"])
 
 
 def stream_late_users(
     spark: SparkSession, feed: str, lateness_seconds: float = 0, size_seconds: float = 60,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Accepted users whose window had closed when they arrived (window end
-    at or before publish time minus the allowed lateness)."""
+    at or before publish time minus the allowed lateness).  Copies are removed
+    among the late users only, which keeps the state small."""
     size_us = seconds_to_micros(size_seconds)
     lateness_us = seconds_to_micros(lateness_seconds)
-    msgs = distinct_feed(spark, feed, files_per_batch).select(
-        "message_id", "publish_time", "event_time", *parsed_columns()
-    )
+    msgs = parse_messages(read_feed(spark, feed, files_per_batch), NARROW_USER, ["publish_time"])
     ends = window_ends(F.col("event_time"), size_us, size_us)
     users = msgs.where(F.col("reason").isNull()).select(
         "message_id",
@@ -370,16 +351,14 @@ def stream_late_users(
     )
     return late.select(
         "message_id", F.col("position").cast("int").alias("position"), "event_time", "publish_time", "timestamp"
-    )
+    ).dropDuplicates(["message_id", "position"])
 
 
-def stream_rejects(spark: SparkSession, feed: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Every rejected message or user of the feed, with its reason, as it arrives."""
-    from ..operators.decode import classify_rejects
-
-    return classify_rejects(
-        distinct_feed(spark, feed, files_per_batch).select("message_id", "event_time", "value")
-    )
+def stream_rejects(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every rejected message or user of the feed, with its reason, as it
+    arrives.  Copies are removed among the rejects, a small share of the feed."""
+    rejects = classify_rejects(read_feed(spark, feed, files_per_batch).select("message_id", "event_time", "value"))
+    return rejects.dropDuplicates(["message_id", "position"])
 
 
 def stream_alerts(

@@ -1,7 +1,6 @@
-"""Streaming jobs over a replay of the stored message feed.
+"""Streaming jobs over a folder of tables.
 
-Each job replays ``messages`` into a new message folder in arrival order
-(one publish week per file, one file per micro-batch), runs its streaming
+Each job reads the files of the ``messages`` table as a stream, runs its
 query to the end of the input, drains the open windows where it emits
 windows, and returns what its sink holds.
 """
@@ -25,7 +24,6 @@ from ..sources.tables import table_path
 from . import feed as sf
 from .runner import (
     ensure_control,
-    replay_feed,
     replay_slice,
     request_drain,
     run_to_end,
@@ -35,21 +33,18 @@ from .runner import (
     stream_settings,
 )
 
-# One publish week per replayed file and micro-batch.
+# Publish time between two stops of the resumed job.
 SLICE_SECONDS = 7 * 86400
 
 
 @dataclass
 class FeedRun:
-    """Folders of one streaming run: the feed, its control folder, and a
-    sink and checkpoint per query."""
+    """Folders of one streaming run: the feed, the run's control folder, and
+    a sink and checkpoint per query."""
 
     spark: SparkSession
     root: str
-
-    @property
-    def feed(self) -> str:
-        return os.path.join(self.root, "feed")
+    feed: str
 
     @property
     def control(self) -> str:
@@ -62,12 +57,16 @@ class FeedRun:
         return os.path.join(self.root, "checkpoints", name)
 
 
-def replayed(spark: SparkSession, data_dir: str, job: str) -> FeedRun:
-    """Replay the stored messages of ``data_dir`` into a new run folder."""
+def stream_path(table: str) -> str:
+    """A pattern that matches only ``table``: file streams take a single file,
+    as small tables are, by a pattern alone."""
+    return f"{table[:-1]}[{table[-1]}]"
+
+
+def streamed(spark: SparkSession, data_dir: str, job: str) -> FeedRun:
+    """A new run over the stored messages of ``data_dir``."""
     session.prepare(spark)
-    run = FeedRun(spark, session.run_dir(spark, job))
-    messages = spark.read.schema(MESSAGE).parquet(table_path(data_dir, "messages"))
-    replay_feed(messages, run.feed, SLICE_SECONDS)
+    run = FeedRun(spark, session.run_dir(spark, job), stream_path(table_path(data_dir, "messages")))
     ensure_control(spark, run.control)
     return run
 
@@ -88,7 +87,7 @@ def run_windowed(run: FeedRun, name: str, df: DataFrame, size_seconds: float, sl
 
 def run_stream_insights(spark: SparkSession, data_dir: str, lateness_seconds: float = 0) -> DataFrame:
     """Streaming per-minute insights: each window emitted once, when closed."""
-    run = replayed(spark, data_dir, "stream-insights")
+    run = streamed(spark, data_dir, "stream-insights")
     df = sf.stream_window_insights(spark, run.feed, run.control, 60, None, lateness_seconds)
     return run_windowed(run, "insights", df, 60, None, lateness_seconds)
 
@@ -96,18 +95,18 @@ def run_stream_insights(spark: SparkSession, data_dir: str, lateness_seconds: fl
 def run_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the message folder as a stream (declared schema, checkpointed
     progress) into a sink; the sink holds every row unchanged."""
-    run = replayed(spark, data_dir, "stream-source")
+    run = streamed(spark, data_dir, "stream-source")
     sink, ck = run.sink("source"), run.checkpoint("source")
-    run_to_end(start_to_folder(sf.read_feed(spark, run.feed, 1), sink, ck))
+    run_to_end(start_to_folder(sf.read_feed(spark, run.feed), sink, ck))
     # A restart on the same checkpoint reads no file twice.
-    run_to_end(start_to_folder(sf.read_feed(spark, run.feed, 1), sink, ck))
+    run_to_end(start_to_folder(sf.read_feed(spark, run.feed), sink, ck))
     return read_sink(spark, sink, MESSAGE)
 
 
 def run_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming insights to the end of the input, drain every open
     window, stop, and restart once without new input (which adds nothing)."""
-    run = replayed(spark, data_dir, "stream-drain")
+    run = streamed(spark, data_dir, "stream-drain")
     df = sf.stream_window_insights(spark, run.feed, run.control, 60)
     out = run_windowed(run, "insights", df, 60)
     run_to_end(start_to_folder(df, run.sink("insights"), run.checkpoint("insights")))
@@ -116,7 +115,7 @@ def run_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_late_data(spark: SparkSession, data_dir: str, lateness_seconds: float = 0) -> DataFrame:
     """Write the users the streaming insights drop as late to a side table."""
-    run = replayed(spark, data_dir, "stream-late")
+    run = streamed(spark, data_dir, "stream-late")
     df = sf.stream_late_users(spark, run.feed, lateness_seconds)
     sink = run.sink("late_users")
     run_to_end(start_to_folder(df, sink, run.checkpoint("late_users")))
@@ -125,28 +124,28 @@ def run_stream_late_data(spark: SparkSession, data_dir: str, lateness_seconds: f
 
 def run_stream_sliding_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming insights over five-minute windows sliding by one minute."""
-    run = replayed(spark, data_dir, "stream-sliding")
+    run = streamed(spark, data_dir, "stream-sliding")
     df = sf.stream_window_insights(spark, run.feed, run.control, 300, 60, 0)
     return run_windowed(run, "sliding", df, 300, 60, 0)
 
 
 def run_stream_segment_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming per-minute count and mean ages by country and gender."""
-    run = replayed(spark, data_dir, "stream-segments")
+    run = streamed(spark, data_dir, "stream-segments")
     df = sf.stream_segment_insights(spark, run.feed, run.control, 60, 0)
     return run_windowed(run, "segments", df, 60)
 
 
 def run_stream_distinct_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming users and distinct people per hour, emitted as hours close."""
-    run = replayed(spark, data_dir, "stream-distinct")
+    run = streamed(spark, data_dir, "stream-distinct")
     df = sf.stream_distinct_users(spark, run.feed, run.control, 3600, 0)
     return run_windowed(run, "distinct_hourly", df, 3600)
 
 
 def run_stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming broker throughput per arrival minute into a monitoring table."""
-    run = replayed(spark, data_dir, "stream-monitor")
+    run = streamed(spark, data_dir, "stream-monitor")
     df = sf.stream_ingest_monitor(spark, run.feed, run.control, 60)
     sink, ck = run.sink("monitor"), run.checkpoint("monitor")
     run_to_end(start_to_folder(df, sink, ck))
@@ -163,7 +162,7 @@ def run_stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every rejected message or user, with its reason, to a quarantine
     table as it arrives; restarting adds no repeats."""
-    run = replayed(spark, data_dir, "stream-quarantine")
+    run = streamed(spark, data_dir, "stream-quarantine")
     df = sf.stream_rejects(spark, run.feed)
     sink, ck = run.sink("quarantine"), run.checkpoint("quarantine")
     run_to_end(start_to_folder(df, sink, ck))
@@ -173,12 +172,10 @@ def run_stream_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 def run_stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the feed to a clean message folder without redeliveries."""
-    run = replayed(spark, data_dir, "stream-dedupe")
+    run = streamed(spark, data_dir, "stream-dedupe")
     df = sf.distinct_feed(spark, run.feed)
     sink, ck = run.sink("clean_feed"), run.checkpoint("clean_feed")
     run_to_end(start_to_folder(df, sink, ck))
-    # Replaying the whole feed again as new files: every copy is removed.
-    replay_feed(spark.read.schema(MESSAGE).parquet(table_path(data_dir, "messages")), run.feed, SLICE_SECONDS)
     run_to_end(start_to_folder(df, sink, ck))
     return read_sink(spark, sink, MESSAGE)
 
@@ -186,7 +183,7 @@ def run_stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming alerts: windows close in the insights stream, and a second
     stream over the closed windows raises each alert once."""
-    run = replayed(spark, data_dir, "stream-alerts")
+    run = streamed(spark, data_dir, "stream-alerts")
     windows = sf.stream_window_insights(spark, run.feed, run.control, 60)
     run_windowed(run, "insights", windows, 60)
     alerts = sf.stream_alerts(spark, run.sink("insights"))
@@ -199,7 +196,7 @@ def run_stream_live_window_updates(spark: SparkSession, data_dir: str) -> DataFr
     """Live dashboard feed: after every micro-batch, the rows of the windows
     it changed are written as a new version; the live table is the latest
     version of each window.  Windows stop changing once closed."""
-    run = replayed(spark, data_dir, "stream-live")
+    run = streamed(spark, data_dir, "stream-live")
     df = sf.stream_window_insights(spark, run.feed, run.control, 60)
     versions = run.sink("live_versions")
 
@@ -235,7 +232,7 @@ def run_stream_minute_insights(spark: SparkSession, data_dir: str, lateness_seco
     """The main job: messages stream in from the folder, rejects go to a
     quarantine table, closed windows append once to the insights table
     (created if missing), and open windows are flushed at the end."""
-    run = replayed(spark, data_dir, "stream-main")
+    run = streamed(spark, data_dir, "stream-main")
     table = _insights_table(spark, run)
     return _run_main(run, table, lateness_seconds)
 
@@ -276,7 +273,8 @@ def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int =
     restarted on the same checkpoints and table.  After the drain, and one
     more restart without input, the table must equal an uninterrupted run."""
     session.prepare(spark)
-    run = FeedRun(spark, session.run_dir(spark, "stream-resume"))
+    root = session.run_dir(spark, "stream-resume")
+    run = FeedRun(spark, root, os.path.join(root, "feed"))
     messages = spark.read.schema(MESSAGE).parquet(table_path(data_dir, "messages"))
     ensure_control(spark, run.control)
     spark.createDataFrame([], MESSAGE).write.mode("append").parquet(run.feed)

@@ -10,28 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.time import seconds_to_micros
+from ..functions.time import seconds_to_micros, window_start
 from ..schemas import MESSAGE
 from .feed import CONTROL, STREAM_SETTINGS
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new stream's state: the session's shuffle
-    partitions, but no more than the cores the session has.  State
-    partitions are fixed by the first start and every micro-batch touches
-    each one, so partitions beyond the available cores only add per-batch
-    overhead; adaptive execution, which coalesces batch shuffles, does not
-    apply to streams."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
-
-
 @contextmanager
 def stream_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> Iterator[None]:
     """Apply settings while a query starts; the query's checkpoint keeps
-    them, and the session gets its own values back afterwards."""
+    them, and the session gets its own values back afterwards.  A stream's
+    state has as many partitions as ``spark.sql.shuffle.partitions`` says at
+    its first start."""
     wanted = dict(STREAM_SETTINGS if settings is None else settings)
-    wanted.setdefault("spark.sql.shuffle.partitions", str(state_partitions(spark)))
     before = {k: spark.conf.get(k, None) for k in wanted}
     for k, v in wanted.items():
         spark.conf.set(k, v)
@@ -90,33 +80,17 @@ def ensure_control(spark: SparkSession, control: str) -> None:
 
 def slice_bounds(messages: DataFrame, slice_seconds: float) -> list[tuple[int, int]]:
     """Epoch-aligned [lo, hi) microsecond bounds of the publish-time slices
-    that hold messages, oldest first (from one small min/max aggregate)."""
+    that hold messages, oldest first."""
     width = seconds_to_micros(slice_seconds)
-    us = F.unix_micros("publish_time")
-    lo, hi = messages.agg(F.min(us), F.max(us)).first()
-    if lo is None:
-        return []
-    return [(k * width, (k + 1) * width) for k in range(lo // width, hi // width + 1)]
+    starts = messages.select(F.unix_micros(window_start("publish_time", width)).alias("lo")).distinct().collect()
+    return [(lo, lo + width) for lo in sorted(r.lo for r in starts)]
 
 
 def replay_slice(messages: DataFrame, folder: str, lo: int, hi: int) -> None:
-    """Append the messages published in [lo, hi) as one file."""
-    us = F.unix_micros("publish_time")
-    part = messages.where((us >= F.lit(lo)) & (us < F.lit(hi)))
-    part.select(*[f.name for f in MESSAGE.fields]).coalesce(1).write.mode("append").parquet(folder)
-
-
-def replay_feed(messages: DataFrame, folder: str, slice_seconds: float = 86400) -> int:
-    """Write stored messages to a message folder as one file per slice of
-    publish time, oldest slice first, so that a stream reading the folder
-    oldest file first sees the messages in arrival order, one slice per
-    micro-batch.  Returns the number of slices written."""
-    bounds = slice_bounds(messages, slice_seconds)
-    if not bounds:
-        messages.sparkSession.createDataFrame([], MESSAGE).write.mode("append").parquet(folder)
-    for lo, hi in bounds:
-        replay_slice(messages, folder, lo, hi)
-    return len(bounds)
+    """Append the messages published in [lo, hi) to a message folder."""
+    first, last = (F.timestamp_micros(F.lit(us)) for us in (lo, hi))
+    part = messages.where((F.col("publish_time") >= first) & (F.col("publish_time") < last))
+    part.select(*[f.name for f in MESSAGE.fields]).write.mode("append").parquet(folder)
 
 
 def drain_time(
@@ -128,13 +102,14 @@ def drain_time(
 ) -> int | None:
     """The broker time at which every window holding a message of ``feed``
     has closed: the end of the last window holding the largest event time,
-    plus the allowed lateness."""
+    plus the allowed lateness.  An event time far in the future moves the
+    clock there, and makes later users of that checkpoint late."""
     size_us = seconds_to_micros(size_seconds)
     slide_us = seconds_to_micros(slide_seconds) if slide_seconds else size_us
     latest = spark.read.schema(MESSAGE).parquet(feed).agg(F.max(F.unix_micros("event_time"))).first()[0]
     if latest is None:
         return None
-    last_end = (latest // slide_us) * slide_us + size_us
+    last_end = latest // slide_us * slide_us + size_us
     return last_end + seconds_to_micros(lateness_seconds)
 
 

@@ -10,7 +10,7 @@ from cohortflow import session
 from cohortflow.operators import audience as aud
 from cohortflow.operators import decode as dec
 from cohortflow.operators import feed as fd
-from cohortflow.operators.forecast import forecast_last_day, hourly_series
+from cohortflow.operators.forecast import forecast_last_day, hourly_counts, hourly_series
 from cohortflow.functions.time import HOUR_US, window_end
 from cohortflow.sources.tables import read_messages
 
@@ -99,7 +99,7 @@ def test_heavy_users_cover_every_heavy_person(users):
 def test_forecast_is_no_worse_than_yesterday(users):
     got = forecast_last_day(users).toPandas().sort_values("timestamp")
     assert len(got) == 24 and (got.predicted_users >= 0).all()
-    series = hourly_series(users).toPandas().set_index("timestamp")["users"]
+    series = hourly_series(hourly_counts(users)).toPandas().set_index("timestamp")["users"]
     naive_errors = []
     for _, row in got.iterrows():
         prev = row.timestamp - pd.Timedelta(days=1)
