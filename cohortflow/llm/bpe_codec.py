@@ -16,7 +16,7 @@ from .tokenizer_file import load_tokenizer, read_tokenizer
 CUT_BITS = 10
 SHORTEST = 128
 # Entries kept in a task's memory; a full cache starts anew.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 CHUNKS_KEPT = 20_000
 
 SPACE = b" \t\n\r\x0b\x0c"
