@@ -49,17 +49,20 @@ STREAM_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The message folder as an unbounded stream with the declared schema.
+def read_feed(spark: SparkSession, feed: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """A message folder as an unbounded stream with the declared schema, or a
+    stream with these columns as it is (from a broker, say).
 
     Files are taken oldest first; ``files_per_batch`` bounds each
     micro-batch.  Progress is kept in the checkpoint of the query that reads
     the stream, so a file is never read twice across restarts.
     """
+    if isinstance(feed, DataFrame):
+        return feed
     reader = spark.readStream.schema(MESSAGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(feed)
 
 
 def read_control(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +142,7 @@ def windowed_messages(
 
 def stream_window_insights(
     spark: SparkSession,
-    feed: str,
+    feed: str | DataFrame,
     control: str,
     size_seconds: float = 60,
     slide_seconds: float | None = None,
@@ -193,7 +196,7 @@ PARSED = T.StructType(
 )
 
 
-def stream_parsed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_parsed(spark: SparkSession, feed: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """Stateless first stage of the main job: each message parsed once into
     the narrow user array and its reason; payload bytes are kept only for
     messages with a reject.  Both the insights and the quarantine read this
@@ -237,7 +240,7 @@ def _accepted_in_windows(frame: DataFrame) -> DataFrame:
 
 def stream_segment_insights(
     spark: SparkSession,
-    feed: str,
+    feed: str | DataFrame,
     control: str,
     size_seconds: float = 60,
     lateness_seconds: float = 0,
@@ -260,7 +263,7 @@ def stream_segment_insights(
 
 def stream_distinct_users(
     spark: SparkSession,
-    feed: str,
+    feed: str | DataFrame,
     control: str,
     size_seconds: float = 3600,
     lateness_seconds: float = 0,
@@ -282,7 +285,7 @@ def stream_distinct_users(
 
 
 def stream_ingest_monitor(
-    spark: SparkSession, feed: str, control: str, size_seconds: float = 60, files_per_batch: int | None = None
+    spark: SparkSession, feed: str | DataFrame, control: str, size_seconds: float = 60, files_per_batch: int | None = None
 ) -> DataFrame:
     """Streaming deliveries, distinct messages, redeliveries and bytes per
     arrival window.  Windows are on the publish time itself, so nothing is
@@ -315,7 +318,7 @@ def stream_ingest_monitor(
     )
 
 
-def distinct_feed(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
+def distinct_feed(spark: SparkSession, feed: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """The feed with redelivered copies removed, in whatever order they arrive.
 
     Every message id is remembered: a first delivery is never taken for a
@@ -326,7 +329,7 @@ def distinct_feed(spark: SparkSession, feed: str, files_per_batch: int | None =
 
 
 def stream_late_users(
-    spark: SparkSession, feed: str, lateness_seconds: float = 0, size_seconds: float = 60,
+    spark: SparkSession, feed: str | DataFrame, lateness_seconds: float = 0, size_seconds: float = 60,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Accepted users whose window had closed when they arrived (window end
@@ -354,7 +357,7 @@ def stream_late_users(
     ).dropDuplicates(["message_id", "position"])
 
 
-def stream_rejects(spark: SparkSession, feed: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_rejects(spark: SparkSession, feed: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """Every rejected message or user of the feed, with its reason, as it
     arrives.  Copies are removed among the rejects, a small share of the feed."""
     rejects = classify_rejects(read_feed(spark, feed, files_per_batch).select("message_id", "event_time", "value"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import session
 from ..plans.feed_sql import ACCEPTED_USERS_CTE
@@ -23,6 +24,7 @@ from ..sources.sinks import create_insights_table
 from ..sources.tables import table_path
 from . import feed as sf
 from .runner import (
+    ONE_PASS,
     ensure_control,
     replay_slice,
     request_drain,
@@ -44,7 +46,7 @@ class FeedRun:
 
     spark: SparkSession
     root: str
-    feed: str
+    feed: str | DataFrame
 
     @property
     def control(self) -> str:
@@ -244,25 +246,48 @@ def _insights_table(spark: SparkSession, run: FeedRun) -> str:
     )
 
 
-def _start_main(run: FeedRun, table: str, lateness_seconds: float) -> tuple:
-    """Start the main job's three queries: the stateless parse stage, then
-    the insights and the quarantine, both reading the parsed stage."""
-    spark = run.spark
+def start_minute_insights(
+    spark: SparkSession,
+    feed: str | DataFrame,
+    table: str,
+    work_dir: str,
+    quarantine: str | None = None,
+    size_seconds: float = 60,
+    lateness_seconds: float = 0,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Start the main job on a feed: closed windows append to ``table``, an
+    existing insights table, and rejects to the ``quarantine`` folder.
+
+    ``feed`` is a folder of message files or a stream of messages.
+    ``work_dir`` holds the checkpoints and the parsed messages; a later call
+    with the same folders and table goes on where this one stopped and adds
+    no repeats.  ``trigger`` is Spark's, such as ``{"processingTime": "1
+    minute"}`` for a job that runs until it is stopped; without one, the
+    queries stop at the end of the input, and windows that are still open
+    wait for the next call.  Returns the queries, first the one that parses.
+    """
+    session.prepare(spark)
+    run = FeedRun(spark, work_dir, feed)
+    ensure_control(spark, run.control)
     parsed = run.sink("parsed")
-    stage = start_to_folder(sf.stream_parsed(spark, run.feed), parsed, run.checkpoint("parsed"))
-    run_to_end(stage)
-    insights = sf.stream_insights_from_parsed(spark, parsed, run.control, 60, lateness_seconds)
+    parsing = start_to_folder(sf.stream_parsed(spark, feed), parsed, run.checkpoint("parsed"), trigger=trigger)
+    if trigger is None or trigger == ONE_PASS:
+        run_to_end(parsing)
+    insights = sf.stream_insights_from_parsed(spark, parsed, run.control, size_seconds, lateness_seconds)
     rejects = sf.stream_rejects_from_parsed(spark, parsed)
-    q1 = start_to_table(insights, table, run.checkpoint("insights"))
-    q2 = start_to_folder(rejects, run.sink("quarantine"), run.checkpoint("quarantine"))
-    return q1, q2
+    return [
+        parsing,
+        start_to_table(insights, table, run.checkpoint("insights"), trigger=trigger),
+        start_to_folder(rejects, quarantine or run.sink("quarantine"), run.checkpoint("quarantine"), trigger=trigger),
+    ]
 
 
 def _run_main(run: FeedRun, table: str, lateness_seconds: float) -> DataFrame:
-    for q in _start_main(run, table, lateness_seconds):
+    for q in start_minute_insights(run.spark, run.feed, table, run.root, lateness_seconds=lateness_seconds):
         run_to_end(q)
     request_drain(run.spark, run.feed, run.control, 60, None, lateness_seconds)
-    for q in _start_main(run, table, lateness_seconds):
+    for q in start_minute_insights(run.spark, run.feed, table, run.root, lateness_seconds=lateness_seconds):
         run_to_end(q)
     return run.spark.table(table)
 
@@ -287,17 +312,17 @@ def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int =
             stage = start_to_folder(sf.stream_parsed(spark, run.feed), run.sink("parsed"), run.checkpoint("parsed"))
             time.sleep(rng.uniform(0.0, 1.5))
             stage.stop()
-        queries = _start_main(run, table, 0)
+        queries = start_minute_insights(spark, run.feed, table, run.root)
         if i % 2 == 1:
             time.sleep(rng.uniform(0.0, 1.5))
             for q in queries:
                 q.stop()
-            queries = _start_main(run, table, 0)
+            queries = start_minute_insights(spark, run.feed, table, run.root)
         for q in queries:
             run_to_end(q)
     request_drain(spark, run.feed, run.control, 60)
     for _ in range(2):
-        for q in _start_main(run, table, 0):
+        for q in start_minute_insights(spark, run.feed, table, run.root):
             run_to_end(q)
     return spark.table(table)
 

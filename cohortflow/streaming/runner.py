@@ -14,6 +14,9 @@ from ..functions.time import seconds_to_micros, window_start
 from ..schemas import MESSAGE
 from .feed import CONTROL, STREAM_SETTINGS
 
+# Trigger of a query that takes all input at hand and stops.
+ONE_PASS = {"availableNow": True}
+
 
 @contextmanager
 def stream_settings(spark: SparkSession, settings: dict[str, str] | None = None) -> Iterator[None]:
@@ -40,27 +43,28 @@ def start_to_folder(
     path: str,
     checkpoint: str,
     mode: str = "append",
-    available_now: bool = True,
+    trigger: dict | None = None,
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start ``df`` into a file sink; the sink's log and the checkpoint make
-    every micro-batch land exactly once, across restarts."""
+    every micro-batch land exactly once, across restarts.  Without a
+    ``trigger`` the query stops at the end of the input."""
     writer = (
         df.writeStream.format(fmt)
         .outputMode(mode)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or ONE_PASS))
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
     with stream_settings(df.sparkSession):
         return writer.start()
 
 
-def start_to_table(df: DataFrame, table: str, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    )
+def start_to_table(
+    df: DataFrame, table: str, checkpoint: str, mode: str = "append", trigger: dict | None = None
+) -> StreamingQuery:
+    """Start ``df`` into a table, as :func:`start_to_folder` does into a folder."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_PASS))
     with stream_settings(df.sparkSession):
         return writer.toTable(table)
 
