@@ -107,7 +107,8 @@ def run_upsert_profiles_by_login(spark: SparkSession, data_dir: str, batches: in
         return rec.merge_current_profiles(None, rows)
     width = (hi - lo) // batches + 1
     for i in range(batches):
-        part = rows.where((us >= F.lit(lo + i * width)) & (us < F.lit(lo + (i + 1) * width)))
+        first, last = (F.timestamp_micros(F.lit(lo + k * width)) for k in (i, i + 1))
+        part = rows.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < last))
         merged = rec.merge_current_profiles(current, part)
         path = os.path.join(run, f"version={i + 1}")
         merged.write.parquet(path)
