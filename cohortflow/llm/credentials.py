@@ -24,15 +24,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Runs that the token test judges: long, and with a digit inside.
-RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+")
+# Runs that the token test judges.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 # Digests and identifiers that are random by design and no secrets: hex of any
 # length, UUIDs, numbers with separators.
 KNOWN = re.compile(
     r"[0-9a-fA-F]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_+/=-]+|sha\d+[-=][A-Za-z0-9+/=]+"
 )
-# Words joined by separators, each of letters or of digits, are names.
-NAME = re.compile(r"(?:[A-Za-z]+|[0-9]+)(?:[-_/=+]+(?:[A-Za-z]+|[0-9]+))*")
 
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -62,7 +60,7 @@ def find_secrets(text: str, tokens: Callable[[str], int], ratio: float) -> list[
     taken = list(found)
     for m in RUN.finditer(text):
         run, (start, end) = m[0], m.span()
-        if KNOWN.fullmatch(run) or NAME.fullmatch(run) or any(s < end and start < e for _, s, e in taken):
+        if KNOWN.fullmatch(run) or any(s < end and start < e for _, s, e in taken):
             continue
         if len(run) < ratio * tokens(run):
             found.append(("random", start, end))
