@@ -21,6 +21,17 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of an account number by country (ISO 13616).
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 # Words near a span that raise its score.
 CONTEXT = {
@@ -67,6 +78,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with right check digits.  A candidate may run on into
+    words or numbers behind it, so it is first cut to its country's size."""
+    m = IBAN.search(text)
+    while m:
+        ends = [i for i, c in enumerate(m[0], 1) if c != " "]
+        sizes = (IBAN_SIZES.get(m[0][:2], len(ends)), len(ends))
+        fits = (ends[n - 1] for n in sizes if 15 <= n <= min(len(ends), 34) and m[0][ends[n - 1] :][:1] in ("", " "))
+        end = next((e for e in fits if mod97(m[0][:e].replace(" ", ""))), None)
+        if end:
+            yield m.start(), m.start() + end
+        m = IBAN.search(text, m.start() + (end or 1))
+
+
 def _context_score(text: str, kind: str, start: int, end: int) -> float:
     near = (text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]).lower()
     return BASE_SCORE[kind] + CONTEXT_SCORE * any(word in near for word in CONTEXT[kind])
@@ -89,10 +114,9 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     taken = list(found)
-    for m in IBAN.finditer(text):
-        iban = m[0].replace(" ", "")
-        if 15 <= len(iban) <= 34 and mod97(iban) and _context_score(text, "iban", *m.span()) >= LEAST_SCORE:
-            found.append(("iban", *m.span()))
+    for span in _ibans(text):
+        if _context_score(text, "iban", *span) >= LEAST_SCORE:
+            found.append(("iban", *span))
             taken.append(found[-1])
     for start, end in short:
         if not any(s < end and start < e for _, s, e in taken) and _context_score(text, "account", start, end) >= LEAST_SCORE:
