@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,72 +21,96 @@ from pyspark.sql import functions as F
 
 from .staging import stage
 
-BINS = 1 << 20
-# Good documents that the target model is fitted on, and labelled documents
-# that set the sample's size: at most so many each, by a hash of their id.
-MAX_LABELS = 20_000
-# Added to observed and expected counts, so that rare n-grams prove little.
-SMOOTHING = 2.0
+# Words and their beginnings have the first half of the bins, bigrams the rest.
+HALF = 1 << 20
+BINS = 2 * HALF
+# Good documents and other labelled documents that are used: about so many
+# each at most, by a hash of their id.
+MAX_LABELS = 200_000
+# Of the good ones, so many in ten fit the target model; the rest judges it.
+FITTED = 8
+# How far above its count, in standard deviations, the use of an n-gram by
+# good text may lie: for words and for bigrams.
+DEVIATIONS = (0.5, 2.0)
 # Log-ratios above this are everyday differences in topic and don't count.
-TOLERATED = -2.0
+TOLERATED = -1.5
 # Dropping a good document is as bad as keeping so many others.
 GOOD_WORTH = 3
 # Factor on log-weights before the noise: the larger, the closer the sample
 # is to the documents of the largest weights.
 SHARPNESS = 16.0
-WORDS_KEPT = 300_000
-
-
-def _bin(gram: bytes) -> int:
-    return zlib.crc32(gram) % BINS
-
-
-REPEAT = _bin(b"repeat")
+WORDS_AT_ONCE = 300_000
 
 
 def word_bins(word: bytes) -> tuple[int, int, int]:
     """Bins of a word and of its first four and five bytes in lower case."""
     lower = word.lower()
-    return _bin(b"w" + word), _bin(b"4" + lower[:4]), _bin(b"5" + lower[:5])
+    return tuple(zlib.crc32(gram) % HALF for gram in (b"w" + word, b"4" + lower[:4], b"5" + lower[:5]))
 
 
-def _repeats(words: list[bytes]) -> int:
-    """How often a word follows itself: the one kind of bigram that is counted."""
-    return sum(a == b for a, b in zip(words, words[1:], strict=False))
-
-
-def _bin_counts(words: Counter, repeats: int) -> np.ndarray:
-    bins = np.array([word_bins(w) for w in words], np.int64).reshape(-1, 3)
-    counts = np.bincount(bins.ravel(), np.repeat(np.fromiter(words.values(), float, len(words)), 3), BINS)
-    counts[REPEAT] += repeats
-    return counts
+@dataclass
+class Grams:
+    """Hashed n-grams of ``n_docs`` texts, in order."""
+
+    n_docs: int
+    bins: np.ndarray  # three for each different word
+    words: np.ndarray  # the row of ``bins`` of each word
+    doc: np.ndarray  # the text of each word
+    pairs: np.ndarray  # the bin of each bigram
+    pair_doc: np.ndarray
+
+
+def _hashed(known: dict[bytes, int], texts: list[np.ndarray]) -> Grams:
+    words, doc = np.concatenate(texts), np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    codes = np.fromiter(map(zlib.crc32, known), np.uint64, len(known))[words]
+    mixed = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ codes[1:]) * np.uint64(0xBF58476D1CE4E5B9)
+    inside = doc[1:] == doc[:-1]
+    pairs = HALF + (mixed[inside] >> np.uint64(32)).astype(np.int64) % HALF
+    bins = np.array(list(map(word_bins, known)), np.int64).reshape(-1, 3)
+    return Grams(len(texts), bins, words, doc, pairs, doc[1:][inside])
+
+
+def grams(texts: Iterable[str | None]) -> Iterator[Grams]:
+    """N-grams of all texts, some texts at a time."""
+    known, found, size = {}, [], 0
+    for text in texts:
+        words = (text or "").encode().split()
+        found.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
+        size += len(words)
+        if size >= WORDS_AT_ONCE:
+            yield _hashed(known, found)
+            known, found, size = {}, [], 0
+    if found:
+        yield _hashed(known, found)
 
 
 def count_bins(docs: DataFrame, target_ids: set[int]) -> tuple[np.ndarray, np.ndarray]:
     """Counts of every bin over all documents, and over the target documents.
 
-    Each task sums its documents and hands on its filled bins; the result has
-    ``BINS`` rows at most, whatever the number of documents.
+    A word counts once a document, so that a few texts that favour it prove
+    little; a bigram counts as often as it occurs, which tells text that
+    repeats itself.  Each task sums its documents and hands on its filled
+    bins; the result has ``BINS`` rows at most, whatever the number of
+    documents.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, BINS))
+        raw, good = np.zeros(BINS, np.int64), np.zeros(BINS, np.int64)
         for batch in batches:
-            words, repeats = (Counter(), Counter()), [0, 0]
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                parts = (text or "").encode().split()
-                good = doc_id in target_ids
-                words[good].update(parts)
-                repeats[good] += _repeats(parts)
-                if len(words[0]) > WORDS_KEPT:
-                    sums[0] += _bin_counts(words[0], 0)
-                    words[0].clear()
-            for row in (0, 1):
-                sums[row] += _bin_counts(words[row], repeats[row])
-        filled = np.flatnonzero(sums.sum(0))
-        yield pd.DataFrame({"bin": filled, "raw": sums[:, filled].sum(0), "good": sums[1, filled]})
-
-    parts = docs.select("doc_id", "text").mapInPandas(count, "bin int, raw double, good double")
+            target, first = np.array([i in target_ids for i in batch["doc_id"]], bool), 0
+            for g in grams(batch["text"]):
+                own = target[first : first + g.n_docs]
+                first += g.n_docs
+                n_words = max(len(g.bins), 1)
+                doc, word = np.divmod(np.unique(g.doc * n_words + g.words), n_words)
+                doc, word = np.divmod(np.unique(doc[:, None] * HALF + g.bins[word]), HALF)
+                for d, bins in ((doc, word), (g.pair_doc, g.pairs)):
+                    raw += np.bincount(bins, minlength=BINS)
+                    good += np.bincount(bins[own[d]], minlength=BINS)
+        filled = np.flatnonzero(raw)
+        yield pd.DataFrame({"bin": filled, "raw": raw[filled], "good": good[filled]})
+
+    parts = docs.select("doc_id", "text").mapInPandas(count, "bin int, raw long, good long")
     rows = parts.groupBy("bin").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toArrow()
     raw, good = np.zeros(BINS), np.zeros(BINS)
     raw[rows["bin"].to_numpy()], good[rows["bin"].to_numpy()] = rows["raw"].to_numpy(), rows["good"].to_numpy()
@@ -96,61 +119,61 @@ def count_bins(docs: DataFrame, target_ids: set[int]) -> tuple[np.ndarray, np.nd
 
 @dataclass
 class QualityModel:
-    """Log-ratio of the good and the general model for each bin."""
+    """What each bin says against a text: a log-ratio of the good and the
+    general model, zero or less."""
 
-    ratio: np.ndarray
+    evidence: np.ndarray
 
     def log_weight(self, text: Column) -> Column:
         """Sum of a text's evidence: zero or less.  Null and empty texts have none."""
-        evidence = np.minimum(0, self.ratio - TOLERATED).astype("float32")
+        evidence = self.evidence.astype("float32")
 
         @F.pandas_udf("double")
         def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known = _Evidence(evidence)
             for texts in batches:
-                yield pd.Series([known.of_text(t or "") for t in texts], dtype="float64")
+                sums = [np.zeros(0)]
+                for g in grams(texts):
+                    of_word = evidence[g.bins].min(1)[g.words]
+                    sums.append(np.bincount(g.doc, of_word, g.n_docs) + np.bincount(g.pair_doc, evidence[g.pairs], g.n_docs))
+                yield pd.Series(np.concatenate(sums), dtype="float64")
 
         return weigh(text)
 
 
-class _Evidence(dict):
-    """Evidence of words, looked up when first asked for."""
-
-    def __init__(self, bins: np.ndarray):
-        self.bins = bins
-
-    def __missing__(self, word: bytes) -> float:
-        value = self[word] = float(min(self.bins[b] for b in word_bins(word)))
-        return value
-
-    def of_text(self, text: str) -> float:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        words = text.encode().split()
-        return math.fsum(map(self.__getitem__, words)) + float(self.bins[REPEAT]) * _repeats(words)
-
-
 def labelled_sample(labels: DataFrame, doc_id: str = "doc_id") -> pd.DataFrame:
-    """At most ``MAX_LABELS`` good and as many other labelled documents.
+    """About ``MAX_LABELS`` good and as many other labelled documents at most.
 
     Good means a ``quality`` of 1 and no ``toxic`` mark.  Rows without an id
-    or without a quality are left out.  Half of the good ones are marked
-    ``target``, to fit the model on; the rest judges it.
+    or without a quality are left out.  ``FITTED`` in ten of the good ones are
+    marked ``target``, to fit the model on; the rest judges it.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     rows = labels.where(F.col(doc_id).isNotNull() & F.col("quality").isNotNull())
     rows = rows.select(F.col(doc_id).alias("doc_id"), good.alias("good"))
-    parts = [rows.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELS) for side in ("good", "not good")]
-    target = F.col("good") & (F.xxhash64("doc_id", F.lit("target")) % 2 == 0)
-    return parts[0].union(parts[1]).withColumn("target", target).toPandas()
+    sizes = rows.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("other")).first()
+    share = F.when(F.col("good"), MAX_LABELS / max(sizes.good, 1)).otherwise(MAX_LABELS / max(sizes.other, 1))
+    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    target = F.col("good") & (F.pmod(F.xxhash64("doc_id", F.lit("target")), F.lit(10)) < FITTED)
+    return rows.withColumn("target", target).toPandas()
+
+
+def evidence(raw: np.ndarray, good: np.ndarray, deviations: float) -> np.ndarray:
+    """Log-ratio of the most that good text may use an n-gram, given its count,
+    and the use expected from all documents.  The root of a count has the same
+    deviation, a half, for rare and frequent n-grams."""
+    if not good.any():
+        return np.zeros(len(raw))
+    expected = raw * (good.sum() / raw.sum())
+    most = (np.sqrt(good + 0.5) + deviations / 2) ** 2
+    return np.minimum(0, np.log(most / np.maximum(expected, 1e-9)) - TOLERATED)
 
 
 def fit(docs: DataFrame, labels: pd.DataFrame) -> QualityModel:
     """Fit both models on ``docs`` (``doc_id``, ``text``).  Without good
     documents, nothing speaks against any document."""
     raw, good = count_bins(docs, set(labels.loc[labels["target"], "doc_id"].tolist()))
-    expected = raw * (good.sum() / max(raw.sum(), 1))
-    return QualityModel(np.log((good + SMOOTHING) / (expected + SMOOTHING)))
+    halves = zip(np.split(raw, 2), np.split(good, 2), DEVIATIONS, strict=True)
+    return QualityModel(np.concatenate([evidence(*half) for half in halves]))
 
 
 def _cut(scores: DataFrame, labels: pd.DataFrame) -> float:

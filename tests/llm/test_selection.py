@@ -57,6 +57,18 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert sum(bad) / len(bad) < 0.5
 
 
+def test_little_text_and_repeated_words(spark, data_root):
+    kept = {}
+    for size in ("sf0.01", "sf0.1"):
+        docs, labels = (spark.read.parquet(f"{data_root}/{size}/{name}.parquet") for name in ("documents", "labels"))
+        ids = {r.doc_id for r in quality.resample(docs, labels.where("doc_id % 3 != 0")).select("doc_id").collect()}
+        held = labels.where("doc_id % 3 = 0").collect()
+        kept[size, "toxic"] = [r.doc_id in ids for r in held if r.toxic == 1]
+        kept[size, "low"] = [r.doc_id in ids for r in held if r.quality == 0]
+    assert sum(kept["sf0.01", "toxic"]) / len(kept["sf0.01", "toxic"]) < 0.5
+    assert sum(kept["sf0.1", "low"]) / len(kept["sf0.1", "low"]) < 0.1
+
+
 def test_kth_largest(spark):
     keys = spark.range(1000).select((F.col("id") % 100).cast("double").alias("key"))
     assert [quality.kth_largest(keys, k) for k in (1, 10, 11, 1000)] == [99.0, 99.0, 98.0, 0.0]
