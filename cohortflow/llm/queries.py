@@ -11,10 +11,12 @@ from . import (
     credentials,
     decontaminate,
     exact_dedup,
+    filter_audit,
     line_dedup,
     personal_data,
     quality,
     simhash,
+    source_audit,
     spans,
     token_counts,
     url_filter,
@@ -110,3 +112,13 @@ def run_quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents kept as good text: ``doc_id``, ``lang``, ``source``, ``n_chars``."""
     docs, labels = (_read(spark, data_dir, name) for name in ("documents", "labels"))
     return quality.resample(docs, labels).select("doc_id", "lang", "source", "n_chars")
+
+
+def run_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove in every order, by language."""
+    return filter_audit.audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def run_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ, and by which terms."""
+    return source_audit.audit_sources(_read(spark, data_dir, "documents"))
