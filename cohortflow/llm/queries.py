@@ -12,6 +12,7 @@ from . import (
     decontaminate,
     exact_dedup,
     filter_audit,
+    language_model,
     line_dedup,
     personal_data,
     quality,
@@ -122,3 +123,11 @@ def run_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sources of each language differ, and by which terms."""
     return source_audit.audit_sources(_read(spark, data_dir, "documents"))
+
+
+def run_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document.  Of each seven ids, by their
+    checksum, one is held out: the model doesn't learn from it."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    scores = language_model.score_texts(_read(spark, data_dir, "documents"), part != 2)
+    return scores.select("doc_id", (part == 2).alias("held_out"), *scores.columns[1:])
