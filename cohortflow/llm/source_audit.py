@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .staging import stage
+from .staging import copied_if_small, stage
 
 # Terms in fewer documents of a language are left out.
 LEAST_DOCS = 30
@@ -168,9 +168,11 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     sizes = terms.select("lang", F.explode("by_source").alias("source", "uses")).groupBy("lang", "source")
     sizes = usage.where("term = ''").join(sizes.agg(F.sum("uses").alias("n")), ["lang", "source"], "left")
     sources = F.sort_array(F.collect_list(F.struct("source", F.coalesce("n", F.lit(0)).alias("n"))))
-    sources = stage(sizes.groupBy("lang").agg(sources.alias("sources")), "sources")
+    sizes = sizes.groupBy("lang").agg(sources.alias("sources"))
+    # One row per language, however many terms and documents it has.
+    sources = copied_if_small(stage(sizes.join(langs, "lang", "left"), "languages"))
 
-    levels = terms.join(langs, "lang").join(sources, "lang")
+    levels = terms.join(sources, "lang")
     uses = "coalesce(try_element_at(by_source, s.source), 0)"
     level = f"transform(sources, s -> struct(s.source, {uses} AS uses, {_level(uses, 's.n')} AS level))"
     levels = levels.selectExpr("lang", "term", f"{_level('uses', 'n')} AS usual", f"{level} AS levels")
