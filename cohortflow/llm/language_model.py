@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,7 +146,7 @@ def _prefixes(data: np.ndarray, begins: np.ndarray, at: np.ndarray) -> np.ndarra
 class Model:
     """Counters of the hashed contexts, weights of the mixer and corrections."""
 
-    counters: list[tuple[np.ndarray, np.ndarray]]  # zeros and ones
+    counters: Broadcast  # see ``count_contexts``; about 20 MB
     weights: np.ndarray
     corrections: np.ndarray  # zeros and ones seen at each gate and level
 
@@ -157,9 +158,9 @@ class Model:
         for node, bit in bits_of(units.value):
             x = np.empty((INPUTS, len(bit)), np.float32)
             x[-1] = 0.3
-            for k, (zeros, ones) in enumerate(self.counters):
+            for k, (zeros, ones) in enumerate(self.counters.value):
                 slot = _hash((units.contexts[k] << 8) + node, COUNTER_BITS[k])
-                x[k] = _log_odds(zeros[slot], ones[slot], bit, own)
+                x[k] = _log_odds(zeros[slot].astype(np.float32), ones[slot].astype(np.float32), bit, own)
             _, where = np.unique((units.prefix << 8) + node, return_inverse=True)
             ones = np.bincount(where, units.n * bit)[where] * seen
             zeros = np.bincount(where, units.n * (1 - bit))[where] * seen
@@ -221,7 +222,8 @@ def _slice_of(batches: Iterator[pa.RecordBatch]) -> tuple[list[bytes], np.ndarra
 
 
 def count_contexts(units: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counters for the contexts of one byte to four bytes.
+    """How often each next bit was zero and one, for contexts of one byte to
+    four bytes.
 
     Contexts are hashed: there are at most 18 million pairs of a context and
     the next byte, whatever the corpus.
@@ -246,14 +248,17 @@ def count_contexts(units: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
             slot = _hash((context << 8) + node, bits)
             ones += np.bincount(slot, n[order == k] * bit, 1 << bits)
             zeros += np.bincount(slot, n[order == k] * (1 - bit), 1 << bits)
-        counters.append((zeros.astype(np.float32), ones.astype(np.float32)))
+        # Large counts are scaled down together, which keeps their ratio.
+        scale = np.maximum(np.maximum(zeros, ones) / 60000, 1)
+        counters.append(((zeros / scale).astype(np.float16), (ones / scale).astype(np.float16)))
     return counters
 
 
 def fit(units: DataFrame, n_units: int) -> Model:
     """Learn from counted units.  Every task adapts the mixer to its slice of
     the vocabulary; the model takes the mean of their weights."""
-    model = Model(count_contexts(units), np.full((GATES, INPUTS), 0.25), np.zeros((2, GATES * len(LEVELS))))
+    counters = units.sparkSession.sparkContext.broadcast(count_contexts(units))
+    model = Model(counters, np.full((GATES, INPUTS), 0.25), np.zeros((2, GATES * len(LEVELS))))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, n = _slice_of(batches)
