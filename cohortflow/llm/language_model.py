@@ -54,43 +54,44 @@ PRIME = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(PRIME), -1, 1 << 64))
 
 
-def units_of(text: str | None) -> Counter:
-    """Units of a text with their uses.
+def units_of(text: str | None) -> list[bytes]:
+    """Units of a text, as often as they occur.
 
     Texts are words in lower case (only A-Z change) and an empty word at the
     end.  Each word is a unit, and so is its first byte behind a gap and the
     end of the word before it; the empty word begins with another gap.
     """
     words = [*(text or "").encode().lower().split(), b""]
-    units = Counter(words)
-    units.update([b[-LOOK_BACK:] + b" " + (w[:1] or b" ") for b, w in zip([b"", *words[:-1]], words, strict=True)])
-    return units
+    starts = [b[-LOOK_BACK:] + b" " + w[:1] for b, w in zip([b"", *words[:-1]], words, strict=True)]
+    starts[-1] += b" "
+    return words + starts
 
 
 def count_units(docs: DataFrame) -> DataFrame:
     """Uses ``n`` of every unit of ``docs`` (``text``, ``learned``) in the
     texts that are learned from; units of other texts alone have zero."""
 
-    def rows(total: Counter) -> pa.RecordBatch:
+    def rows(total: Counter, others: set[bytes]) -> pa.RecordBatch:
+        total.update(dict.fromkeys(others - total.keys(), 0))
         return pa.RecordBatch.from_pydict({"unit": pa.array(total, pa.binary()), "n": pa.array(total.values(), pa.int64())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = Counter()
+        total, others = Counter(), set()
         for batch in batches:
             for text, learned in zip(batch["text"], batch["learned"].to_pylist(), strict=True):
-                units = units_of(text.as_py())
-                total.update(units if learned else dict.fromkeys(units, 0))
-                if len(total) > COUNTED:
-                    yield rows(total)
-                    total.clear()
-        yield rows(total)
+                (total if learned else others).update(units_of(text.as_py()))
+                if len(total) + len(others) > COUNTED:
+                    yield rows(total, others)
+                    total, others = Counter(), set()
+        yield rows(total, others)
 
     return docs.select("text", "learned").mapInArrow(count, "unit binary, n long").groupBy("unit").agg(F.sum("n").alias("n"))
 
 
 @dataclass
 class Bytes:
-    """The predicted bytes of some units, with their contexts."""
+    """The predicted bytes of some units, with their contexts, ordered by the
+    word so far and the byte."""
 
     unit: np.ndarray  # the unit of each byte
     value: np.ndarray
@@ -132,7 +133,9 @@ def lay_out(units: list[bytes], n: np.ndarray) -> Bytes:
         # other slices too, so that what follows isn't fully known.
         edges = min(words, key=units.__getitem__), max(words, key=units.__getitem__)
         prefix[np.isin(prefix, prefix[np.isin(unit, edges)])] = -1
-    return Bytes(unit, data[at].astype(np.int64), contexts, prefix, n[unit])
+    value = data[at].astype(np.int64)
+    order = np.argsort((prefix << 8) + value)
+    return Bytes(unit[order], value[order], [c[order] for c in contexts], prefix[order], n[unit[order]])
 
 
 def _prefixes(data: np.ndarray, begins: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -161,7 +164,8 @@ class Model:
             for k, (zeros, ones) in enumerate(self.counters.value):
                 slot = _hash((units.contexts[k] << 8) + node, COUNTER_BITS[k])
                 x[k] = _log_odds(zeros[slot].astype(np.float32), ones[slot].astype(np.float32), bit, own)
-            _, where = np.unique((units.prefix << 8) + node, return_inverse=True)
+            # Bytes are ordered so that equal words with equal bits are neighbours.
+            where = np.cumsum(np.diff((units.prefix << 8) + node, prepend=-(1 << 10)) != 0) - 1
             ones = np.bincount(where, units.n * bit)[where] * seen
             zeros = np.bincount(where, units.n * (1 - bit))[where] * seen
             x[-2] = _log_odds(zeros, ones, bit, own)
@@ -298,34 +302,33 @@ def text_sums(docs: DataFrame, costs: DataFrame, n_learned: int) -> DataFrame:
     joined to their costs.
     """
     frequent = costs.where((F.col("n") > n_learned / FREQUENT) & (F.octet_length("unit") <= FREQUENT_BYTES)).toArrow()
-    known = {
-        unit: (0, 0, 0.0, cost) if b" " in unit else (1, 1, math.log10(n + 1), cost)
-        for unit, n, cost in zip(*(frequent[c].to_pylist() for c in ("unit", "n", "cost")), strict=True)
-    }
+    frequent = {c: frequent[c].to_pylist() for c in ("unit", "n", "cost")}
+    place = {unit: i for i, unit in enumerate(frequent["unit"])}
+    is_word = np.array([b" " not in unit for unit in place], float)
+    values = np.array([is_word, is_word, is_word * np.log10(np.array(frequent["n"]) + 1), frequent["cost"]])
+    # Units that aren't frequent add nothing here.
+    values = np.concatenate([values.reshape(4, -1), np.zeros((4, 1))], axis=1)
     kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "log_uses": pa.float64(), "bits": pa.float64()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums, place, rare, uses = [], [], [], []
-            for i, text in enumerate(batch["text"]):
-                total = [0, 0, 0.0, 0.0]
-                for unit, times in units_of(text.as_py()).items():
-                    if value := known.get(unit):
-                        for k in range(4):
-                            total[k] += times * value[k]
-                    else:
-                        place.append(i)
-                        rare.append(unit)
-                        uses.append(times)
-                # No unit is like the key of this row.
-                sums.append(dict(zip(kinds, total, strict=True)))
-                place.append(i)
-                rare.append(b"  %d" % i)
-                uses.append(None)
-            values = iter(sums)
-            sums = pa.array([None if u else next(values) for u in uses], pa.struct(list(kinds.items())))
-            columns = {"doc_id": batch["doc_id"].take(pa.array(place, pa.int64())), "unit": pa.array(rare, pa.binary())}
-            yield pa.RecordBatch.from_pydict(columns | {"uses": pa.array(uses, pa.int64()), "sums": sums})
+        for whole in batches:
+            for low in range(0, len(whole), 500):
+                batch = whole.slice(low, 500)
+                counts = [Counter(units_of(text.as_py())) for text in batch["text"]]
+                units = [unit for c in counts for unit in c]
+                uses = np.fromiter((n for c in counts for n in c.values()), np.int64, len(units))
+                text = np.repeat(np.arange(len(counts)), list(map(len, counts)))
+                known = np.fromiter((place.get(unit, -1) for unit in units), np.int64, len(units))
+                sums = [np.bincount(text, uses * v[known], len(counts)) for v in values]
+                sums = [pa.array(s).cast(t) for s, t in zip(sums, kinds.values(), strict=True)]
+                # No unit is like the keys of these rows.
+                keys = pa.array([b"  %d" % i for i in range(len(counts))], pa.binary())
+                columns = {"doc_id": batch["doc_id"], "unit": keys, "uses": pa.nulls(len(counts), pa.int64())}
+                yield pa.RecordBatch.from_pydict(columns | {"sums": pa.StructArray.from_arrays(sums, list(kinds))})
+                rare = pa.array(np.flatnonzero(known < 0))
+                columns = {"doc_id": batch["doc_id"].take(pa.array(text).take(rare)), "unit": pa.array(units, pa.binary()).take(rare)}
+                columns |= {"uses": pa.array(uses).take(rare), "sums": pa.nulls(len(rare), pa.struct(list(kinds.items())))}
+                yield pa.RecordBatch.from_pydict(columns)
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     sums = "struct<n_tokens:long,n_known:long,log_uses:double,bits:double>"
