@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +15,11 @@ from .tokenizer_file import load_tokenizer, read_tokenizer
 # bits: every 1,024 bytes on average.  Closer cuts than SHORTEST are left out.
 CUT_BITS = 10
 SHORTEST = 128
-# Entries kept in a task's memory; a full cache starts anew.
-WORDS_KEPT = 600_000
-CHUNKS_KEPT = 20_000
+# Entries kept in a task's memory, about 100 MB; a full cache starts anew.
+WORDS_KEPT = 450_000
+CHUNKS_KEPT = 8_000
+# Texts that are decoded at once.
+GROUP = 200
 
 SPACE = b" \t\n\r\x0b\x0c"
 
@@ -111,14 +113,17 @@ def encode_and_decode(text: Column, tokenizer: str | None = None) -> Column:
     """
     content = read_tokenizer(tokenizer)
 
-    @F.pandas_udf("struct<ids:binary,decoded:string>")
-    def codec(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(content)
         encoder, decode = ChunkEncoder(tokenizer), tokenizer.decode
         for texts in batches:
-            ids = [encoder.encode(t or "") for t in texts]
-            decoded = [decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]
-            yield pd.DataFrame({"ids": ids, "decoded": decoded})
+            coded = [pa.array([], pa.struct({"ids": pa.binary(), "decoded": pa.string()}))]
+            for start in range(0, len(texts), GROUP):
+                ids = [encoder.encode(t.as_py() or "") for t in texts[start : start + GROUP]]
+                decoded = [decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]
+                coded.append(pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(coded)
 
     return codec(text)
 

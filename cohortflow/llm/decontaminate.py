@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .staging import copied_if_small, stage, without
+from .staging import copied_if_small, row_key, stage, without
 
 BITS = 64
 # Blocks that fingerprints are looked up by; each may differ in up to two bits.
@@ -149,5 +149,6 @@ def _leak_schema(docs: DataFrame, doc_id: str, items: DataFrame, item_id: str) -
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold an item of the benchmark."""
-    return without(docs, doc_id, find_leaks(docs, items, doc_id, text).select("doc_id"))
+    """``docs`` without the rows that hold an item of the benchmark."""
+    key = row_key(docs, doc_id, text)
+    return without(docs, key, find_leaks(docs.select(key.alias("doc_id"), F.col(text).alias("text")), items).select("doc_id"))

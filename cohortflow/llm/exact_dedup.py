@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .staging import without
+from .staging import copied_if_small, row_key, stage, without
 
 # A chunk ends at the first line break or end of a sentence after 512
 # characters, and at 4,096 characters without one.  The cut depends on the
@@ -41,5 +41,14 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def keep_one_copy(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of identical texts."""
-    return without(docs, doc_id, exact_groups(docs, doc_id, text).where("not kept").select("doc_id"))
+    """``docs`` with one row of each group of identical texts: the one with the
+    largest id, or any of several rows that share it."""
+    key = row_key(docs, doc_id, text)
+    groups = stage(exact_groups(docs.select(key.alias("doc_id"), F.col(text).alias("text"))), "copies")
+    kept = without(docs, key, groups.where("not kept").select("doc_id"))
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("key"))
+    repeated = copied_if_small(stage(repeated, "repeated-rows"))
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, key == repeated["key"], "left_semi").dropDuplicates([doc_id, text])
+    return kept.join(repeated, key == repeated["key"], "left_anti").union(again)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .staging import stage, without
+from .staging import row_key, stage, without
 
 BITS = 64
 # Seed of the pivots, and how many there are.
@@ -117,6 +117,8 @@ def near_duplicates(
 def keep_one_near_duplicate(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, radius: int = 3
 ) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group."""
-    groups = near_duplicates(docs, doc_id, text, words, radius)
-    return without(docs, doc_id, groups.where("doc_id != component_id").select("doc_id"))
+    """``docs`` with the row of the smallest id of each group.  A null id counts
+    as the smallest; identical rows stay together."""
+    key = row_key(docs, doc_id, text)
+    groups = near_duplicates(docs.select(key.alias("doc_id"), F.col(text).alias("text")), words=words, radius=radius)
+    return without(docs, key, groups.where("doc_id != component_id").select("doc_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -32,7 +32,13 @@ def copied_if_small(staged: DataFrame) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
 
 
-def without(docs: DataFrame, doc_id: str, dropped: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id isn't in the one column of ``dropped``."""
-    ids = copied_if_small(stage(dropped.toDF("_dropped").distinct(), "dropped"))
-    return docs.join(ids, F.col(doc_id) == F.col("_dropped"), "left_anti")
+def row_key(docs: DataFrame, doc_id: str, text: str) -> Column:
+    """What tells a row from others: its id and a hash of its text, so that
+    different texts stay apart even if they share an id."""
+    return F.struct(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text"))
+
+
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``key`` isn't in the one column of ``dropped``."""
+    dropped = copied_if_small(stage(dropped.toDF("key").distinct(), "dropped"))
+    return docs.join(dropped, key == dropped["key"], "left_anti")
