@@ -287,24 +287,33 @@ def unwrap_envelope(responses: DataFrame, keep: Sequence[str] = ("fetched_at",))
     body is a JSON object whose ``results`` is an array.
     """
     distinct = one_row_per(responses.select("response_id", "http_status", "body", *keep), ["response_id"])
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    envelope = F.when(
-        valid_envelope(F.col("http_status"), F.col("body")) & results_kind(F.col("body")).startswith("ARRAY"),
-        F.from_json("body", "results array<string>", strict),
-    )
-    elements = distinct.select(
-        "response_id", *keep, "body", F.posexplode(envelope["results"]).alias("position", "element")
-    )
-    user = F.when(F.substring("element", 1, 1) == "{", F.from_json("element", USER, strict))
+    results = F.when(valid_envelope(F.col("http_status"), F.col("body")), results_array(F.col("body")))
+    entries = F.arrays_zip(results.alias("element"), element_types(F.col("body")).alias("type"))
+    elements = distinct.select("response_id", *keep, F.posexplode(entries).alias("position", "entry"))
+    # Text that looks like an object is text.
+    is_object = F.coalesce(F.col("entry.type"), F.lit("OBJECT")).startswith("OBJECT")
+    is_object = is_object & (F.substring("entry.element", 1, 1) == "{")
+    user = F.when(is_object, F.from_json("entry.element", USER, STRICT_JSON))
     return (
         elements.select("response_id", *keep, F.col("position").cast("int").alias("position"), user.alias("user"))
         .where(F.col("user").isNotNull())
     )
 
 
-def results_kind(body: Column) -> Column:
-    """JSON type of the ``results`` member (``ARRAY<...>``, ``STRING``, ...)."""
-    return F.coalesce(F.schema_of_variant(F.variant_get(F.try_parse_json(body), "$.results", "variant")), F.lit(""))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def results_array(body: Column) -> Column:
+    """Elements of the ``results`` member as text; null if it isn't an array."""
+    return F.from_json(body, "results array<string>", STRICT_JSON)["results"]
+
+
+def element_types(body: Column) -> Column:
+    """JSON type of each element of ``results`` (``OBJECT<...>``, ``STRING``,
+    ...); null where an object in it repeats a key."""
+    array = F.try_parse_json(F.get_json_object(body, "$.results"))
+    types = F.transform(F.try_variant_get(array, "$", "array<variant>"), lambda v: F.schema_of_variant(v))
+    return F.coalesce(types, F.array().cast("array<string>"))
 
 
 def responses_to_messages(responses: DataFrame) -> DataFrame:
@@ -314,7 +323,7 @@ def responses_to_messages(responses: DataFrame) -> DataFrame:
     distinct = one_row_per(responses.select("response_id", "fetched_at", "http_status", "body"), ["response_id"])
     results = F.get_json_object("body", "$.results")
     usable = valid_envelope(F.col("http_status"), F.col("body")) & (F.json_array_length(results) > 0)
-    usable = usable & results_kind(F.col("body")).startswith("ARRAY")
+    usable = usable & results_array(F.col("body")).isNotNull()
     picked = distinct.select("response_id", "fetched_at", F.when(usable, results).alias("_results"))
     return picked.where(F.col("_results").isNotNull()).select(
         "response_id", F.col("fetched_at").alias("event_time"), F.encode("_results", "UTF-8").alias("value")

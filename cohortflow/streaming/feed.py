@@ -14,8 +14,9 @@ watermark machinery is driven by the same clock:
   its event-time column, then contributes no rows.
 
 With the ``max`` policy for multiple watermarks, the global watermark is the
-broker clock minus the lateness: a window is emitted once, in append mode,
-as soon as no on-time user can still arrive for it, and its state is
+broker clock minus the lateness, minus a wait for messages that are read out
+of order (``disorder_seconds``): a window is emitted once, in append mode,
+as soon as no on-time user is expected for it any more, and its state is
 dropped.  Copies of a message share their publish and event times, so copy
 removal keyed by (message id, window) is bounded by the same watermark.
 """
@@ -35,6 +36,10 @@ from ..schemas import MESSAGE, NARROW_USER
 # Control rows carry only a publish time; a drain writes one.
 CONTROL = T.StructType([T.StructField("publish_time", T.TimestampType(), True)])
 
+# How much later than messages published after it a message may be read.
+# Windows stay open for so long after the broker clock has passed them.
+DISORDER_SECONDS = 900
+
 # Delay for the data branch's watermark: far enough that the broker clock
 # always decides.
 _DATA_DELAY = "36500 days"
@@ -82,11 +87,11 @@ def window_ends(event_time: Column, size_us: int, slide_us: int) -> Column:
     )
 
 
-def _clock(times: DataFrame, lateness_us: int) -> DataFrame:
-    """The broker clock: publish times minus the allowed lateness, as a
+def _clock(times: DataFrame, behind_us: int) -> DataFrame:
+    """The broker clock, ``behind_us`` behind the publish times, as a
     watermarked column on a branch that contributes no rows."""
     return (
-        times.select(shift("publish_time", -lateness_us).alias("timestamp"))
+        times.select(shift("publish_time", -behind_us).alias("timestamp"))
         .withWatermark("timestamp", "0 seconds")
         # Referencing the event-time column keeps this filter above the
         # watermark, which must still see every publish time; publish times
@@ -101,6 +106,7 @@ def windowed(
     size_seconds: float = 60,
     slide_seconds: float | None = None,
     lateness_seconds: float = 0,
+    disorder_seconds: float = DISORDER_SECONDS,
 ) -> DataFrame:
     """One row per distinct message and window it counts in, with the
     window end as the watermarked ``timestamp``.
@@ -118,7 +124,8 @@ def windowed(
         .where(F.col("timestamp") > shift("publish_time", -lateness_us))
         .withWatermark("timestamp", _DATA_DELAY)
     )
-    both = keyed.unionByName(_clock(clock_times, lateness_us), allowMissingColumns=True)
+    clock = _clock(clock_times, lateness_us + seconds_to_micros(disorder_seconds))
+    both = keyed.unionByName(clock, allowMissingColumns=True)
     return both.dropDuplicates(["message_id", "timestamp"])
 
 
@@ -148,15 +155,22 @@ def stream_window_insights(
     slide_seconds: float | None = None,
     lateness_seconds: float = 0,
     files_per_batch: int | None = None,
+    disorder_seconds: float = DISORDER_SECONDS,
 ) -> DataFrame:
     """Streaming insights rows, one per window, emitted when the window closes."""
     messages = read_feed(spark, feed, files_per_batch)
     parsed = parse_messages(messages, NARROW_USER, ["publish_time"])
-    return insights_of(parsed, with_clock(messages, control), size_seconds, slide_seconds, lateness_seconds)
+    clock = with_clock(messages, control)
+    return insights_of(parsed, clock, size_seconds, slide_seconds, lateness_seconds, disorder_seconds)
 
 
 def insights_of(
-    parsed: DataFrame, clock_times: DataFrame, size_seconds: float, slide_seconds: float | None, lateness_seconds: float
+    parsed: DataFrame,
+    clock_times: DataFrame,
+    size_seconds: float,
+    slide_seconds: float | None,
+    lateness_seconds: float,
+    disorder_seconds: float = DISORDER_SECONDS,
 ) -> DataFrame:
     """The six insights columns per window of parsed messages.
 
@@ -165,7 +179,7 @@ def insights_of(
     sums = parsed.select(
         "message_id", "publish_time", "event_time", *user_sums(F.col("users"), F.col("reason").isNull())
     )
-    agg = windowed(sums, clock_times, size_seconds, slide_seconds, lateness_seconds)
+    agg = windowed(sums, clock_times, size_seconds, slide_seconds, lateness_seconds, disorder_seconds)
     agg = agg.groupBy("timestamp").agg(
         F.sum("n").alias("_n"),
         F.sum("n_male").alias("_m"),
@@ -215,10 +229,15 @@ def read_parsed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_insights_from_parsed(
-    spark: SparkSession, parsed: str, control: str, size_seconds: float = 60, lateness_seconds: float = 0
+    spark: SparkSession,
+    parsed: str,
+    control: str,
+    size_seconds: float = 60,
+    lateness_seconds: float = 0,
+    disorder_seconds: float = DISORDER_SECONDS,
 ) -> DataFrame:
     data = read_parsed(spark, parsed)
-    return insights_of(data, with_clock(data, control), size_seconds, None, lateness_seconds)
+    return insights_of(data, with_clock(data, control), size_seconds, None, lateness_seconds, disorder_seconds)
 
 
 def stream_rejects_from_parsed(spark: SparkSession, parsed: str) -> DataFrame:
@@ -289,13 +308,15 @@ def stream_ingest_monitor(
 ) -> DataFrame:
     """Streaming deliveries, distinct messages, redeliveries and bytes per
     arrival window.  Windows are on the publish time itself, so nothing is
-    late; a control row closes the last window.  Distinct messages come from
+    late, and stay open for ``DISORDER_SECONDS``; a control row closes the
+    last ones.  Distinct messages come from
     two chained aggregations (window and message first, then window)."""
     size = f"{int(size_seconds)} seconds"
-    data = read_feed(spark, feed, files_per_batch).withWatermark("publish_time", "0 seconds")
+    wait = f"{DISORDER_SECONDS} seconds"
+    data = read_feed(spark, feed, files_per_batch).withWatermark("publish_time", wait)
     clock = (
         read_control(spark, control)
-        .withWatermark("publish_time", "0 seconds")
+        .withWatermark("publish_time", wait)
         .where(F.col("publish_time").isNull())
         .select("publish_time", F.lit(None).cast("long").alias("message_id"), F.lit(None).cast("binary").alias("value"))
     )

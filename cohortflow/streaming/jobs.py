@@ -154,7 +154,7 @@ def run_stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = spark.read.schema(MESSAGE).parquet(run.feed).agg(F.max("publish_time")).first()[0]
     if latest is not None:
         tick = spark.createDataFrame([(latest,)], "publish_time timestamp").select(
-            F.timestamp_micros(F.unix_micros("publish_time") + F.lit(60_000_000)).alias("publish_time")
+            F.timestamp_micros(F.unix_micros("publish_time") + F.lit((60 + sf.DISORDER_SECONDS) * 1_000_000)).alias("publish_time")
         )
         tick.write.mode("append").parquet(run.control)
     run_to_end(start_to_folder(df, sink, ck))
@@ -255,6 +255,7 @@ def start_minute_insights(
     size_seconds: float = 60,
     lateness_seconds: float = 0,
     trigger: dict | None = None,
+    disorder_seconds: float = sf.DISORDER_SECONDS,
 ) -> list[StreamingQuery]:
     """Start the main job on a feed: closed windows append to ``table``, an
     existing insights table, and rejects to the ``quarantine`` folder.
@@ -265,7 +266,8 @@ def start_minute_insights(
     no repeats.  ``trigger`` is Spark's, such as ``{"processingTime": "1
     minute"}`` for a job that runs until it is stopped; without one, the
     queries stop at the end of the input, and windows that are still open
-    wait for the next call.  Returns the queries, first the one that parses.
+    wait for the next call.  Windows appear ``disorder_seconds`` after the
+    broker clock has passed them: so much may messages be read out of order.  Returns the queries, first the one that parses.
     """
     session.prepare(spark)
     run = FeedRun(spark, work_dir, feed)
@@ -274,7 +276,7 @@ def start_minute_insights(
     parsing = start_to_folder(sf.stream_parsed(spark, feed), parsed, run.checkpoint("parsed"), trigger=trigger)
     if trigger is None or trigger == ONE_PASS:
         run_to_end(parsing)
-    insights = sf.stream_insights_from_parsed(spark, parsed, run.control, size_seconds, lateness_seconds)
+    insights = sf.stream_insights_from_parsed(spark, parsed, run.control, size_seconds, lateness_seconds, disorder_seconds)
     rejects = sf.stream_rejects_from_parsed(spark, parsed)
     return [
         parsing,

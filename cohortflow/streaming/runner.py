@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import seconds_to_micros, window_start
 from ..schemas import MESSAGE
-from .feed import CONTROL, STREAM_SETTINGS
+from .feed import CONTROL, DISORDER_SECONDS, STREAM_SETTINGS
 
 # Trigger of a query that takes all input at hand and stops.
 ONE_PASS = {"availableNow": True}
@@ -103,10 +103,11 @@ def drain_time(
     size_seconds: float,
     slide_seconds: float | None,
     lateness_seconds: float,
+    disorder_seconds: float = DISORDER_SECONDS,
 ) -> int | None:
     """The broker time at which every window holding a message of ``feed``
     has closed: the end of the last window holding the largest event time,
-    plus the allowed lateness.  An event time far in the future moves the
+    plus the allowed lateness and the wait for messages read out of order.  An event time far in the future moves the
     clock there, and makes later users of that checkpoint late."""
     size_us = seconds_to_micros(size_seconds)
     slide_us = seconds_to_micros(slide_seconds) if slide_seconds else size_us
@@ -114,14 +115,15 @@ def drain_time(
     if latest is None:
         return None
     last_end = latest // slide_us * slide_us + size_us
-    return last_end + seconds_to_micros(lateness_seconds)
+    return last_end + seconds_to_micros(lateness_seconds + disorder_seconds)
 
 
 def request_drain(spark: SparkSession, feed: str, control: str, size_seconds: float = 60,
-                  slide_seconds: float | None = None, lateness_seconds: float = 0) -> None:
+                  slide_seconds: float | None = None, lateness_seconds: float = 0,
+                  disorder_seconds: float = DISORDER_SECONDS) -> None:
     """Write the control row that advances the broker clock far enough to
     close every open window; the next run of the query emits them."""
-    when = drain_time(spark, feed, size_seconds, slide_seconds, lateness_seconds)
+    when = drain_time(spark, feed, size_seconds, slide_seconds, lateness_seconds, disorder_seconds)
     if when is None:
         return
     tick = spark.range(1).select(F.timestamp_micros(F.lit(when)).alias("publish_time"))

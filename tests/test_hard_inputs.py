@@ -56,13 +56,20 @@ def test_forecast_of_a_one_day_feed(spark):
 def test_results_of_other_types(spark):
     session.prepare(spark)
     one = json.dumps(user("male", 30, 3, "X"))
-    bodies = [f'{{"results": [{one}, 5, null, "{{}}"]}}', json.dumps({"results": f"[{one}]"}), '{"results": {"a": 1}}']
+    text = json.dumps(one)
+    bodies = [
+        f'{{"results": [{one}, 5, null, "{{}}", {text}]}}',
+        json.dumps({"results": f"[{one}]"}),
+        '{"results": {"a": 1}}',
+        f'{{"info": 1, "results": [{one}], "info": {{"a": 1, "a": 2}}}}',
+        f'{{"results": [{one[:-1]}, "nat": "A", "nat": "B"}}]}}',
+    ]
     rows = [(i, DAY, 200, b) for i, b in enumerate(bodies)]
     responses = spark.createDataFrame(rows, "response_id long, fetched_at timestamp, http_status int, body string")
     responses = responses.select(*[F.col(f.name).cast(f.dataType) for f in API_RESPONSE.fields])
     users = decode.unwrap_envelope(responses).collect()
-    assert [(r.response_id, r.position) for r in users if r.user.gender] == [(0, 0)]
-    assert [r.response_id for r in decode.responses_to_messages(responses).collect()] == [0]
+    assert sorted((r.response_id, r.position) for r in users) == [(0, 0), (3, 0), (4, 0)]
+    assert sorted(r.response_id for r in decode.responses_to_messages(responses).collect()) == [0, 3, 4]
 
 
 def test_files_out_of_order_lose_nothing(spark):

@@ -16,14 +16,14 @@ DAY_US = int(DAY.timestamp()) * 1_000_000
 class Feed:
     """A message folder, its control folder and one insights query."""
 
-    def __init__(self, spark, lateness=0):
+    def __init__(self, spark, lateness=0, disorder=0):
         self.spark = spark
         self.root = tempfile.mkdtemp(prefix="feed-")
         self.feed = os.path.join(self.root, "feed")
         self.control = os.path.join(self.root, "control")
         self.sink = os.path.join(self.root, "sink")
         self.ck = os.path.join(self.root, "ck")
-        self.lateness = lateness
+        self.lateness, self.disorder = lateness, disorder
         ensure_control(spark, self.control)
 
     def add(self, rows):
@@ -36,7 +36,7 @@ class Feed:
         ).parquet(self.control)
 
     def run(self):
-        df = sf.stream_window_insights(self.spark, self.feed, self.control, 60, None, self.lateness)
+        df = sf.stream_window_insights(self.spark, self.feed, self.control, 60, None, self.lateness, None, self.disorder)
         run_to_end(start_to_folder(df, self.sink, self.ck))
         out = self.spark.read.schema(df.schema).parquet(self.sink)
         return sorted(
@@ -95,3 +95,29 @@ def test_allowed_lateness_keeps_a_window_open(spark):
     f.tick(5 * 60 + 120)
     got = dict(f.run())
     assert got[5] == 3
+
+
+def test_messages_read_out_of_order_count(spark):
+    session.prepare(spark)
+    f = Feed(spark, disorder=900)
+    for i, minute in enumerate([10, 12, 13, 14, 11]):
+        f.add(users_at([60 * minute], 400 + i))
+        f.run()
+    assert f.run() == []
+    f.tick(60 * 60)
+    assert f.run() == [(m + 1, 1) for m in (10, 11, 12, 13, 14)]
+
+
+def test_counted_and_late_users_are_all_users(spark):
+    """Files in any order: each accepted user is in a window or in the late table."""
+    session.prepare(spark)
+    f = Feed(spark, disorder=900)
+    delays = [1, 200, 30, 1, 90, 1]
+    for i, minute in enumerate([3, 9, 1, 7, 12, 5]):
+        f.add(users_at([60 * minute, 60 * minute + 50], 500 + 10 * i, publish_delay=delays[i]))
+        f.run()
+    f.tick(2 * 60 * 60)
+    counted = sum(n for _, n in f.run())
+    late = sf.stream_late_users(spark, f.feed)
+    run_to_end(start_to_folder(late, f.root + "/late", f.root + "/late-ck"))
+    assert counted + spark.read.parquet(f.root + "/late").count() == 12 and 0 < counted < 12
