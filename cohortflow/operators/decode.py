@@ -328,3 +328,15 @@ def responses_to_messages(responses: DataFrame) -> DataFrame:
     return picked.where(F.col("_results").isNotNull()).select(
         "response_id", F.col("fetched_at").alias("event_time"), F.encode("_results", "UTF-8").alias("value")
     )
+
+
+def responses_as_feed(responses: DataFrame) -> DataFrame:
+    """Messages of :func:`responses_to_messages` with the columns of a feed: the
+    response's id and, for both times, when it was fetched."""
+    return responses_to_messages(responses).select(
+        F.col("response_id").alias("message_id"),
+        F.col("event_time").alias("publish_time"),
+        "event_time",
+        F.lit(None).cast("string").alias("ordering_key"),
+        "value",
+    )

@@ -49,6 +49,20 @@ def window_insights(messages: DataFrame, seconds: float = 60) -> DataFrame:
     return insights_from_stats(message_stats(messages), seconds_to_micros(seconds))
 
 
+def late_windows(messages: DataFrame, seconds: float = 60) -> DataFrame:
+    """Windows that hold a late user: one whose window had ended when the
+    message was published.  ``streamed_customers`` counts the others; the
+    insights columns cover all users of the window."""
+    stats = message_stats(messages, ["publish_time"])
+    end = window_end("event_time", seconds_to_micros(seconds))
+    on_time = F.when(end > F.col("publish_time"), F.col("n")).otherwise(0)
+    sums = [F.sum(c).alias(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")]
+    windows = stats.groupBy(end.alias("timestamp")).agg(F.sum(on_time).alias("streamed_customers"), *sums)
+    return windows.where("streamed_customers < n").select(
+        "timestamp", "streamed_customers", *_insights_columns(*(F.col(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")))
+    )
+
+
 def window_count(messages: DataFrame, seconds: float = 60) -> DataFrame:
     return window_insights(messages, seconds).select("timestamp", "Number_of_customer")
 

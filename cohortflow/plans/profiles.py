@@ -60,18 +60,8 @@ def run_publish_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producer: each successful response (status 200, non-empty
     ``results`` array) becomes one message holding its results array, appended
     to a message folder.  Error and malformed responses are skipped."""
-    messages = dec.responses_to_messages(_responses(spark, data_dir))
     folder = os.path.join(session.run_dir(spark, "producer"), "messages")
-    publish_messages(
-        messages.select(
-            F.col("response_id").alias("message_id"),
-            F.col("event_time").alias("publish_time"),
-            "event_time",
-            F.lit(None).cast("string").alias("ordering_key"),
-            "value",
-        ),
-        folder,
-    )
+    publish_messages(dec.responses_as_feed(_responses(spark, data_dir)), folder)
     return spark.read.schema(MESSAGE).parquet(folder).select(
         F.col("message_id").alias("response_id"), "event_time", "value"
     )

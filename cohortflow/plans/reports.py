@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import session
 from ..operators import reports as rep
 from ..operators.dedupe import dedupe_insights_table
-from ..operators.insights import window_insights
+from ..operators.insights import late_windows, window_insights
 from ..sources.sinks import (
     append_insights,
     create_insights_table,
@@ -19,6 +19,7 @@ from ..sources.sinks import (
     read_delimited_insights,
 )
 from ..sources.tables import read_messages, scan_insights, table_path
+from ..sources.versions import rewrite_table
 from .feed import BACKFILL_MINUTE_INSIGHTS_SQL
 
 
@@ -80,10 +81,22 @@ def _new_table(spark: SparkSession, job: str) -> str:
     )
 
 
+def _stored_insights(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A named table with the stored insights rows."""
+    table = _new_table(spark, job)
+    append_insights(_insights(spark, data_dir), table)
+    return table
+
+
+def remove_repeats(spark: SparkSession, table: str) -> None:
+    """Rewrite an insights table without exact repeats."""
+    rewrite_table(spark, table, dedupe_insights_table)
+
+
 def run_dedupe_insights_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the insights table without exact repeats into a new table."""
-    table = _new_table(spark, "dedupe-insights")
-    append_insights(dedupe_insights_table(_insights(spark, data_dir)), table)
+    """Load the stored insights into a table and rewrite it without exact repeats."""
+    table = _stored_insights(spark, data_dir, "dedupe-insights")
+    remove_repeats(spark, table)
     return spark.table(table)
 
 
@@ -107,23 +120,37 @@ def run_scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_export_insights_delimited(spark, data_dir)
 
 
+def merge_backfill(spark: SparkSession, messages: DataFrame, table: str) -> None:
+    """Recompute insights from ``messages`` and put them in place of the rows of
+    their span in an insights table.
+
+    The recomputed rows are staged first, so the span bounds and the merge
+    read a small table instead of recomputing it."""
+    recomputed = session.materialize(window_insights(messages, 60))
+    rewrite_table(spark, table, lambda rows: rep.replace_span(rows, recomputed))
+
+
 def run_upsert_backfill_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute insights from the stored messages and merge them into a
-    copy of the insights table, replacing the recomputed span.
-
-    The recomputed rows are staged in the run folder first, so the span
-    bounds and the merge read a small table instead of recomputing it; the
-    merged table is written as a new table, since a table cannot be
-    rewritten from a read of itself."""
-    existing = _insights(spark, data_dir)
-    staged = os.path.join(session.run_dir(spark, "recomputed-insights"), "minute_insights")
-    window_insights(read_messages(spark, table_path(data_dir, "messages")), 60).write.parquet(staged)
-    recomputed = scan_insights(spark, staged)
-    table = _new_table(spark, "merge-insights")
-    append_insights(rep.replace_span(existing, recomputed), table)
+    """Load the stored insights into a table and merge a backfill of the stored
+    messages into it."""
+    table = _stored_insights(spark, data_dir, "merge-insights")
+    merge_backfill(spark, read_messages(spark, table_path(data_dir, "messages")), table)
     return spark.table(table)
 
 
+def correct_late_windows(spark: SparkSession, messages: DataFrame, table: str) -> DataFrame:
+    """Repair an insights table that a stream has written for ``messages``.
+
+    The stream drops users that arrive after their window; here their windows
+    are recomputed with all users, and replace or join the table's rows.  All
+    other rows stay, and a second repair changes nothing.  Returns the
+    corrected rows with the users that had been counted."""
+    corrected = session.materialize(late_windows(messages))
+    rows = corrected.drop("streamed_customers")
+    rewrite_table(spark, table, lambda old: old.join(rows, "timestamp", "left_anti").unionByName(rows))
+    return corrected
+
+
 # --- DuckDB statements restating the jobs above, used to check them -------
 
 _MINUTE = "CAST(minute(\"timestamp\" AT TIME ZONE 'UTC') AS INTEGER)"

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import session
+from ..operators.decode import responses_as_feed
 from ..plans.feed_sql import ACCEPTED_USERS_CTE
-from ..schemas import INSIGHTS_COLUMNS, MESSAGE, REJECT
-from ..sources.sinks import create_insights_table
-from ..sources.tables import table_path
+from ..plans.reports import correct_late_windows
+from ..schemas import API_RESPONSE, INSIGHTS_COLUMNS, MESSAGE, REJECT
+from ..sources.sinks import append_insights, create_insights_table, publish_messages
+from ..sources.tables import read_messages, scan_insights, table_path
 from . import feed as sf
 from .runner import (
     ONE_PASS,
@@ -294,6 +296,60 @@ def _run_main(run: FeedRun, table: str, lateness_seconds: float) -> DataFrame:
     return run.spark.table(table)
 
 
+def run_correct_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then repair its table: the windows that miss late
+    users, with the users counted before."""
+    run = streamed(spark, data_dir, "correct-late")
+    table = _insights_table(spark, run)
+    _run_main(run, table, 0)
+    return correct_late_windows(spark, read_messages(spark, table_path(data_dir, "messages")), table)
+
+
+def start_api_to_insights(
+    spark: SparkSession, responses: str, feed: str, table: str, work_dir: str, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """The whole run: stored API responses become messages of the ``feed``
+    folder, and the main job turns these into rows of the insights ``table``.
+
+    ``responses`` is a folder of response files.  Responses that the producer
+    accepts are sent once each: the checkpoint below ``work_dir`` knows the
+    files it has read, and a message that is sent again after a failure has
+    the same id and counts once.  See :func:`start_minute_insights`.
+    """
+    session.prepare(spark)
+    source = spark.readStream.schema(API_RESPONSE).parquet(responses)
+    writer = responses_as_feed(source).writeStream.foreachBatch(lambda batch, _: publish_messages(batch, feed))
+    writer = writer.option("checkpointLocation", os.path.join(work_dir, "checkpoints", "responses"))
+    # The feed has its schema before the first message arrives.
+    publish_messages(spark.createDataFrame([], MESSAGE), feed)
+    with stream_settings(spark):
+        sending = writer.trigger(**(trigger or ONE_PASS)).start()
+    if trigger is None or trigger == ONE_PASS:
+        run_to_end(sending)
+    return [sending, *start_minute_insights(spark, feed, table, work_dir, trigger=trigger)]
+
+
+def api_to_insights(spark: SparkSession, responses: str, feed: str, table: str, work_dir: str) -> None:
+    """Run :func:`start_api_to_insights` to the end of the responses and close
+    all windows.  Another call with the same places adds what is new."""
+    for query in start_api_to_insights(spark, responses, feed, table, work_dir):
+        run_to_end(query)
+    request_drain(spark, feed, os.path.join(work_dir, "control"), 60)
+    for query in start_minute_insights(spark, feed, table, work_dir):
+        run_to_end(query)
+
+
+def run_api_to_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From stored API responses to a table that holds the stored insights."""
+    session.prepare(spark)
+    run = FeedRun(spark, session.run_dir(spark, "api-to-insights"), "")
+    table = _insights_table(spark, run)
+    append_insights(scan_insights(spark, table_path(data_dir, "minute_insights")), table)
+    responses = stream_path(table_path(data_dir, "api_responses"))
+    api_to_insights(spark, responses, os.path.join(run.root, "feed"), table, run.root)
+    return spark.table(table)
+
+
 def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Feed the main job one publish-time slice at a time; after some slices
     the job is stopped at an arbitrary moment (possibly inside a batch) and
@@ -331,6 +387,34 @@ def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int =
 
 # --- DuckDB statements of what each stream's sink holds at the end --------
 
+CORRECT_LATE_WINDOWS_SQL = f"""
+WITH {ACCEPTED_USERS_CTE}
+SELECT to_timestamp(minute_end_s) AS "timestamp",
+  count(*) FILTER (WHERE minute_end_s * 1000000 > epoch_us(publish_time)) AS streamed_customers,
+  count(*) AS "Number_of_customer",
+  count(*) FILTER (WHERE gender = 'male') AS number_of_male,
+  count(*) - count(*) FILTER (WHERE gender = 'male') AS number_of_female,
+  avg(age) AS avg_customer_age, avg(reg_age) AS avg_customer_registred_age
+FROM users GROUP BY minute_end_s HAVING streamed_customers < count(*)
+"""
+
+# Payloads are decoded from the responses as from messages.
+API_TO_INSIGHTS_SQL = f"""
+WITH messages AS (
+  SELECT DISTINCT ON (response_id) response_id AS message_id, fetched_at AS publish_time, fetched_at AS event_time,
+    encode(CAST(json_extract(body, '$.results') AS VARCHAR)) AS value
+  FROM api_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.results') = 'ARRAY'
+),
+{ACCEPTED_USERS_CTE}
+SELECT * FROM minute_insights
+UNION ALL
+SELECT to_timestamp(minute_end_s), count(*), count(*) FILTER (WHERE gender = 'male'),
+  count(*) - count(*) FILTER (WHERE gender = 'male'), avg(age), avg(reg_age)
+FROM users GROUP BY minute_end_s
+"""
+
 _ON_TIME = "minute_end_s * 1000000 > epoch_us(publish_time)"
 
 _INSIGHTS_AGG = """

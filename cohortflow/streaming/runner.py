@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import seconds_to_micros, window_start
 from ..schemas import MESSAGE
+from ..sources.versions import append_batches
 from .feed import CONTROL, DISORDER_SECONDS, STREAM_SETTINGS
 
 # Trigger of a query that takes all input at hand and stops.
@@ -61,12 +62,22 @@ def start_to_folder(
 
 
 def start_to_table(
-    df: DataFrame, table: str, checkpoint: str, mode: str = "append", trigger: dict | None = None
+    df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start ``df`` into a table, as :func:`start_to_folder` does into a folder."""
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**(trigger or ONE_PASS))
+    """Start ``df`` into a table, as :func:`start_to_folder` does into a folder.
+
+    Every batch that holds rows makes a new version of the table (see
+    :mod:`..sources.versions`), so that other jobs can write to it too.  That
+    suits tables whose size follows time rather than traffic.
+    """
+    writer = (
+        df.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append_batches(table, checkpoint))
+        .trigger(**(trigger or ONE_PASS))
+    )
     with stream_settings(df.sparkSession):
-        return writer.toTable(table)
+        return writer.start()
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
