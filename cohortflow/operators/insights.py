@@ -23,7 +23,8 @@ from .decode import accepted_users, message_stats
 from .series import next_in_order, running_sum, trailing_sum
 
 
-def _insights_columns(n: Column, male: Column, sum_age: Column, sum_reg: Column) -> list[Column]:
+def insights_columns(n: Column, male: Column, sum_age: Column, sum_reg: Column) -> list[Column]:
+    """The five columns beside the timestamp, from a window's sums."""
     return [
         n.alias("Number_of_customer"),
         male.alias("number_of_male"),
@@ -41,7 +42,7 @@ def insights_from_stats(stats: DataFrame, size_us: int, time_col: str = "event_t
         F.sum("sum_age").alias("_a"),
         F.sum("sum_reg_age").alias("_r"),
     )
-    return g.select("timestamp", *_insights_columns(F.col("_n"), F.col("_m"), F.col("_a"), F.col("_r")))
+    return g.select("timestamp", *insights_columns(F.col("_n"), F.col("_m"), F.col("_a"), F.col("_r")))
 
 
 def window_insights(messages: DataFrame, seconds: float = 60) -> DataFrame:
@@ -59,7 +60,7 @@ def late_windows(messages: DataFrame, seconds: float = 60) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")]
     windows = stats.groupBy(end.alias("timestamp")).agg(F.sum(on_time).alias("streamed_customers"), *sums)
     return windows.where("streamed_customers < n").select(
-        "timestamp", "streamed_customers", *_insights_columns(*(F.col(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")))
+        "timestamp", "streamed_customers", *insights_columns(*(F.col(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")))
     )
 
 
@@ -124,7 +125,7 @@ def sliding_insights(messages: DataFrame, size_seconds: float = 300, slide_secon
         F.sum("sum_age").alias("_a"),
         F.sum("sum_reg_age").alias("_r"),
     )
-    return g.select("timestamp", *_insights_columns(F.col("_n"), F.col("_m"), F.col("_a"), F.col("_r")))
+    return g.select("timestamp", *insights_columns(F.col("_n"), F.col("_m"), F.col("_a"), F.col("_r")))
 
 
 def segment_insights(

@@ -16,6 +16,7 @@ from ..operators import insights as ins
 from ..operators.dedupe import dedupe_messages
 from ..operators.forecast import forecast_last_day
 from ..operators.records import flat_user_columns, message_null_rates
+from ..operators.visits import session_lengths
 from ..schemas import MESSAGE, REJECT, USER
 from ..sources.sinks import append_insights, append_parquet, create_insights_table, publish_messages
 from ..sources.tables import read_messages, table_path
@@ -442,3 +443,24 @@ SELECT to_timestamp(end_s) AS "timestamp", messages, rejected, rejected::DOUBLE
 FROM tr
 WHERE rejected >= 5 AND rejected::DOUBLE / messages >= 3 * coalesce(CASE WHEN pm > 0 THEN pr::DOUBLE / pm END, 0.0)
 """
+
+
+def run_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person and day, the time between the first and the last appearance
+    in the broker feed and the app feed together."""
+    session.prepare(spark)
+    broker, app = (
+        dec.accepted_users(read_messages(spark, table_path(data_dir, name))).select("uuid", "event_time")
+        for name in ("messages", "app_messages")
+    )
+    return session_lengths(broker.union(app))
+
+
+SESSION_LENGTHS_SQL = f"""
+WITH broker AS (WITH {ACCEPTED_USERS_CTE} SELECT uuid, event_time FROM users),
+app AS (WITH messages AS (SELECT * FROM app_messages), {ACCEPTED_USERS_CTE} SELECT uuid, event_time FROM users)
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, uuid, count(*) AS appearances,
+  min(event_time) AS first_seen, max(event_time) AS last_seen,
+  (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS span_seconds
+FROM (SELECT * FROM broker UNION ALL SELECT * FROM app) WHERE uuid IS NOT NULL GROUP BY ALL
+"""

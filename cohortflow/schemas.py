@@ -114,6 +114,17 @@ INSIGHTS = _struct(
     ("avg_customer_registred_age", T.DoubleType()),
 )
 
+# Insights of two feeds together, with the users of the second one.
+COMBINED_INSIGHTS = T.StructType([*INSIGHTS.fields, T.StructField("app_customers", _L, True)])
+
+# Visits: appearances of a person with no long break between them.
+VISIT = _struct(
+    ("uuid", _S), ("visit_start", T.TimestampType()), ("last_seen", T.TimestampType()), ("appearances", _L)
+)
+
+# Messages and rejected messages of an arrival hour.
+REJECT_HOUR = _struct(("timestamp", T.TimestampType()), ("messages", _L), ("rejected", _L))
+
 # Reject table rows: message-level rejects carry a null position.
 REJECT = _struct(
     ("message_id", _L),

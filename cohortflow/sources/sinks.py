@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ..schemas import INSIGHTS, INSIGHTS_COLUMNS, MESSAGE
 
@@ -28,24 +29,26 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
-def create_insights_table(
-    spark: SparkSession, database: str, table: str, location: str, database_location: str | None = None
+def create_table(
+    spark: SparkSession, database: str, table: str, schema: StructType, location: str, database_location: str | None = None
 ) -> str:
-    """Create the database and the insights table if missing.
-
-    The table is a Parquet table at ``location`` with the six fixed columns,
-    names kept exactly (capital ``N``, spelling ``registred``).  Returns the
-    qualified table name.
-    """
+    """Create the database and a Parquet table at ``location`` if missing;
+    returns the qualified table name."""
     db, tb = _check_name(database), _check_name(table)
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{db}`.`{tb}` ({_ddl(INSIGHTS)}) USING parquet LOCATION '{location}'"
-    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{tb}` ({_ddl(schema)}) USING parquet LOCATION '{location}'")
     return f"`{db}`.`{tb}`"
 
 
+def create_insights_table(
+    spark: SparkSession, database: str, table: str, location: str, database_location: str | None = None
+) -> str:
+    """Create the insights table if missing, with its six fixed columns, names
+    kept exactly (capital ``N``, spelling ``registred``)."""
+    return create_table(spark, database, table, INSIGHTS, location, database_location)
+
+
 def append_insights(df: DataFrame, table: str) -> None:
     """Append rows to the insights table.  The append has no key: rows are
     never updated or removed, and appending the same rows twice stores them

@@ -62,18 +62,31 @@ def rewrite_table(
             return
 
 
-def append_batches(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
-    """A sink for ``foreachBatch`` that adds each batch of a stream to
-    ``table`` once.  The stream is known by its checkpoint."""
+def change_by_batches(
+    table: str, checkpoint: str, change: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A sink for ``foreachBatch`` that applies each batch of a stream to
+    ``table`` once: the new rows are ``change`` of the present ones and the
+    batch.  The stream is known by its checkpoint."""
     stream = hashlib.md5(checkpoint.encode()).hexdigest()
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if added_batches(spark, table).get(stream, -1) >= batch_id:
             return
         batch = batch.persist()
         if not batch.isEmpty():
-            rewrite_table(spark, table, lambda rows: rows.unionByName(batch), {stream: batch_id})
+            rewrite_table(spark, table, lambda rows: change(rows, batch), {stream: batch_id})
         batch.unpersist()
 
-    return append
+    return apply
+
+
+def added(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Keep all rows and add the batch."""
+    return rows.unionByName(batch)
+
+
+def replaced(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Put rows of the batch in place of those with the same keys."""
+    return lambda rows, batch: rows.join(batch, list(keys), "left_anti").unionByName(batch)

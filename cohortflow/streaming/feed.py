@@ -24,6 +24,7 @@ removal keyed by (message id, window) is bounded by the same watermark.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from pyspark.sql import types as T
 
 from ..functions.time import floor_micros, seconds_to_micros, shift
 from ..operators.decode import classify_rejects, parse_messages, reject_entries, rejects_from_parsed, user_sums
-from ..schemas import MESSAGE, NARROW_USER
+from ..operators.insights import insights_columns
+from ..schemas import INSIGHTS, MESSAGE, NARROW_USER, REJECT_HOUR
 
 # Control rows carry only a publish time; a drain writes one.
 CONTROL = T.StructType([T.StructField("publish_time", T.TimestampType(), True)])
@@ -54,6 +56,10 @@ STREAM_SETTINGS = {
 }
 
 
+# With these, a window waits for the slowest of several clocks.
+SLOWEST_CLOCK = STREAM_SETTINGS | {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+
+
 def read_feed(spark: SparkSession, feed: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """A message folder as an unbounded stream with the declared schema, or a
     stream with these columns as it is (from a broker, say).
@@ -197,6 +203,68 @@ def insights_of(
     )
 
 
+def combined_insights(
+    spark: SparkSession,
+    feeds: Sequence[str | DataFrame],
+    control: str,
+    size_seconds: float = 60,
+    lateness_seconds: float = 0,
+    files_per_batch: int | None = None,
+    disorder_seconds: float = DISORDER_SECONDS,
+) -> DataFrame:
+    """Insights of two feeds together; ``app_customers`` counts the users of
+    the second one.
+
+    Each feed has a clock of its own, and a window closes when both have
+    passed it (start the stream with ``SLOWEST_CLOCK``).  While a feed pauses,
+    or until it delivers after a start, windows wait for it; a drain closes
+    them.  The
+    watermark of the data itself is never behind its feed's clock for long:
+    its rows bear the ends of their windows, and drains reach it too.
+    """
+    size_us, lateness_us = seconds_to_micros(size_seconds), seconds_to_micros(lateness_seconds)
+    rows = []
+    for number, feed in enumerate(feeds):
+        messages = read_feed(spark, feed, files_per_batch)
+        parsed = parse_messages(messages, NARROW_USER, ["publish_time"])
+        sums = parsed.select(
+            F.lit(number).alias("feed"), "message_id", "publish_time",
+            window_ends(F.col("event_time"), size_us, size_us)[0].alias("timestamp"),
+            *user_sums(F.col("users"), F.col("reason").isNull()),
+        )
+        on_time = sums.where(F.col("timestamp") > shift("publish_time", -lateness_us))
+        drains = read_control(spark, control).select(F.lit(number).alias("feed"), F.col("publish_time").alias("timestamp"))
+        rows.append(on_time.unionByName(drains, allowMissingColumns=True).withWatermark("timestamp", "0 seconds"))
+        rows.append(_clock(with_clock(messages, control), lateness_us + seconds_to_micros(disorder_seconds)))
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    windows = both.dropDuplicates(["feed", "message_id", "timestamp"]).groupBy("timestamp").agg(
+        *(F.sum(c).alias(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")),
+        F.sum(F.when(F.col("feed") == 1, F.col("n")).otherwise(0)).alias("app_customers"),
+    )
+    columns = insights_columns(*(F.col(c) for c in ("n", "n_male", "sum_age", "sum_reg_age")))
+    return windows.where("n > 0").select("timestamp", *columns, "app_customers")
+
+
+def accepted_appearances(spark: SparkSession, feed: str | DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """``uuid`` and ``event_time`` of every accepted user of a feed, whenever
+    they arrive; each message counts once."""
+    messages = parse_messages(distinct_feed(spark, feed, files_per_batch), NARROW_USER)
+    users = messages.withColumn("timestamp", F.col("event_time"))
+    return _accepted_in_windows(users).select(F.col("user.login.uuid").alias("uuid"), F.col("timestamp").alias("event_time"))
+
+
+def stream_reject_hours(
+    spark: SparkSession, feed: str | DataFrame, control: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Messages and rejected messages of each arrival hour, once it is over."""
+    messages = read_feed(spark, feed, files_per_batch)
+    parsed = parse_messages(messages, NARROW_USER, ["publish_time"])
+    rejected = F.size(reject_entries(F.col("reason"), F.col("users"))) > 0
+    arrived = parsed.select("message_id", "publish_time", F.col("publish_time").alias("event_time"), rejected.alias("bad"))
+    hours = windowed(arrived, with_clock(messages, control), 3600).groupBy("timestamp")
+    return hours.agg(F.count("message_id").alias("messages"), F.count_if("bad").alias("rejected"))
+
+
 # Parsed messages as staged by :func:`stream_parsed`.
 PARSED = T.StructType(
     [
@@ -385,54 +453,69 @@ def stream_rejects(spark: SparkSession, feed: str | DataFrame, files_per_batch:
     return rejects.dropDuplicates(["message_id", "position"])
 
 
-def stream_alerts(
-    spark: SparkSession,
-    closed_windows: str,
-    factor: float = 3.0,
-    minimum: int = 10,
-    lookback_windows: int = 60,
-    size_seconds: float = 60,
-) -> DataFrame:
-    """Alerts over a folder of closed insights windows, read as a stream.
+def with_windows_before(spark: SparkSession, closed: str, schema: T.StructType, counts: Sequence[str], size_seconds: float, before: int) -> DataFrame:
+    """Closed windows, read as a stream from a folder, with the sums over the
+    ``before`` windows before each: every column ``c`` of ``counts`` comes with
+    ``before_c``.
 
-    Each closed window contributes its count to its own row and to the
-    baseline of the ``lookback_windows`` windows after it.  A window's row is
-    emitted once the stream of closed windows has passed it, so its own
-    count and every earlier contribution are in.
+    Each window contributes to its own row and to the sums of the windows
+    after it.  A row is emitted once the stream of closed windows has passed
+    it, so that its own counts and every earlier contribution are in.
     """
-    from ..schemas import INSIGHTS
-
     size_us = seconds_to_micros(size_seconds)
-    windows = spark.readStream.schema(INSIGHTS).parquet(closed_windows).select("timestamp", "Number_of_customer")
     targets = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.lit(lookback_windows).cast("long")),
+        F.sequence(F.lit(0).cast("long"), F.lit(before).cast("long")),
         lambda k: F.struct(
-            F.timestamp_micros(F.unix_micros("timestamp") + k * F.lit(size_us)).alias("target"),
-            (k == 0).alias("own"),
+            F.timestamp_micros(F.unix_micros("timestamp") + k * F.lit(size_us)).alias("target"), (k == 0).alias("own")
         ),
     )
-    data = (
-        windows.select("Number_of_customer", F.explode(targets).alias("t"))
-        .select(F.col("t.target").alias("target"), F.col("t.own").alias("own"), "Number_of_customer")
-        .withWatermark("target", _DATA_DELAY)
-    )
+    windows = spark.readStream.schema(schema).parquet(closed)
+    data = windows.select(*counts, F.inline(targets)).withWatermark("target", _DATA_DELAY)
     clock = (
-        spark.readStream.schema(INSIGHTS)
-        .parquet(closed_windows)
+        spark.readStream.schema(schema)
+        .parquet(closed)
         .select(F.col("timestamp").alias("target"))
         .withWatermark("target", "0 seconds")
         .where(F.col("target").isNull())
     )
-    both = data.unionByName(clock, allowMissingColumns=True)
-    g = both.groupBy("target").agg(
-        F.sum(F.when(F.col("own"), F.col("Number_of_customer"))).alias("_own"),
-        F.sum(F.when(~F.col("own"), F.col("Number_of_customer"))).alias("_prev"),
+    sums = data.unionByName(clock, allowMissingColumns=True).groupBy("target").agg(
+        *(F.sum(F.when(F.col("own"), F.col(c))).alias(c) for c in counts),
+        *(F.coalesce(F.sum(F.when(~F.col("own"), F.col(c))), F.lit(0)).alias(f"before_{c}") for c in counts),
     )
-    baseline = F.coalesce(F.col("_prev"), F.lit(0)).cast("double") / F.lit(float(lookback_windows))
-    return g.select(
-        F.col("target").alias("timestamp"), F.col("_own").alias("Number_of_customer"), baseline.alias("baseline")
-    ).where(
-        F.col("Number_of_customer").isNotNull()
-        & (F.col("Number_of_customer") >= minimum)
-        & (F.col("Number_of_customer") >= F.lit(factor) * F.col("baseline"))
+    return sums.where(F.col(counts[0]).isNotNull()).withColumnRenamed("target", "timestamp")
+
+
+def stream_alerts(
+    spark: SparkSession,
+    closed_windows: str,
+    factor: float = 3.0,
+    minimum: int = 10,
+    lookback_windows: int = 60,
+    size_seconds: float = 60,
+) -> DataFrame:
+    """Alerts over a folder of closed insights windows, read as a stream: windows
+    with at least ``minimum`` users and ``factor`` times the mean before them."""
+    users = F.col("Number_of_customer")
+    rows = with_windows_before(spark, closed_windows, INSIGHTS, ["Number_of_customer"], size_seconds, lookback_windows)
+    baseline = F.col("before_Number_of_customer").cast("double") / F.lit(float(lookback_windows))
+    rows = rows.select("timestamp", "Number_of_customer", baseline.alias("baseline"))
+    return rows.where((users >= minimum) & (users >= F.lit(factor) * F.col("baseline")))
+
+
+def stream_reject_alerts(
+    spark: SparkSession, closed_hours: str, factor: int = 3, minimum: int = 5, hours_before: int = 24
+) -> DataFrame:
+    """Alerts over a folder of closed hours: those with at least ``minimum``
+    rejected messages, whose share reaches ``factor`` times that of the hours
+    before.  Hours without any message before them raise none."""
+    rows = with_windows_before(spark, closed_hours, REJECT_HOUR, ["messages", "rejected"], 3600, hours_before)
+    # In whole numbers, so that equality is exact.
+    reached = F.col("rejected") * F.col("before_messages") >= factor * F.col("before_rejected") * F.col("messages")
+    rows = rows.where((F.col("before_messages") > 0) & (F.col("rejected") >= minimum) & reached)
+    return rows.select(
+        "timestamp",
+        "messages",
+        "rejected",
+        (F.col("rejected") / F.col("messages")).alias("share"),
+        (F.col("before_rejected") / F.col("before_messages")).alias("baseline_share"),
     )

@@ -19,14 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import session
 from ..operators.decode import responses_as_feed
-from ..plans.feed_sql import ACCEPTED_USERS_CTE
+from ..plans.feed_sql import ACCEPTED_USERS_CTE, DECODED_USERS_CTE
 from ..plans.reports import correct_late_windows
-from ..schemas import API_RESPONSE, INSIGHTS_COLUMNS, MESSAGE, REJECT
-from ..sources.sinks import append_insights, create_insights_table, publish_messages
+from ..operators.visits import BREAK_SECONDS, with_late_users
+from ..schemas import API_RESPONSE, COMBINED_INSIGHTS, MESSAGE, REJECT, VISIT
+from ..sources.sinks import append_insights, create_insights_table, create_table, publish_messages
 from ..sources.tables import read_messages, scan_insights, table_path
+from ..sources.versions import replaced
 from . import feed as sf
 from .runner import (
     ONE_PASS,
+    close_until,
+    drain_time,
     ensure_control,
     replay_slice,
     request_drain,
@@ -67,10 +71,10 @@ def stream_path(table: str) -> str:
     return f"{table[:-1]}[{table[-1]}]"
 
 
-def streamed(spark: SparkSession, data_dir: str, job: str) -> FeedRun:
-    """A new run over the stored messages of ``data_dir``."""
+def streamed(spark: SparkSession, data_dir: str, job: str, feed: str = "messages") -> FeedRun:
+    """A new run over a stored feed of ``data_dir``."""
     session.prepare(spark)
-    run = FeedRun(spark, session.run_dir(spark, job), stream_path(table_path(data_dir, "messages")))
+    run = FeedRun(spark, session.run_dir(spark, job), stream_path(table_path(data_dir, feed)))
     ensure_control(spark, run.control)
     return run
 
@@ -198,38 +202,87 @@ def run_stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_stream_live_window_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live dashboard feed: after every micro-batch, the rows of the windows
-    it changed are written as a new version; the live table is the latest
-    version of each window.  Windows stop changing once closed."""
+    that it changed are replaced in the live table.  Windows stop changing
+    once closed, and readers always meet one version of the table."""
     run = streamed(spark, data_dir, "stream-live")
+    table = _insights_table(spark, run)
     df = sf.stream_window_insights(spark, run.feed, run.control, 60)
-    versions = run.sink("live_versions")
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(versions, f"batch_id={batch_id}")
-        )
-
-    def start():
-        writer = (
-            df.writeStream.outputMode("update")
-            .option("checkpointLocation", run.checkpoint("live"))
-            .foreachBatch(write_version)
-            .trigger(availableNow=True)
-        )
-        with stream_settings(spark):
-            return writer.start()
+    def start() -> StreamingQuery:
+        return start_to_table(df, table, run.checkpoint("live"), mode="update", change=replaced("timestamp"))
 
     run_to_end(start())
     request_drain(spark, run.feed, run.control, 60)
     run_to_end(start())
-    return latest_versions(spark, versions)
+    return spark.table(table)
 
 
-def latest_versions(spark: SparkSession, versions: str) -> DataFrame:
-    """The live table: the newest version of each window's row."""
-    rows = spark.read.parquet(versions)
-    latest = F.max_by(F.struct(*INSIGHTS_COLUMNS[1:]), F.col("batch_id"))
-    return rows.groupBy("timestamp").agg(latest.alias("r")).select("timestamp", "r.*")
+def start_visits(
+    spark: SparkSession, feed: str | DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+    break_seconds: float = BREAK_SECONDS,
+) -> StreamingQuery:
+    """Keep a table of visits current while messages stream in.
+
+    Users who arrive late, in whatever order, correct the stored visits.  Each
+    batch writes the table anew, so take triggers of some minutes at least."""
+    session.prepare(spark)
+    people = sf.accepted_appearances(spark, feed)
+    return start_to_table(
+        people, table, checkpoint, trigger, change=lambda visits, users: with_late_users(visits, users, break_seconds)
+    )
+
+
+def run_stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of people in the app feed: one row per person and visit."""
+    run = streamed(spark, data_dir, "stream-visits", "app_messages")
+    name = f"visits_{uuid.uuid4().hex[:8]}"
+    table = create_table(spark, "cohortflow", name, VISIT, os.path.join(run.root, "visits"), os.path.join(run.root, "db"))
+    run_to_end(start_visits(spark, run.feed, table, run.checkpoint("visits")))
+    return spark.table(table)
+
+
+def run_combined_feeds(
+    spark: SparkSession, feeds: list[str], work_dir: str, files_per_batch: int | None = None, drain: bool = True
+) -> DataFrame:
+    """Stream two feeds into one insights table in ``work_dir`` and, at their
+    end, close all windows.  Another call goes on where this one stopped."""
+    run = FeedRun(session.prepare(spark), work_dir, "")
+    ensure_control(spark, run.control)
+    df = sf.combined_insights(spark, feeds, run.control, files_per_batch=files_per_batch)
+
+    def run_once() -> None:
+        query = start_to_folder(df, run.sink("insights"), run.checkpoint("insights"), settings=sf.SLOWEST_CLOCK)
+        run_to_end(query)
+
+    run_once()
+    if drain:
+        ends = [t for t in (drain_time(spark, feed, 60, None, 0) for feed in feeds) if t is not None]
+        if ends:
+            close_until(spark, run.control, max(ends))
+            run_once()
+    return read_sink(spark, run.sink("insights"), COMBINED_INSIGHTS)
+
+
+def run_stream_combined_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insights of the broker feed and the app feed together."""
+    feeds = [stream_path(table_path(data_dir, name)) for name in ("messages", "app_messages")]
+    return run_combined_feeds(spark, feeds, session.run_dir(spark, "stream-combined"))
+
+
+def run_stream_reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which the app feed holds far more rejected messages than in the
+    day before, each reported once; the rejects go to a quarantine table."""
+    run = streamed(spark, data_dir, "stream-reject-alerts", "app_messages")
+    run_to_end(start_to_folder(sf.stream_rejects(spark, run.feed), run.sink("quarantine"), run.checkpoint("quarantine")))
+    hours = sf.stream_reject_hours(spark, run.feed, run.control)
+    run_to_end(start_to_folder(hours, run.sink("hours"), run.checkpoint("hours")))
+    latest = spark.read.schema(MESSAGE).parquet(run.feed).agg(F.max(F.unix_micros("publish_time"))).first()[0]
+    if latest is not None:
+        close_until(spark, run.control, latest + (3600 + sf.DISORDER_SECONDS) * 1_000_000)
+        run_to_end(start_to_folder(hours, run.sink("hours"), run.checkpoint("hours")))
+    alerts = sf.stream_reject_alerts(spark, run.sink("hours"))
+    run_to_end(start_to_folder(alerts, run.sink("alerts"), run.checkpoint("alerts")))
+    return read_sink(spark, run.sink("alerts"), alerts.schema)
 
 
 def run_stream_minute_insights(spark: SparkSession, data_dir: str, lateness_seconds: float = 0) -> DataFrame:
@@ -387,6 +440,59 @@ def run_stream_resume_after_stop(spark: SparkSession, data_dir: str, seed: int =
 
 # --- DuckDB statements of what each stream's sink holds at the end --------
 
+def _feed_users(feed: str) -> str:
+    """Accepted users of another table of messages."""
+    return f"WITH messages AS (SELECT * FROM {feed}), {ACCEPTED_USERS_CTE}"
+
+
+STREAM_VISITS_SQL = f"""
+{_feed_users("app_messages")},
+breaks AS (
+  SELECT uuid, event_time,
+    epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY uuid ORDER BY event_time)) AS pause
+  FROM users WHERE uuid IS NOT NULL
+),
+visits AS (
+  SELECT *, count(*) FILTER (pause IS NULL OR pause >= 1800000000)
+    OVER (PARTITION BY uuid ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit
+  FROM breaks
+)
+SELECT uuid, min(event_time) AS visit_start, max(event_time) AS last_seen, count(*) AS appearances
+FROM visits GROUP BY uuid, visit
+"""
+
+STREAM_COMBINED_FEEDS_SQL = f"""
+WITH broker AS ({_feed_users("messages").replace("messages AS (SELECT * FROM messages), ", "")} SELECT *, 0 AS app FROM users),
+app AS ({_feed_users("app_messages")} SELECT *, 1 AS app FROM users),
+users AS (SELECT * FROM broker UNION ALL SELECT * FROM app)
+SELECT to_timestamp(minute_end_s) AS "timestamp", count(*) AS "Number_of_customer",
+  count(*) FILTER (WHERE gender = 'male') AS number_of_male,
+  count(*) - count(*) FILTER (WHERE gender = 'male') AS number_of_female,
+  avg(age) AS avg_customer_age, avg(reg_age) AS avg_customer_registred_age,
+  CAST(sum(app) AS BIGINT) AS app_customers
+FROM users WHERE minute_end_s * 1000000 > epoch_us(publish_time) GROUP BY minute_end_s
+"""
+
+STREAM_REJECT_RATE_ALERTS_SQL = f"""
+WITH messages AS (SELECT * FROM app_messages), {DECODED_USERS_CTE},
+bad AS (
+  SELECT message_id FROM classified WHERE reason IS NOT NULL
+  UNION
+  SELECT message_id FROM decoded WHERE NOT ages_ok
+),
+hours AS (
+  SELECT (epoch_us(publish_time) // 3600000000 + 1) * 3600 AS s, count(*) AS messages,
+    count(bad.message_id) AS rejected
+  FROM classified LEFT JOIN bad USING (message_id) GROUP BY 1
+),
+sums AS (
+  SELECT a.s, a.messages, a.rejected, sum(b.messages) AS bm, sum(b.rejected) AS br
+  FROM hours a JOIN hours b ON b.s >= a.s - 86400 AND b.s < a.s GROUP BY ALL
+)
+SELECT to_timestamp(s) AS "timestamp", messages, rejected, rejected / messages AS share, br / bm AS baseline_share
+FROM sums WHERE rejected >= 5 AND rejected * bm >= 3 * br * messages
+"""
+
 CORRECT_LATE_WINDOWS_SQL = f"""
 WITH {ACCEPTED_USERS_CTE}
 SELECT to_timestamp(minute_end_s) AS "timestamp",

@@ -3,7 +3,7 @@ draining open windows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import seconds_to_micros, window_start
 from ..schemas import MESSAGE
-from ..sources.versions import append_batches
+from ..sources.versions import added, change_by_batches
 from .feed import CONTROL, DISORDER_SECONDS, STREAM_SETTINGS
 
 # Trigger of a query that takes all input at hand and stops.
@@ -46,6 +46,7 @@ def start_to_folder(
     mode: str = "append",
     trigger: dict | None = None,
     fmt: str = "parquet",
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` into a file sink; the sink's log and the checkpoint make
     every micro-batch land exactly once, across restarts.  Without a
@@ -57,23 +58,30 @@ def start_to_folder(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or ONE_PASS))
     )
-    with stream_settings(df.sparkSession):
+    with stream_settings(df.sparkSession, settings):
         return writer.start()
 
 
 def start_to_table(
-    df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    df: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    mode: str = "append",
+    change: Callable[[DataFrame, DataFrame], DataFrame] = added,
 ) -> StreamingQuery:
     """Start ``df`` into a table, as :func:`start_to_folder` does into a folder.
 
-    Every batch that holds rows makes a new version of the table (see
-    :mod:`..sources.versions`), so that other jobs can write to it too.  That
-    suits tables whose size follows time rather than traffic.
+    ``change`` tells how a batch changes the table's rows; by default it is
+    added to them.  Every batch that holds rows makes a new version of the
+    table (see :mod:`..sources.versions`), so that other jobs can write to it
+    too.  That suits tables whose size follows time rather than traffic, and
+    long triggers for others.
     """
     writer = (
-        df.writeStream.outputMode("append")
+        df.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batches(table, checkpoint))
+        .foreachBatch(change_by_batches(table, checkpoint, change))
         .trigger(**(trigger or ONE_PASS))
     )
     with stream_settings(df.sparkSession):
@@ -135,7 +143,11 @@ def request_drain(spark: SparkSession, feed: str, control: str, size_seconds: fl
     """Write the control row that advances the broker clock far enough to
     close every open window; the next run of the query emits them."""
     when = drain_time(spark, feed, size_seconds, slide_seconds, lateness_seconds, disorder_seconds)
-    if when is None:
-        return
+    if when is not None:
+        close_until(spark, control, when)
+
+
+def close_until(spark: SparkSession, control: str, when: int) -> None:
+    """Move the broker clock of a control folder to ``when``, in microseconds."""
     tick = spark.range(1).select(F.timestamp_micros(F.lit(when)).alias("publish_time"))
     tick.write.mode("append").parquet(control)

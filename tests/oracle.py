@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["messages", "api_responses", "profiles", "minute_insights"]
+TABLES = ["messages", "api_responses", "profiles", "minute_insights", "app_messages"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

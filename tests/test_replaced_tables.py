@@ -11,7 +11,7 @@ from cohortflow.plans import reports
 from cohortflow.schemas import INSIGHTS_COLUMNS
 from cohortflow.sources.sinks import append_insights, create_insights_table
 from cohortflow.sources.tables import read_messages, scan_insights, table_path
-from cohortflow.sources.versions import append_batches, rewrite_table
+from cohortflow.sources.versions import added, change_by_batches, rewrite_table
 from cohortflow.streaming import jobs
 from oracle import assert_same, spark_rows
 
@@ -49,7 +49,7 @@ def test_failed_rewrite_leaves_the_table(spark, small_dir, table):
 def test_repeated_batch_is_added_once(spark, small_dir, table):
     rows = scan_insights(spark, table_path(small_dir, "minute_insights")).limit(3)
     append_insights(rows, table)
-    one, other = append_batches(table, "/one"), append_batches(table, "/other")
+    one, other = (change_by_batches(table, checkpoint, added) for checkpoint in ("/one", "/other"))
     for sink, batch_id in ((one, 0), (one, 0), (other, 0), (one, 1), (one, 0), (other, 0)):
         sink(rows, batch_id)
     assert spark.table(table).count() == 12
