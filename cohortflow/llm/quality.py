@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .staging import stage
+from .staging import row_key, stage, without
 
 # Words and their beginnings have the first half of the bins, bigrams the rest.
 HALF = 1 << 20
@@ -234,11 +234,13 @@ def resample(
     if not sample["target"].any() or sample["target"].all():
         return docs
     weight = fit(rows, sample).log_weight
-    scores = stage(rows.select("doc_id", weight(F.col("text")).alias("log_weight")), "weights")
+    row = row_key(docs, doc_id, text)
+    scores = docs.select(row.alias("row"), docs[doc_id].alias("doc_id"), weight(docs[text]).alias("log_weight"))
+    scores = stage(scores, "weights")
     if k is None:
         k = scores.where(F.col("log_weight") > _cut(scores, sample)).count()
     if k >= scores.count():
         return docs
-    keys = scores.select(sampling_key(F.col("log_weight"), F.col("doc_id")).alias("key"))
+    keys = scores.select("row", sampling_key(F.col("log_weight"), F.col("doc_id")).alias("key"))
     least = kth_largest(keys, k) if k > 0 else math.inf
-    return docs.where(sampling_key(weight(F.col(text)), F.col(doc_id)) >= least)
+    return without(docs, row, keys.where(F.col("key") < least).select("row"))
