@@ -26,7 +26,7 @@ def _check_name(name: str) -> str:
 
 
 def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def create_table(
