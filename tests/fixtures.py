@@ -14,16 +14,16 @@ DAY = dt.datetime(2020, 3, 1, tzinfo=dt.timezone.utc)
 
 # (seconds after midnight, gender, age, years registered, country)
 TEN_EVENTS = [
-    (0, "female", 29, 13, "Iran"),
-    (30, "male", 54, 13, "Canada"),
-    (60, "male", 64, 3, "Denmark"),
-    (90, "male", 49, 20, "Ireland"),
-    (120, "male", 49, 20, "Ireland"),
-    (150, "male", 76, 17, "United States"),
-    (180, "female", 55, 13, "Iran"),
-    (210, "male", 71, 14, "Mexico"),
-    (240, "male", 43, 8, "Iran"),
-    (270, "female", 40, 18, "Ukraine"),
+    (0, "female", 29, 13, "Northland"),
+    (30, "male", 54, 13, "Lakeland"),
+    (60, "male", 64, 3, "Dunemark"),
+    (90, "male", 49, 20, "Greenisle"),
+    (120, "male", 49, 20, "Greenisle"),
+    (150, "male", 76, 17, "Midland"),
+    (180, "female", 55, 13, "Northland"),
+    (210, "male", 71, 14, "Sunland"),
+    (240, "male", 43, 8, "Northland"),
+    (270, "female", 40, 18, "Steppeland"),
 ]
 
 

@@ -40,7 +40,7 @@ def test_second_call_goes_on(spark, job):
     for minutes, closed in (((1, 2, 3), 2), ((4, 5), 4), ((), 4)):
         for minute in minutes:
             publish(spark, feed, minute)
-        for query in start_minute_insights(spark, sf.read_feed(spark, feed), table, work, rejects):
+        for query in start_minute_insights(spark, sf.read_feed(spark, feed), table, work, rejects, disorder_seconds=0):
             run_to_end(query)
         spark.catalog.refreshTable(table)
         users, broken = counts(spark, table, rejects)
@@ -51,7 +51,8 @@ def test_second_call_goes_on(spark, job):
 def test_runs_until_stopped(spark, job):
     feed, table, work, rejects = job
     publish(spark, feed, 1)
-    queries = start_minute_insights(spark, feed, table, work, rejects, trigger={"processingTime": "1 second"})
+    trigger = {"processingTime": "1 second"}
+    queries = start_minute_insights(spark, feed, table, work, rejects, trigger=trigger, disorder_seconds=0)
     try:
         publish(spark, feed, 2)
         publish(spark, feed, 3)
