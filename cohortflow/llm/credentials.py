@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .spans import SPANS, span_rows
+from .spans import SPANS, overlap_test, span_rows
 
 # Known forms; the last kind holds what the token test adds.
 FORMS = ("assign", "access", "hex")
@@ -57,10 +57,10 @@ def find_secrets(text: str, tokens: Callable[[str], int], ratio: float) -> list[
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    taken = list(found)
+    taken = overlap_test(found)
     for m in RUN.finditer(text):
         run, (start, end) = m[0], m.span()
-        if KNOWN.fullmatch(run) or any(s < end and start < e for _, s, e in taken):
+        if KNOWN.fullmatch(run) or taken(start, end):
             continue
         if len(run) < ratio * tokens(run):
             found.append(("random", start, end))

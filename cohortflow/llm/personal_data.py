@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .spans import SPANS, span_rows
+from .spans import SPANS, overlap_test, span_rows
 
 # Kinds found by form alone; the last two also need a checksum or context.
 FORMS = ("email", "ip", "card", "phone")
@@ -38,6 +38,10 @@ CONTEXT = {
     "iban": ("iban", "bank", "account", "konto", "compte", "cuenta"),
     "account": ("account", "card", "ssn", "passport", "phone", "tel", "call", "konto", "compte", "cuenta"),
 }
+# They stand alone or in the plural, not inside other words.
+CONTEXT_WORD = {
+    kind: re.compile(rf"(?<![^\W\d_])(?:{'|'.join(words)})s?(?![^\W\d_])", re.IGNORECASE) for kind, words in CONTEXT.items()
+}
 NEAR = 40  # characters before and after a span
 BASE_SCORE = {"iban": 0.8, "account": 0.3}
 CONTEXT_SCORE = 0.3
@@ -93,8 +97,11 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _context_score(text: str, kind: str, start: int, end: int) -> float:
-    near = (text[max(0, start - NEAR) : start] + " " + text[end : end + NEAR]).lower()
-    return BASE_SCORE[kind] + CONTEXT_SCORE * any(word in near for word in CONTEXT[kind])
+    before = CONTEXT_WORD[kind].search(text, max(0, start - NEAR), start)
+    # One more character tells whether the last word goes on.
+    after = CONTEXT_WORD[kind].search(text, end, end + NEAR + 1)
+    near = before is not None or (after is not None and after.end() <= end + NEAR)
+    return BASE_SCORE[kind] + CONTEXT_SCORE * near
 
 
 def find_personal_data(text: str) -> list[tuple[str, int, int]]:
@@ -113,13 +120,10 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             short.append(m.span())
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    taken = list(found)
-    for span in _ibans(text):
-        if _context_score(text, "iban", *span) >= LEAST_SCORE:
-            found.append(("iban", *span))
-            taken.append(found[-1])
+    found += [("iban", *span) for span in _ibans(text) if _context_score(text, "iban", *span) >= LEAST_SCORE]
+    taken = overlap_test(found)
     for start, end in short:
-        if not any(s < end and start < e for _, s, e in taken) and _context_score(text, "account", start, end) >= LEAST_SCORE:
+        if not taken(start, end) and _context_score(text, "account", start, end) >= LEAST_SCORE:
             found.append(("account", start, end))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
