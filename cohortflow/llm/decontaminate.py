@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .staging import copied_if_small, row_key, stage, without
@@ -56,39 +56,71 @@ def _variants() -> list[int]:
 
 
 def benchmark_index(items: DataFrame, item_id: str, text: str, length: int) -> DataFrame:
-    """Items with their size in words, shingles and fingerprint."""
+    """Items with their size in words, the size of their shingles (an item
+    shorter than ``length`` is one shingle), shingles and fingerprint."""
     rows = items.select(F.col(item_id).alias("item_id"), _words(F.col(text)).alias("words")).where("size(words) > 0")
-    rows = rows.select("item_id", F.size("words").alias("n_words"), _shingles(F.col("words"), length).alias("shingles"))
-    rows = rows.withColumn("ordered", F.sort_array("shingles"))
+    rows = rows.select(
+        "item_id", F.size("words").alias("n_words"), F.least(F.size("words"), F.lit(length)).alias("size"),
+        F.sort_array(_shingles(F.col("words"), length)).alias("ordered"),
+    )
     return rows.select(
-        "item_id", "n_words", "shingles", _simhash(F.col("ordered")).alias("fingerprint"), _counted(F.col("ordered")).alias("counted")
+        "item_id", "n_words", "size", "ordered", _simhash(F.col("ordered")).alias("fingerprint"), _counted(F.col("ordered")).alias("counted")
     )
 
 
-def candidate_windows(docs: DataFrame, index: DataFrame, length: int) -> DataFrame:
-    """Windows of ``docs`` (``doc_id``, ``words``) that are as long as an item
-    and share a shingle with one at the same place.
+def rare_shingles(index: DataFrame, similarity: float) -> DataFrame:
+    """The shingles that items are found by: ``item_id``, ``n_words``, ``size``, ``shingle``.
 
-    A window without a common shingle has similarity zero, so this leaves out
-    none that counts.  Items shorter than a shingle are looked up by their own
-    length.
+    A window of the given similarity lacks at most a share of
+    ``1 - similarity`` of an item's shingles.  It thus holds one of any larger
+    choice of them; the choice falls on those that the fewest items have.
     """
-    found = None
-    sizes = [r.size for r in index.select(F.least("n_words", F.lit(length)).alias("size")).distinct().collect()]
-    for size in sorted(sizes):
-        own = index.where(F.least("n_words", F.lit(length)) == size)
-        grams = own.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    each = index.select("item_id", "n_words", "size", F.size("ordered").alias("n"), F.explode("ordered").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("uses"))
+    order = Window.partitionBy("item_id", "n_words").orderBy("uses", "shingle")
+    ranked = each.join(common, "shingle").withColumn("rank", F.row_number().over(order))
+    chosen = ranked.where(F.col("rank") <= F.floor(F.col("n") * (1 - similarity) + 1e-9) + 1)
+    return chosen.select("item_id", "n_words", "size", "shingle").distinct()
+
+
+def candidate_windows(docs: DataFrame, index: DataFrame, length: int, similarity: float) -> DataFrame:
+    """All windows of ``docs`` (``text_id``, ``words``) that are as long as an
+    item and hold one of its rare shingles: ``text_id``, ``item_id``,
+    ``n_words``, ``start`` and the window's sorted shingles, ``ordered``.
+
+    A window belongs to the first such shingle in it, so that each is built
+    once.  A shorter text is one window.  Copies of a text are searched once.
+    """
+    rare = stage(rare_shingles(index, similarity), "rare-shingles")
+    hits = None
+    for size in sorted(r.size for r in rare.select("size").distinct().collect()):
         places = docs.where(F.size("words") >= size).select(
-            "doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("place")
+            "text_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("place")
         )
-        hashed = places.withColumn("shingle", F.xxhash64(F.slice("words", F.col("place") + 1, size)))
-        hits = hashed.join(copied_if_small(stage(grams, "grams")), "shingle")
-        start = F.greatest(F.least(F.col("place") - F.col("offset"), F.size("words") - F.col("n_words")), F.lit(0))
-        windows = hits.select("doc_id", "n_words", start.alias("start"), "words").select(
-            "doc_id", "n_words", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words")
+        hashed = places.select(
+            "text_id", "place", F.size("words").alias("total"), F.xxhash64(F.slice("words", F.col("place") + 1, size)).alias("shingle")
         )
-        found = windows if found is None else found.union(windows)
-    return found if found is None else found.distinct()
+        found = hashed.join(copied_if_small(rare.where(F.col("size") == size)), "shingle").drop("shingle")
+        hits = found if hits is None else hits.union(found)
+    if hits is None:
+        return None
+    before = F.lag("place", 1, -1).over(Window.partitionBy("text_id", "item_id", "n_words").orderBy("place"))
+    within = F.least("n_words", "total")
+    first = F.greatest(F.col("before") + 1, F.col("place") + F.col("size") - within, F.lit(0))
+    spans = hits.distinct().withColumn("before", before).select(
+        "text_id", "item_id", "n_words", first.alias("first"), F.least("place", F.col("total") - within).alias("last"), within.alias("within")
+    )
+    spans = stage(spans.where("first <= last"), "spans")
+    texts = copied_if_small(stage(spans.select("text_id").distinct(), "searched"))
+    passage = F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + F.col("within"))
+    passages = docs.join(texts, "text_id", "left_semi").join(copied_if_small(spans), "text_id")
+    passages = passages.select("text_id", "item_id", "n_words", "first", "last", "within", passage.alias("words"))
+    passages = passages.dropDuplicates(["text_id", "item_id", "n_words", "first"])
+    # Written first, so that shingles aren't hashed again for every window.
+    hashed = stage(passages.withColumn("shingles", _shingles(F.col("words"), length)).drop("words"), "passages")
+    starts = hashed.select("*", F.explode(F.sequence("first", "last")).alias("start"))
+    shingles = F.slice("shingles", F.col("start") - F.col("first") + 1, F.greatest(F.col("within") - length + 1, F.lit(1)))
+    return starts.select("text_id", "item_id", "n_words", "start", F.sort_array(shingles).alias("ordered"))
 
 
 def find_leaks(
@@ -107,38 +139,39 @@ def find_leaks(
     ``n_words``, and its ``similarity``: the weighted Jaccard similarity of
     ``length``-word shingles, where a shingle weighs as often as it occurs.
 
-    Windows are as long as an item.  Their SimHash fingerprints are looked up
-    in blocks of bits: fingerprints within ``RADIUS`` bits have at least one
-    block that differs in no more than ``SLACK`` bits, and the index holds all
-    such variants.  The exact similarity then decides.
+    Every window that is as long as an item and holds one of its rare shingles
+    gets a SimHash fingerprint, which is looked up in blocks of bits:
+    fingerprints within ``RADIUS`` bits have at least one block that differs in
+    no more than ``SLACK`` bits, and the index holds all such variants.  The
+    exact similarity then decides.  Order doesn't matter: a window may hold the
+    parts of an item in another order.
 
     Null and empty texts, documents and items alike, match nothing.  Rows that
     repeat an id are reported once, by their best window.
     """
     index = stage(benchmark_index(items, item_id, item_text, length), "benchmark")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words"))
-    windows = candidate_windows(rows, index, length)
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(whole)).alias("text_id"), _words(whole).alias("words"))
+    windows = candidate_windows(rows.drop("doc_id"), index, length, similarity)
     if windows is None:
         return docs.sparkSession.createDataFrame([], _leak_schema(docs, doc_id, items, item_id))
-    windows = windows.select("doc_id", "n_words", "start", F.sort_array(_shingles(F.col("words"), length)).alias("ordered"))
-    windows = windows.select(
-        "doc_id", "n_words", "start", _simhash(F.col("ordered")).alias("seen"), _counted(F.col("ordered")).alias("found")
-    )
+    place = ["text_id", "item_id", "n_words", "start"]
+    windows = stage(windows.select(*place, _simhash(F.col("ordered")).alias("seen"), _counted(F.col("ordered")).alias("found")), "windows")
     looked_up = index.select("*", F.posexplode(_blocks(F.col("fingerprint"))).alias("block", "own"))
     looked_up = looked_up.withColumn("mask", F.explode(F.array(*map(F.lit, _variants()))))
     looked_up = looked_up.withColumn("bits", F.col("own").bitwiseXOR(F.col("mask")))
     keys = looked_up.select("item_id", "n_words", "block", "bits", "fingerprint")
-    windows = stage(windows, "windows")
-    asked = windows.select("doc_id", "n_words", "start", "seen", F.posexplode(_blocks(F.col("seen"))).alias("block", "bits"))
-    near = asked.join(keys, ["n_words", "block", "bits"])
-    near = near.where(F.bit_count(F.col("seen").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-    pairs = near.select("doc_id", "n_words", "start", "seen", "item_id").distinct()
-    both = pairs.join(windows, ["doc_id", "n_words", "start", "seen"]).join(index.select("item_id", "n_words", "counted"), ["item_id", "n_words"])
+    asked = windows.select(*place, "seen", F.posexplode(_blocks(F.col("seen"))).alias("block", "bits"))
+    near = asked.join(keys, ["item_id", "n_words", "block", "bits"])
+    near = near.where(F.bit_count(F.col("seen").bitwiseXOR(F.col("fingerprint"))) <= RADIUS).select(*place).distinct()
+    both = near.join(windows, place).join(index.select("item_id", "n_words", "counted"), ["item_id", "n_words"])
     common = F.size(F.array_intersect("found", "counted"))
     alike = common / (F.size("found") + F.size("counted") - common)
     best = F.max(F.struct(F.col("similarity"), -F.col("start"), "n_words")).alias("best")
     scored = both.withColumn("similarity", alike).where(F.col("similarity") >= similarity)
-    return scored.groupBy("doc_id", "item_id").agg(best).select(
+    scored = stage(scored.groupBy("text_id", "item_id").agg(best), "leaks")
+    leaks = rows.select("doc_id", "text_id").join(copied_if_small(scored), "text_id")
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).select(
         "doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.n_words", "best.similarity"
     )
 

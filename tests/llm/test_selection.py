@@ -42,11 +42,27 @@ def test_leaks(spark, sample_docs, odd_docs, no_docs, small_dir):
     found = {(r.doc_id, r.item_id): r.similarity for r in decontaminate.find_leaks(docs, items).collect()}
     assert (300002, first.item_id) in want and (300003, first.item_id) not in found
     assert found.keys() == want.keys()
-    assert all(found[k] == pytest.approx(want[k], abs=0.1) for k in want)
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
     assert decontaminate.find_leaks(no_docs, items).count() == 0
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_in_another_order(spark):
+    """An item whose halves stand in swapped order is still most of a window."""
+    item = [f"part{i}" for i in range(56)]
+    around = [f"other{i}" for i in range(80)]
+    texts = [
+        " ".join(around + item[28:] + item[:28] + around),
+        " ".join(item[28:] + item[:28]),
+        " ".join(around + item[20:] + around + item[:20]),
+        " ".join(around + item[:52]),
+    ]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, "an item of four")], "item_id long, text string")
+    found = {r.doc_id: (r.start, r.n_words, round(r.similarity, 3)) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {0: (80, 56, 0.857), 1: (0, 56, 0.857), 3: (76, 56, 0.857), None: (80, 56, 0.857)}
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     kept = {r.doc_id for r in quality.resample(docs, labels.where("doc_id % 3 != 0")).select("doc_id").collect()}
