@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -15,6 +17,8 @@ BITS = 64
 # Seed of the pivots, and how many there are.
 PIVOT_SEED = 20
 PIVOTS = 12
+# Equal blocks of bits that two fingerprints are looked up by.
+SHARED = 3
 
 
 def text_fingerprint(text: str, words: int = 3) -> int:
@@ -54,39 +58,48 @@ def _pivots() -> list[int]:
     return np.random.default_rng(PIVOT_SEED).integers(-(2**63), 2**63 - 1, PIVOTS).tolist()
 
 
+def _signed(bits: int) -> int:
+    """The 64-bit number with these bits."""
+    return (bits + 2**63) % 2**64 - 2**63
+
+
 def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Pairs of distinct ``fingerprint`` values that differ in at most ``radius`` bits.
 
     The pivot table holds each fingerprint's Hamming distances to fixed
     reference fingerprints.  Those of two linked fingerprints differ by at
-    most ``radius`` in every coordinate, so a pair is looked up by the cell of
-    its first coordinate, discarded by the largest difference in the others,
-    and only then compared bit by bit.  To keep cells small at any number of
-    fingerprints, the look-up also asks for one equal block of bits out of
-    ``radius + 1``, of which linked fingerprints share at least one.
+    most ``radius`` in every coordinate, so a pair is discarded by the largest
+    difference, and only then compared bit by bit.
+
+    Fingerprints meet if ``SHARED`` blocks of bits are equal, out of ``SHARED +
+    radius``: linked ones differ in at most ``radius`` blocks.  With half of
+    the bits in a key, few others meet, however many fingerprints there are.
+    A pair counts at the first blocks that it shares alone.
     """
     near = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(p))).cast("byte").alias(f"d{i}") for i, p in enumerate(_pivots())]
-    edges = np.linspace(0, BITS, radius + 2).astype(int).tolist()
-    blocks = F.array(
-        *(
-            F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-            for low, high in zip(edges, edges[1:], strict=False)
+    edges = np.linspace(0, BITS, SHARED + radius + 1).astype(int).tolist()
+    masks = [_signed((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:], strict=False)]
+    keys = [
+        F.struct(
+            F.lit(sum(1 << b for b in chosen)).alias("blocks"),
+            F.lit((2 << chosen[-1]) - 1).alias("up_to"),
+            F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(masks[b] for b in chosen)))).alias("bits"),
         )
-    )
-    table = prints.select("fingerprint", *near).select("*", F.posexplode(blocks).alias("block", "bits"))
-    table = table.withColumn("cell", F.floor(F.col("d0") / (radius + 1)))
+        for chosen in combinations(range(len(masks)), SHARED)
+    ]
+    table = prints.select("fingerprint", *near).select("*", F.inline(F.array(*keys)))
     left, right = (table.select(*(F.col(c).alias(f"{side}_{c}") for c in table.columns)) for side in ("a", "b"))
-    right = right.withColumn("probe", F.explode(F.array("b_cell", F.col("b_cell") + 1)))
     apart = F.greatest(*(F.abs(F.col(f"a_d{i}") - F.col(f"b_d{i}")) for i in range(PIVOTS)))
-    bits = F.bit_count(F.col("a_fingerprint").bitwiseXOR(F.col("b_fingerprint")))
+    differ = F.col("a_fingerprint").bitwiseXOR(F.col("b_fingerprint"))
+    equal = sum(F.when(differ.bitwiseAND(F.lit(m)) == 0, 1 << b).otherwise(0) for b, m in enumerate(masks))
     pairs = left.join(
         right,
-        (F.col("a_block") == F.col("b_block"))
+        (F.col("a_blocks") == F.col("b_blocks"))
         & (F.col("a_bits") == F.col("b_bits"))
-        & (F.col("a_cell") == F.col("probe"))
-        & ((F.col("a_cell") != F.col("b_cell")) | (F.col("a_fingerprint") < F.col("b_fingerprint")))
+        & (F.col("a_fingerprint") < F.col("b_fingerprint"))
         & (apart <= radius)
-        & (bits <= radius),
+        & (F.bit_count(differ) <= radius)
+        & (equal.bitwiseAND(F.col("a_up_to")) == F.col("a_blocks")),
     )
     return pairs.select("a_fingerprint", "b_fingerprint")
 
