@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .staging import BROADCAST_ROWS, copied_if_small, stage
 
-SHINGLE = 8  # characters
+SHINGLE = 5  # characters
 SIMILARITY = 0.8
 # Minima per line, and how many of them make a band.  Lines of similarity 0.8
 # share a band with a probability of 99.7 %.
@@ -72,17 +72,23 @@ def _shingle_set(line: Column) -> Column:
     return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(found))
 
 
+def _agree(one: Column, other: Column) -> Column:
+    """Whether two signatures agree in ``LEAST_EQUAL`` minima; similar lines
+    rarely agree in fewer."""
+    return sum(F.when(one[i] == other[i], 1).otherwise(0) for i in range(MINIMA)) >= LEAST_EQUAL
+
+
+def _joined_twice(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``table`` for both lines of each pair (``a``, ``b``)."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(*(F.col(c).alias(side if c == "line_id" else f"{c}_{side}") for c in table.columns)), side)
+    return pairs
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose lines have a Jaccard similarity
-    of ``SIMILARITY`` or more, by all their shingles.
-
-    Pairs that agree in fewer than ``LEAST_EQUAL`` minima are left out before:
-    similar lines rarely do.
-    """
-    first, second = (texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in ("a", "b"))
-    both = pairs.join(first, F.col("a") == F.col("line_id_a")).join(second, F.col("b") == F.col("line_id_b"))
-    equal = sum(F.when(F.col("minima_a")[i] == F.col("minima_b")[i], 1).otherwise(0) for i in range(MINIMA))
-    sets = both.where(equal >= LEAST_EQUAL).select(
+    of ``SIMILARITY`` or more, by all their shingles."""
+    sets = _joined_twice(pairs, texts).select(
         "a", "b", _shingle_set(F.col("line_a")).alias("set_a"), _shingle_set(F.col("line_b")).alias("set_b")
     )
     union = F.size(F.array_union("set_a", "set_b"))
@@ -98,28 +104,35 @@ def near_groups(lines: DataFrame) -> DataFrame:
     a single line of its bucket, another one in every band; this joins most of
     a large group without all its pairs.  Then lines in one bucket that are
     still in different components are compared with each other, so that no
-    similar pair in a bucket is missed.
+    similar pair in a bucket is missed.  Signatures are compared before lines
+    are fetched.
     """
-    keys = band_keys(signatures(lines)).repartition("key")
+    signed = stage(signatures(lines), "signatures")
+    keys = band_keys(signed).repartition("key")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stage(keys.join(shared.select("key"), "key"), "buckets")
     ids = stage(buckets.select("line_id").distinct(), "line-ids")
     texts = stage(lines.select("line_id", "line").join(copied_if_small(ids), "line_id").distinct(), "lines")
-    texts = stage(texts.join(signatures(texts), "line_id"), "signed-lines")
     centres = buckets.groupBy("key").agg(F.min_by("line_id", F.xxhash64("line_id", "key")).alias("centre"))
     spokes = buckets.join(centres, "key").where("line_id != centre")
     spokes = spokes.select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b"))
     spokes = stage(spokes.distinct(), "spokes")
-    links = similar_pairs(spokes, texts)
+    promising = _joined_twice(spokes, signed).where(_agree(F.col("minima_a"), F.col("minima_b")))
+    links = similar_pairs(promising.select("a", "b"), texts)
 
     joined = connected_components(links).withColumnRenamed("node", "line_id")
     labelled = buckets.join(joined, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    labelled = stage(labelled.join(mixed.where("least != most").select("key"), "key"), "mixed")
+    labelled = labelled.join(mixed.where("least != most").select("key"), "key")
+    labelled = stage(labelled.join(signed, "line_id"), "mixed")
     left, right = (
-        labelled.select("key", F.col("line_id").alias(side), F.col("component").alias(f"of_{side}")) for side in ("a", "b")
+        labelled.select(
+            "key", F.col("line_id").alias(side), F.col("component").alias(f"of_{side}"), F.col("minima").alias(f"minima_{side}")
+        )
+        for side in ("a", "b")
     )
-    rest = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
+    apart = left.join(right, "key").where("a < b and of_a != of_b").where(_agree(F.col("minima_a"), F.col("minima_b")))
+    rest = apart.select("a", "b").distinct()
     rest = rest.join(spokes, ["a", "b"], "left_anti")
     return connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "line_id")
 

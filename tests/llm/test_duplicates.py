@@ -77,7 +77,7 @@ def test_near_duplicates(spark, sample_docs, odd_docs, no_docs):
 
 
 def _shingles(line):
-    return {line[i : i + 8] for i in range(max(len(line) - 7, 1))}
+    return {line[i : i + 5] for i in range(max(len(line) - 4, 1))}
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +114,31 @@ def test_repeated_lines(edited_lines, odd_docs, no_docs):
     odd = line_dedup.remove_repeated_lines(odd_docs)
     assert odd.columns == [*odd_docs.columns, "n_dropped"] and odd.count() == odd_docs.count()
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
+
+
+def test_footers_that_differ_in_a_year(spark):
+    """Short lines with one changed digit are versions of one line."""
+    footer = "Copyright {} Example Press, all rights reserved worldwide."
+    docs = spark.createDataFrame([(y, f"own line {y * 7919}\n{footer.format(2020 + y)}") for y in range(3)], "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: 0, 1: 1, 2: 1}
+
+
+@pytest.mark.parametrize("length", [45, 70, 600])
+def test_share_of_similar_lines_found(spark, length):
+    """Of pairs just above the limit of similarity, at least nine in ten are joined."""
+    rng = random.Random(length)
+    lines, pairs = [], []
+    while len(pairs) < 300:
+        line = "".join(rng.choice("abcdefghijklmnop    ") for _ in range(length)).strip()
+        copy = line
+        for _ in range(max(length // 60, 1)):
+            at = rng.randrange(len(line))
+            copy = copy[:at] + "Z" + copy[at + 1 :]
+        one, other = _shingles(line), _shingles(copy)
+        if 0.8 <= len(one & other) / len(one | other) < 0.9:
+            pairs.append((len(lines), len(lines) + 1))
+            lines += [line, copy]
+    rows = spark.createDataFrame([(str(i).encode(), t) for i, t in enumerate(lines)], "line_id binary, line string")
+    of = {int(bytes(r.line_id)): bytes(r.component) for r in line_dedup.near_groups(rows).collect()}
+    found = sum(a in of and of[a] == of.get(b) for a, b in pairs)
+    assert found >= 0.9 * len(pairs)
