@@ -72,10 +72,24 @@ def _shingle_set(line: Column) -> Column:
     return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.array_distinct(found))
 
 
-def _agree(one: Column, other: Column) -> Column:
-    """Whether two signatures agree in ``LEAST_EQUAL`` minima; similar lines
-    rarely agree in fewer."""
-    return sum(F.when(one[i] == other[i], 1).otherwise(0) for i in range(MINIMA)) >= LEAST_EQUAL
+def _sketch(minima: Column) -> list[Column]:
+    """A byte of each minimum, eight to a number, to compare signatures by.
+
+    Different minima may share their byte, so that a few pairs too many pass,
+    but none too few.
+    """
+    byte = [F.shiftright(minima[i], 8).bitwiseAND(F.lit(255)).cast("long") for i in range(MINIMA)]
+    return [
+        sum((F.shiftleft(byte[low + j], 8 * j) for j in range(1, 8)), byte[low]).alias(f"s{low // 8}") for low in range(0, MINIMA, 8)
+    ]
+
+
+def _agree() -> Column:
+    """Whether the sketches of lines ``a`` and ``b`` agree in ``LEAST_EQUAL``
+    minima; similar lines rarely agree in fewer."""
+    differ = [F.col(f"s{n}_a").bitwiseXOR(F.col(f"s{n}_b")) for n in range(MINIMA // 8)]
+    same = [F.when(F.shiftrightunsigned(d, 8 * j).bitwiseAND(F.lit(255)) == 0, 1).otherwise(0) for d in differ for j in range(8)]
+    return sum(same[1:], same[0]) >= LEAST_EQUAL
 
 
 def _joined_twice(pairs: DataFrame, table: DataFrame) -> DataFrame:
@@ -117,21 +131,20 @@ def near_groups(lines: DataFrame) -> DataFrame:
     spokes = buckets.join(centres, "key").where("line_id != centre")
     spokes = spokes.select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b"))
     spokes = stage(spokes.distinct(), "spokes")
-    promising = _joined_twice(spokes, signed).where(_agree(F.col("minima_a"), F.col("minima_b")))
+    sketches = signed.select("line_id", *_sketch(F.col("minima")))
+    promising = _joined_twice(spokes, sketches).where(_agree())
     links = similar_pairs(promising.select("a", "b"), texts)
 
     joined = connected_components(links).withColumnRenamed("node", "line_id")
     labelled = buckets.join(joined, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     labelled = labelled.join(mixed.where("least != most").select("key"), "key")
-    labelled = stage(labelled.join(signed, "line_id"), "mixed")
+    labelled = stage(labelled.join(sketches, "line_id"), "mixed")
     left, right = (
-        labelled.select(
-            "key", F.col("line_id").alias(side), F.col("component").alias(f"of_{side}"), F.col("minima").alias(f"minima_{side}")
-        )
+        labelled.select("key", F.col("line_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("component", *sketches.columns[1:])))
         for side in ("a", "b")
     )
-    apart = left.join(right, "key").where("a < b and of_a != of_b").where(_agree(F.col("minima_a"), F.col("minima_b")))
+    apart = left.join(right, "key").where("a < b and component_a != component_b").where(_agree())
     rest = apart.select("a", "b").distinct()
     rest = rest.join(spokes, ["a", "b"], "left_anti")
     return connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "line_id")
