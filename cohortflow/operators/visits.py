@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import lag_seconds, seconds_to_micros, utc_day, window_start
+from ..session import materialize
 
 # A visit ends after so long without an appearance.
 BREAK_SECONDS = 1800
 
 
-def appearances(users: DataFrame, break_seconds: float = BREAK_SECONDS) -> DataFrame:
+def appearances(users: DataFrame, break_seconds: float = BREAK_SECONDS, *more: Column) -> DataFrame:
     """Appearances of people (``uuid``, ``event_time``) as short visits, one for
-    each person and stretch of ``break_seconds``.
+    each person and stretch of ``break_seconds``, with ``more`` aggregates.
 
     Two appearances in a stretch are less than a break apart.  A person who is
     there all the time has few rows then, which combine before the shuffle.
@@ -21,7 +22,7 @@ def appearances(users: DataFrame, break_seconds: float = BREAK_SECONDS) -> DataF
     stretch = window_start("event_time", seconds_to_micros(break_seconds))
     rows = users.where(F.col("uuid").isNotNull()).groupBy("uuid", stretch.alias("stretch"))
     return rows.agg(
-        F.min("event_time").alias("visit_start"), F.max("event_time").alias("last_seen"), F.count("*").alias("appearances")
+        F.min("event_time").alias("visit_start"), F.max("event_time").alias("last_seen"), F.count("*").alias("appearances"), *more
     ).drop("stretch")
 
 
@@ -57,3 +58,31 @@ def session_lengths(users: DataFrame) -> DataFrame:
         F.count("*").alias("appearances"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
     )
     return rows.withColumn("span_seconds", lag_seconds("last_seen", "first_seen"))
+
+
+def engagement_by_audience(users: DataFrame, break_seconds: float = BREAK_SECONDS) -> DataFrame:
+    """People, visits and returning people by country, gender and age band.
+
+    A person belongs to the audience of their latest appearance; of several at
+    one time, the one with the greatest ``message_id`` and ``position`` counts.
+    Who appears on at least two UTC days has returned.
+    """
+    latest = F.max(F.struct("event_time", "message_id", "position", "country", "gender", "age")).alias("latest")
+    short = materialize(appearances(users, break_seconds, latest))
+    length = F.unix_micros("last_seen") - F.unix_micros("visit_start")
+    visits = joined_visits(short.drop("latest"), break_seconds).groupBy("uuid").agg(
+        F.count("*").alias("visits"),
+        F.sum("appearances").alias("appearances"),
+        F.sum(length).alias("length"),
+        (utc_day(F.min("visit_start")) < utc_day(F.max("last_seen"))).alias("returning"),
+    )
+    people = short.groupBy("uuid").agg(F.max("latest").alias("latest")).join(visits, "uuid")
+    age_band = (F.floor(F.col("latest.age") / 10) * 10).cast("long")
+    audience = people.groupBy(F.col("latest.country").alias("country"), F.col("latest.gender").alias("gender"), age_band.alias("age_band"))
+    return audience.agg(
+        F.count("*").alias("people"),
+        F.sum("visits").alias("visits"),
+        F.sum("appearances").alias("appearances"),
+        (F.sum("length") / F.sum("visits") / 1e6).alias("avg_visit_seconds"),
+        F.count_if("returning").alias("returning_people"),
+    )
