@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import secrets
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import returning
 from ..operators.decode import accepted_users
+from ..operators.pseudonyms import pseudonymise
 from ..operators.visits import engagement_by_audience
+from ..sources.sinks import publish_messages
 from ..sources.tables import read_messages, table_path
 from .feed_sql import ACCEPTED_USERS_CTE
 
@@ -48,6 +52,30 @@ def run_predict_returning_people(spark: SparkSession, data_dir: str) -> DataFram
     return predict_returning_people(users, os.path.join(session.run_dir(spark, "returning-people"), "model"))
 
 
+def pseudonymise_feeds(feeds: dict[str, DataFrame], folder: str, key: bytes) -> dict[str, str]:
+    """Write a copy without personal data of each named feed to its own message
+    folder below ``folder``, which streams can read; returns the folders.
+
+    Keep the ``key`` secret: it ties logins to pseudonyms.  Copies made with
+    one key agree in their pseudonyms, whenever they are made.
+    """
+    copies = {name: os.path.join(folder, name) for name in feeds}
+    for name, messages in feeds.items():
+        session.prepare(messages.sparkSession)
+        publish_messages(pseudonymise(messages, key), copies[name])
+    return copies
+
+
+def run_pseudonymise_feeds(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Copies of the broker feed and the app feed for analysts; with a new,
+    random key if none is given, so that nobody can tie them to logins."""
+    feeds = {name: read_messages(spark, table_path(data_dir, name)) for name in ("messages", "app_messages")}
+    copies = pseudonymise_feeds(feeds, session.run_dir(spark, "pseudonyms"), key or secrets.token_bytes(32))
+    return reduce(DataFrame.unionByName, [
+        read_messages(spark, path).select(F.lit(name).alias("source"), "*") for name, path in copies.items()
+    ])
+
+
 ENGAGEMENT_BY_AUDIENCE_SQL = f"""
 WITH messages AS (SELECT * FROM app_messages), {ACCEPTED_USERS_CTE},
 breaks AS (
