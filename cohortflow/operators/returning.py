@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import lag_seconds
+from ..session import materialize
 
 AHEAD = dt.timedelta(days=1)
 # Appearances in so many last days are counted apart.
@@ -39,14 +42,28 @@ def activity(users: DataFrame, at: dt.datetime) -> DataFrame:
     return people.where("appearances > 0").withColumn("often", F.log1p("appearances"))
 
 
-def fit_returning(users: DataFrame, at: dt.datetime) -> PipelineModel:
-    """Learn from the last day before ``at`` who returns; later users have no
-    influence."""
-    past = activity(users.where(F.col("event_time") < F.lit(at)), at - AHEAD)
-    examples = past.select(*FEATURES, F.col("returned").cast("double").alias("label"))
-    assumed = users.sparkSession.createDataFrame(ASSUMED, examples.schema)
+def _fit(examples: DataFrame, features: list[str]) -> PipelineModel:
+    assumed = examples.sparkSession.createDataFrame(ASSUMED, examples.schema)
     model = LogisticRegression(regParam=1e-3)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), model]).fit(examples.union(assumed))
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), model]).fit(examples.union(assumed))
+
+
+def fit_returning(users: DataFrame, at: dt.datetime, days: int = 7) -> PipelineModel:
+    """Learn from each of the last ``days`` (two or more) before ``at`` who
+    returns on it; later users have no influence.
+
+    A model of all features is tried on the last of these days.  Unless it ranks
+    people better there, how often they appeared is the only feature.
+    """
+    before = users.where(F.col("event_time") < F.lit(at))
+    label = F.col("returned").cast("double").alias("label")
+    last, *earlier = (activity(before, at - n * AHEAD).select(*FEATURES, label) for n in range(1, days + 1))
+    past = materialize(reduce(DataFrame.unionByName, earlier))
+    last = materialize(last)
+    tried = ["often"], FEATURES
+    ranking = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    simple, full = (ranking.evaluate(_fit(past, features).transform(last)) for features in tried)
+    return _fit(past.union(last), tried[full > simple])
 
 
 def score_returning(users: DataFrame, at: dt.datetime, model: PipelineModel) -> DataFrame:
