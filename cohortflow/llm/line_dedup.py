@@ -99,10 +99,16 @@ def _joined_twice(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose lines have a Jaccard similarity
-    of ``SIMILARITY`` or more, by all their shingles."""
-    sets = _joined_twice(pairs, texts).select(
+    of ``SIMILARITY`` or more, by all their shingles.
+
+    ``lines`` are read for their texts again, of which only those in a pair are
+    moved."""
+    pairs = stage(pairs, "pairs")
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
+    texts = lines.select("line_id", "line").join(copied_if_small(ids), "line_id").distinct()
+    sets = _joined_twice(pairs, stage(texts, "lines")).select(
         "a", "b", _shingle_set(F.col("line_a")).alias("set_a"), _shingle_set(F.col("line_b")).alias("set_b")
     )
     union = F.size(F.array_union("set_a", "set_b"))
@@ -125,15 +131,13 @@ def near_groups(lines: DataFrame) -> DataFrame:
     keys = band_keys(signed).repartition("key")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stage(keys.join(shared.select("key"), "key"), "buckets")
-    ids = stage(buckets.select("line_id").distinct(), "line-ids")
-    texts = stage(lines.select("line_id", "line").join(copied_if_small(ids), "line_id").distinct(), "lines")
     centres = buckets.groupBy("key").agg(F.min_by("line_id", F.xxhash64("line_id", "key")).alias("centre"))
     spokes = buckets.join(centres, "key").where("line_id != centre")
     spokes = spokes.select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b"))
     spokes = stage(spokes.distinct(), "spokes")
     sketches = signed.select("line_id", *_sketch(F.col("minima")))
     promising = _joined_twice(spokes, sketches).where(_agree())
-    links = similar_pairs(promising.select("a", "b"), texts)
+    links = similar_pairs(promising.select("a", "b"), lines)
 
     joined = connected_components(links).withColumnRenamed("node", "line_id")
     labelled = buckets.join(joined, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
@@ -147,7 +151,7 @@ def near_groups(lines: DataFrame) -> DataFrame:
     apart = left.join(right, "key").where("a < b and component_a != component_b").where(_agree())
     rest = apart.select("a", "b").distinct()
     rest = rest.join(spokes, ["a", "b"], "left_anti")
-    return connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "line_id")
+    return connected_components(links.union(similar_pairs(rest, lines))).withColumnRenamed("node", "line_id")
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
