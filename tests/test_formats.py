@@ -1,4 +1,7 @@
-"""Structure of payloads, and users recovered from the quarantine."""
+"""Structure of payloads, and users recovered from the quarantine.
+
+Broken records and odd ages below are made up for the tests.
+"""
 
 import json
 import os

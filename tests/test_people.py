@@ -28,15 +28,12 @@ def _pairs_in_order(rows, score):
     for row in ranked.orderBy(score).collect():
         won += row["yes"] * (below + row["no"] / 2)
         below, yes = below + row["no"], yes + row["yes"]
-    return won / (below * yes), yes, below
+    return won / (below * yes)
 
 
 def test_score_finds_returning_people(spark, medium_dir):
     rows = people.run_predict_returning_people(spark, medium_dir).cache()
-    by_score, yes, no = _pairs_in_order(rows, "return_score")
-    by_count = _pairs_in_order(rows, "appearances")[0]
-    print("pairs in order", by_score, by_count, yes, no)
-    assert by_score >= by_count - 0.02
+    assert _pairs_in_order(rows, "return_score") >= _pairs_in_order(rows, "appearances") - 0.02
 
 
 def _seen(spark, rows):

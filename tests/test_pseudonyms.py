@@ -1,4 +1,4 @@
-"""Copies of feeds without personal data."""
+"""Copies of feeds without personal data; the people in them are made up."""
 
 import json
 import os
