@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from cohortflow.llm import components, exact_dedup, line_dedup, simhash
+from cohortflow.llm import components, exact_dedup, line_dedup, simhash, staging
 
 
 def _components(nodes, linked):
@@ -76,6 +76,14 @@ def test_near_duplicates(spark, sample_docs, odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_fingerprint_keys_are_not_copied_to_all_tasks(spark):
+    """Each fingerprint has many keys, so a table that looks small may not be."""
+    prints = staging.stage(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"), "fingerprints")
+    linked = simhash.linked_fingerprints(prints, 3)
+    linked.collect()
+    assert "BroadcastExchange" not in linked._jdf.queryExecution().executedPlan().toString()
+
+
 def _shingles(line):
     return {line[i : i + 5] for i in range(max(len(line) - 4, 1))}
 
