@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,6 +16,9 @@ from .decode import STRICT_JSON, element_types, results_array, valid_envelope
 
 LOGIN = T.StructType([T.StructField("login", T.StructType([T.StructField("uuid", T.StringType())]))])
 SPACE = " \t\r\n"
+# Logins that JSON text holds as they are, or with escaped characters; others,
+# such as numbers, may be written in several ways.
+PLAIN = re.compile(r"(?=.*[A-DF-Za-df-z])[A-Za-z0-9_-]+")
 
 
 def _after(text: str, at: int, skipped: str = SPACE) -> int:
@@ -66,6 +70,14 @@ def _cut(text: Column, uuid: str) -> Column:
     return cut(text)
 
 
+def _may_hold(text: Column, named: Column, uuid: str) -> Column:
+    """Whether JSON text can have the login in it at all.  Few texts do, and
+    only those need to be parsed."""
+    if not PLAIN.fullmatch(uuid):
+        return F.lit(True)
+    return named | text.cast("string").rlike(r"\\u00[2-7]")
+
+
 def _marked(rows: DataFrame, users: Column, raw: Column, uuid: str, other: Column | None = None) -> DataFrame:
     """Rows with the person's users (``_removed``), those of others (``_left``)
     and whether the row holds the person at all (``_affected``)."""
@@ -86,7 +98,8 @@ def mark_messages(messages: DataFrame, uuid: str) -> DataFrame:
     can't be decoded, by its bytes."""
     users = parse_users(payload_text(F.col("value")), LOGIN)
     named = F.col("value").contains(F.lit(uuid.encode()))
-    return _marked(messages, users, named, uuid, F.col("ordering_key") == uuid)
+    ordered = F.col("ordering_key") == uuid
+    return _marked(messages, F.when(ordered | _may_hold(F.col("value"), named, uuid), users), named, uuid, ordered)
 
 
 def mark_responses(responses: DataFrame, uuid: str) -> DataFrame:
@@ -98,8 +111,9 @@ def mark_responses(responses: DataFrame, uuid: str) -> DataFrame:
         is_object = F.coalesce(entry["type"], F.lit("OBJECT")).startswith("OBJECT") & entry["element"].startswith("{")
         return F.when(is_object, F.from_json(entry["element"], LOGIN, STRICT_JSON))
 
-    users = F.transform(entries, user)
-    return _marked(responses, F.when(valid_envelope(F.lit(200), body), users), body.contains(uuid), uuid)
+    users = F.when(valid_envelope(F.lit(200), body), F.transform(entries, user))
+    named = body.contains(uuid)
+    return _marked(responses, F.when(_may_hold(body, named, uuid), users), named, uuid)
 
 
 def mark_profiles(profiles: DataFrame, uuid: str) -> DataFrame:

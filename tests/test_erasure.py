@@ -2,7 +2,7 @@
 
 import json
 
-from cohortflow.operators.erasure import cut_user
+from cohortflow.operators.erasure import cut_user, mark_messages
 from cohortflow.plans import erasure
 
 PERSON, OTHER = "made-up-1", "made-up-2"
@@ -71,3 +71,13 @@ def test_other_users_keep_every_character():
     assert cut_user(f"[{other},null,{person}]", PERSON) == f"[{other},null]"
     body = '{{"results": [{}], "info": {{"seed": 1e3, "results": []}}}}'
     assert cut_user(body.format(f"{other}, {person}"), PERSON) == body.format(other)
+
+
+def test_only_texts_that_may_hold_the_person_are_parsed(spark):
+    """A login may be written with escapes; a text without it counts no users."""
+    logins = [PERSON, PERSON.replace("m", "\\u006d"), OTHER]
+    rows = [(n, None, f'[{{"login": {{"uuid": "{u}"}}}}]'.encode()) for n, u in enumerate(logins)]
+    rows.append((3, PERSON, rows[2][2]))
+    marked = mark_messages(spark.createDataFrame(rows, "message_id long, ordering_key string, value binary"), PERSON)
+    found = marked.orderBy("message_id").select("_removed", "_left", "_affected").collect()
+    assert found == [(1, 0, True), (1, 0, True), (0, 0, False), (0, 1, True)]
