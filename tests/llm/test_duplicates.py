@@ -131,6 +131,16 @@ def test_footers_that_differ_in_a_year(spark):
     assert {r.doc_id: r.n_dropped for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: 0, 1: 1, 2: 1}
 
 
+def test_unlike_lines_rarely_meet(spark):
+    """Lines of the same few syllables share many shingles, but few bands."""
+    rng = random.Random(2)
+    syllables = ["".join(rng.choice("aeiou nrst") for _ in range(4)) for _ in range(60)]
+    lines = [(str(i).encode(), "".join(rng.choice(syllables) for _ in range(60))) for i in range(1000)]
+    keys = line_dedup.band_keys(line_dedup.signatures(spark.createDataFrame(lines, "line_id binary, line string")))
+    met = sum(r["count"] * (r["count"] - 1) // 2 for r in keys.groupBy("key").count().collect())
+    assert met < 100
+
+
 @pytest.mark.parametrize("length", [45, 70, 600])
 def test_share_of_similar_lines_found(spark, length):
     """Of pairs just above the limit of similarity, at least nine in ten are joined."""
