@@ -1,6 +1,7 @@
 """Token ids, their round trip and counts against the tokenizers library."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortflow.llm import bpe_codec, token_counts
@@ -33,6 +34,14 @@ def test_empty_table(no_docs):
     assert no_docs.select(token_counts.token_count(F.col("text")), bpe_codec.encode_and_decode(F.col("text"))).count() == 0
 
 
+def test_results_are_handed_on_in_groups():
+    """A batch may hold thousands of long texts, whose results together fill the memory."""
+    texts, library = [f"text {i}" for i in range(1000)], _library()
+    groups = list(bpe_codec.coded_groups(library, iter([pa.array(texts), pa.array([], pa.string())])))
+    assert max(map(len, groups)) <= bpe_codec.GROUP
+    assert [t for g in groups for t in g.field("decoded").to_pylist()] == [library.decode(library.encode(t).ids) for t in texts]
+
+
 def test_shared_passages_are_cut_alike():
     passage = " ".join(f"word{i * 7919 % 1009}" for i in range(3000)).encode()
     first, second = (
