@@ -6,11 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.llm import language_model, queries
 
+from .conftest import ODD_TEXTS
+
 
 def _words(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -52,6 +55,15 @@ def test_odd_documents(spark, odd_docs, no_docs):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_starts_of_words():
+    """Each word's first byte, behind a gap and three bytes of the word before."""
+    texts = language_model.words_of(pa.array([*ODD_TEXTS, "a\0b \0 cd", "The end"]))
+    starts = language_model.starts_of([w for words in texts for w in words])
+    want = [b[-3:] + b" " + (w[:1] or b" ") for words in texts for b, w in zip([b"", *words[:-1]], words, strict=True)]
+    assert [language_model.start_unit(s) for s in starts.tolist()] == want
+    assert [language_model.start_number(unit) for unit in want] == starts.tolist()
+
+
 def test_chances_add_up_to_one(spark):
     texts = [("the cat and the dog",), ("a cat; the end",), ("catalogue of the cats",)]
     docs = spark.createDataFrame(texts, "text string").withColumn("learned", F.lit(True))
