@@ -141,6 +141,13 @@ def test_unlike_lines_rarely_meet(spark):
     assert met < 100
 
 
+def test_keys_are_stored_with_numbers(spark):
+    """A line has many keys, so that its digest isn't repeated for each."""
+    signed = line_dedup.signatures(spark.createDataFrame([(b"1", "a made-up line")], "line_id binary, line string"))
+    keys = line_dedup.band_keys(signed.selectExpr("7L AS number", "minima"))
+    assert keys.dtypes == [("number", "bigint"), ("key", "bigint")] and keys.count() == line_dedup.BANDS
+
+
 @pytest.mark.parametrize("length", [45, 70, 600])
 def test_share_of_similar_lines_found(spark, length):
     """Of pairs just above the limit of similarity, at least nine in ten are joined."""
